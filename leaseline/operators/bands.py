@@ -106,7 +106,7 @@ def assign_bands(
     bands_ok = usable_bands(bands)
     price = F.col("l.price")
     cond = in_range(price, F.col("b.lower_price"), F.col("b.upper_price"), bounds)
-    if fits_broadcast(bands_ok, max_broadcast_rows):
+    if fits_broadcast(bands, max_broadcast_rows):
         joined = listings.alias("l").join(
             F.broadcast(bands_ok).alias("b"),
             (F.col("l._class_key") == F.col("b._class_key")) & cond,
@@ -149,15 +149,21 @@ def _band_match(left: DataFrame, right: DataFrame) -> Column:
     return cond
 
 
-def band_counts(store: Store, bands: DataFrame, bounds: str = "open") -> DataFrame:
-    """Distinct available listings per bands row; unusable or empty bands count 0."""
+def band_counts(
+    store: Store, bands: DataFrame, bounds: str = "open", members: DataFrame | None = None
+) -> DataFrame:
+    """Distinct available listings per bands row; unusable or empty bands count 0.
+
+    ``members`` may pass an already computed :func:`assign_bands` result.
+    """
+    if members is None:
+        members = assign_bands(store, bands, bounds)
     counts = (
-        assign_bands(store, bands, bounds)
-        .groupBy(*BAND_KEY)
+        members.groupBy(*BAND_KEY)
         .agg(F.count(F.lit(1)).alias("stored_count"))
     )
     b = bands.alias("b")
-    c = F.broadcast(counts).alias("c")
+    c = counts.alias("c")
     joined = b.join(c, _band_match(b, c), "left")
     return joined.select(
         *[F.col(f"b.{k}").alias(k) for k in BAND_KEY],
@@ -173,7 +179,7 @@ def reconcile_counts(stored: DataFrame, reported: DataFrame) -> DataFrame:
     """
     r = reported.select(*BAND_KEY, "reported_count").alias("r")
     s = stored.alias("s")
-    joined = s.join(F.broadcast(r), _band_match(s, r), "left")
+    joined = s.join(r, _band_match(s, r), "left")
     reported_count = F.col("r.reported_count")
     stored_count = F.col("s.stored_count")
     return joined.select(

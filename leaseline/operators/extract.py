@@ -10,7 +10,7 @@ the small extracted fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,12 +37,27 @@ PAGE_FIELDS = T.StructType(
 )
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python step at least one partition per core.
+
+    A scan yields one partition per file split, so a few large files feed the
+    parser through a few tasks only.  When the scan has fewer partitions than
+    the cluster has cores, rows are dealt round-robin across that many
+    partitions; inputs of many files are left as they are, with no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def extract_page_fields(snapshots: DataFrame) -> DataFrame:
     """One row per capture with the raw text fields of its page."""
     passthrough = list(PASSTHROUGH)
-    parsed = snapshots.select(*passthrough, "body").mapInArrow(
-        lambda batches: parse_batches(batches, passthrough), PAGE_FIELDS
-    )
+    pages = spread_for_python(snapshots.select(*passthrough, "body"))
+    parsed = pages.mapInArrow(lambda batches: parse_batches(batches, passthrough), PAGE_FIELDS)
     return parsed.dropDuplicates(["snapshot_id"])
 
 
@@ -236,9 +251,3 @@ def latest_capture_per_url(snapshots: DataFrame) -> DataFrame:
         F.col("_n.snapshot_id").alias("latest_snapshot_id"),
         F.col("_n.fetched_at").alias("latest_fetched_at"),
     )
-
-
-def newest_by_capture(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``df`` that are the newest capture per key (window form)."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("fetched_at"), F.desc("snapshot_id"))
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

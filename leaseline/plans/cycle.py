@@ -103,18 +103,38 @@ class Paging:
     pages: DataFrame
 
 
-def replay_paging(store: Store, bands: DataFrame, captures: Captures) -> Paging:
-    stored = band_ops.band_counts(store, bands)
-    reconciled = band_ops.reconcile_counts(stored, captures.reported_counts())
+def replay_paging(
+    store: Store, bands: DataFrame, captures: Captures, spark: SparkSession | None = None
+) -> Paging:
+    """Reconcile every band and replay its paging.
+
+    The inputs of the replay (band members, reconciled counts, newest page
+    captures and usable cards) are small and each is read several times by
+    the replay, so with a session they are written once to the work folder
+    rather than recomputed from the store and the pages each time.
+    """
+
+    def keep(df: DataFrame, purpose: str) -> DataFrame:
+        return materialize(spark, df, purpose) if spark is not None else df
+
+    members = keep(
+        band_ops.assign_bands(store, bands).select(*KEY, "listing_id"), "paging-members"
+    )
+    stored = band_ops.band_counts(store, bands, members=members)
+    reconciled = keep(
+        band_ops.reconcile_counts(stored, captures.reported_counts()), "paging-reconciled"
+    )
     targets = reconciled.where(F.col("status").isin("missing", "complete")).select(
         *KEY, "stored_count", "reported_count"
     )
-    stored_members = band_ops.assign_bands(store, bands).select(*KEY, "listing_id")
-    newest = paging.newest_page_captures(captures.band_captures())
+    newest = keep(paging.newest_page_captures(captures.band_captures()), "paging-newest")
     known = current_listings(store.listing, store.listing_history).select("listing_id")
-    usable = paging.usable_cards(captures.cards(), newest, known, captures.priced_ids())
-    pages = paging.pages_until_complete(targets, stored_members, newest, usable)
-    return Paging(reconciled, stored_members, newest, usable, pages)
+    usable = keep(
+        paging.usable_cards(captures.cards(), newest, known, captures.priced_ids()),
+        "paging-usable",
+    )
+    pages = keep(paging.pages_until_complete(targets, members, newest, usable), "paging-pages")
+    return Paging(reconciled, members, newest, usable, pages)
 
 
 def union_seen_listings(replay: Paging) -> DataFrame:
@@ -139,7 +159,7 @@ def band_coverage_report(replay: Paging) -> DataFrame:
         F.col("_l.running_count").alias("final_count"),
         F.col("_l.stop_reason").alias("stop_reason"),
     )
-    joined = paging.band_join(replay.reconciled, F.broadcast(summary), "left")
+    joined = paging.band_join(replay.reconciled, summary, "left")
     return joined.select(
         *KEY,
         "stored_count",
@@ -192,9 +212,11 @@ def refresh_from_snapshots(store: Store, captures: Captures, relist: bool = Fals
     return history.refresh_listings(store, captures.observations(), relist)
 
 
-def discover_listings(store: Store, bands: DataFrame, captures: Captures) -> tuple[DataFrame, Store]:
+def discover_listings(
+    store: Store, bands: DataFrame, captures: Captures, spark: SparkSession | None = None
+) -> tuple[DataFrame, Store]:
     """Create listings found on band pages that the store lacks."""
-    replay = replay_paging(store, bands, captures)
+    replay = replay_paging(store, bands, captures, spark)
     last = replay.pages.groupBy(*KEY).agg(F.max("page").alias("last_page"))
     read = paging.band_join(replay.usable, last, "inner").where(F.col("page") <= F.col("last_page"))
     known = ingest.split_known_listings(
@@ -239,8 +261,8 @@ def run_cycle(
             for name, df in refreshed.tables().items()
         }
     )
-    replay = replay_paging(refreshed, bands, captures)
+    replay = replay_paging(refreshed, bands, captures, spark)
     report = band_coverage_report(replay)
-    _, grown = discover_listings(refreshed, bands, captures)
+    _, grown = discover_listings(refreshed, bands, captures, spark)
     _, located = geocode_from_maps(grown, captures.observations(), snapshots)
     return located, report

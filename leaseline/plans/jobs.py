@@ -257,7 +257,10 @@ def price_quantiles_by_bed_class(spark: SparkSession, data_dir: str) -> DataFram
 
 def _replay(spark: SparkSession, data_dir: str) -> cycle.Paging:
     return cycle.replay_paging(
-        _store(spark, data_dir), read_table(spark, data_dir, "bands"), _captures(spark, data_dir)
+        _store(spark, data_dir),
+        read_table(spark, data_dir, "bands"),
+        _captures(spark, data_dir),
+        spark,
     )
 
 
@@ -408,7 +411,7 @@ def ingest_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir)
     created, updated = cycle.discover_listings(
-        store, read_table(spark, data_dir, "bands"), _captures(spark, data_dir)
+        store, read_table(spark, data_dir, "bands"), _captures(spark, data_dir), spark
     )
     created = cycle.materialize(spark, created, "discovered")
     _write_version(spark, updated, "store-discovered")

@@ -1,7 +1,7 @@
 """Listing change events from an observation stream, with per-listing state.
 
 State per listing is (price when live, whether live, whether ever live, last
-accepted observation time).  It never expires: dropping it would turn a
+accepted observation time in epoch microseconds).  It never expires: dropping it would turn a
 relisting into a first listing.  Rows not newer than the last accepted
 observation of their listing are dropped, so later micro-batches never
 rewrite events already emitted.  Each micro-batch only holds the rows that
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,46 +21,59 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from leaseline import schemas
 
 EVENT_SCHEMA = "listing_id string, event_time timestamp, event string, price int"
-STATE_SCHEMA = "price int, live boolean, ever_live boolean, last_at timestamp"
+STATE_SCHEMA = "price int, live boolean, ever_live boolean, last_at_micros long"
 
 
 def _events_for_listing(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     listing_id = key[0]
     if state.exists:
-        price, live, ever, last_at = state.get
-        last_at = pd.Timestamp(last_at) if last_at is not None else None
+        price, live, ever, last_us = state.get
     else:
-        price, live, ever, last_at = None, False, False, None
+        price, live, ever, last_us = None, False, False, None
     rows = pd.concat(list(frames), ignore_index=True)
-    rows = rows[rows["reject_reason"].isna() & ~(rows["available"] & rows["price"].isna())]
-    rows = rows.sort_values(["observed_at", "seq"]).drop_duplicates("observed_at", keep="last")
-    out = []
-    for row in rows.itertuples(index=False):
-        at = pd.Timestamp(row.observed_at)
-        if last_at is not None and at <= last_at:
+    times = rows["observed_at"].to_numpy(dtype="datetime64[us]").astype("int64")
+    seqs = rows["seq"].to_numpy()
+    order = np.lexsort((seqs, times))
+    times, avail = times[order], rows["available"].to_numpy()[order]
+    prices = rows["price"].to_numpy(dtype="float64", na_value=np.nan)[order]
+    out_t, out_e, out_p = [], [], []
+    n = len(times)
+    for i in range(n):
+        at = int(times[i])
+        if i + 1 < n and times[i + 1] == at:
             continue
-        last_at = at
-        if row.available:
-            new_price = int(row.price)
+        if last_us is not None and at <= last_us:
+            continue
+        last_us = at
+        if avail[i]:
+            new_price = int(prices[i])
             if not live:
-                out.append((listing_id, at, "relisted" if ever else "listed", new_price))
+                out_t.append(at), out_e.append("relisted" if ever else "listed"), out_p.append(new_price)
             elif new_price != price:
-                out.append((listing_id, at, "price_changed", new_price))
+                out_t.append(at), out_e.append("price_changed"), out_p.append(new_price)
             price, live, ever = new_price, True, True
         elif live:
-            out.append((listing_id, at, "delisted", None))
+            out_t.append(at), out_e.append("delisted"), out_p.append(None)
             price, live = None, False
-    if last_at is not None:
-        state.update((price, live, ever, last_at.to_pydatetime()))
-    yield pd.DataFrame(out, columns=["listing_id", "event_time", "event", "price"]).astype(
-        {"price": "Int32"}
-    )
+    if last_us is not None:
+        state.update((price, live, ever, last_us))
+    if out_t:
+        yield pd.DataFrame(
+            {
+                "listing_id": listing_id,
+                "event_time": pd.to_datetime(np.array(out_t, dtype="int64"), unit="us", utc=True),
+                "event": out_e,
+                "price": pd.array(out_p, dtype="Int32"),
+            }
+        )
 
 
 def change_event_stream(observation_stream: DataFrame) -> DataFrame:
-    cols = observation_stream.select(
-        "listing_id", "observed_at", "seq", "available", "price", "reject_reason"
+    """Events per listing; rows that can change nothing are dropped on the JVM first."""
+    usable = observation_stream.where(
+        F.col("reject_reason").isNull() & ~(F.col("available") & F.col("price").isNull())
     )
+    cols = usable.select("listing_id", "observed_at", "seq", "available", "price")
     return cols.groupBy("listing_id").applyInPandasWithState(
         _events_for_listing,
         outputStructType=EVENT_SCHEMA,
