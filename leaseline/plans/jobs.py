@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leaseline import schemas
 from leaseline.operators import bands as band_ops
-from leaseline.operators import extract, geocode, history, ingest, maintenance, paging, views
+from leaseline.operators import extract, geocode, history, ingest, maintenance, market, paging, views
 from leaseline.plans import cycle
 from leaseline.session import new_work_dir
 from leaseline.sources import bands_cache
@@ -427,6 +427,17 @@ def run_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+# Market and capture reports
+
+
+def days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.days_on_market(read_table(spark, data_dir, "listing_history"))
+
+
+def capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.capture_health(_snapshots(spark, data_dir))
+
+
 # Maintenance
 
 
