@@ -63,7 +63,10 @@ def capture_health(snapshots: DataFrame) -> DataFrame:
         ["snapshot_id"]
     )
     status = F.col("status")
-    return caps.groupBy("kind", F.to_date("fetched_at").alias("day")).agg(
+    utc_day = F.date_from_unix_date(
+        F.floor(F.unix_micros("fetched_at") / F.lit(SECONDS_PER_DAY * 1e6)).cast("int")
+    )
+    return caps.groupBy("kind", utc_day.alias("day")).agg(
         F.count(F.lit(1)).alias("captures"),
         F.count_if(F.col("timed_out")).alias("timed_out"),
         F.count_if(status.between(200, 299)).alias("ok"),

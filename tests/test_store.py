@@ -85,3 +85,20 @@ def test_dedupe_repoints_to_lowest_id(spark):
     assert {r.listing_id: r.address_id for r in updated.listing.collect()} == {"a": 3, "b": 4}
     assert [r.address_id for r in updated.address_history.collect()] == [3]
     assert all(r.violations == 0 for r in maintenance.check_integrity(updated).collect() if r.rule == "foreign_key")
+
+
+def test_band_cache_reads_a_json_array_file(spark, scratch):
+    path = os.path.join(scratch, "ranges.json")
+    with open(path, "w") as f:
+        f.write('[{"lower_price": 0, "upper_price": 25000, "beds": "5-any"}, '
+                '{"lower_price": 25000, "upper_price": 50000, "beds": "5-any"}]')
+    got = bands_cache.cached_bands(spark, path, lambda: 1 / 0, fmt="json").collect()
+    assert sorted(tuple(r) for r in got) == [("5-any", 0, 25000), ("5-any", 25000, 50000)]
+
+
+def test_band_cache_json_round_trip(spark, sf0001, scratch):
+    st = store_io.store_from_tables(spark, sf0001)
+    path = os.path.join(scratch, "bands-json")
+    built = bands_cache.cached_bands(spark, path, lambda: bands.adaptive_price_bands(st, cap=5), fmt="json")
+    again = bands_cache.cached_bands(spark, path, lambda: 1 / 0, fmt="json")
+    assert as_multiset(built.collect()) == as_multiset(again.collect())
