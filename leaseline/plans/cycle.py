@@ -213,10 +213,18 @@ def refresh_from_snapshots(store: Store, captures: Captures, relist: bool = Fals
 
 
 def discover_listings(
-    store: Store, bands: DataFrame, captures: Captures, spark: SparkSession | None = None
+    store: Store,
+    bands: DataFrame,
+    captures: Captures,
+    spark: SparkSession | None = None,
+    replay: Paging | None = None,
 ) -> tuple[DataFrame, Store]:
-    """Create listings found on band pages that the store lacks."""
-    replay = replay_paging(store, bands, captures, spark)
+    """Create listings found on band pages that the store lacks.
+
+    ``replay`` may pass a paging replay already made for this store.
+    """
+    if replay is None:
+        replay = replay_paging(store, bands, captures, spark)
     last = replay.pages.groupBy(*KEY).agg(F.max("page").alias("last_page"))
     read = paging.band_join(replay.usable, last, "inner").where(F.col("page") <= F.col("last_page"))
     known = ingest.split_known_listings(
@@ -263,6 +271,6 @@ def run_cycle(
     )
     replay = replay_paging(refreshed, bands, captures, spark)
     report = band_coverage_report(replay)
-    _, grown = discover_listings(refreshed, bands, captures, spark)
+    _, grown = discover_listings(refreshed, bands, captures, spark, replay)
     _, located = geocode_from_maps(grown, captures.observations(), snapshots)
     return located, report

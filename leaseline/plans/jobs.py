@@ -467,17 +467,24 @@ def delete_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-observations")
-    source = _stream_source(spark, data_dir, "snapshots", work)
+    source, options = _stream_source(spark, data_dir, "snapshots")
     stream_obs.stream_observations(
-        spark, source, f"{work}/observations", f"{work}/quarantine", f"{work}/checkpoints"
+        spark,
+        source,
+        f"{work}/observations",
+        f"{work}/quarantine",
+        f"{work}/checkpoints",
+        source_options=options,
     )
     return spark.read.schema(schemas.OBSERVATIONS).parquet(f"{work}/observations")
 
 
 def stream_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-changes")
-    source = _stream_source(spark, data_dir, "observations", work)
-    stream_changes.stream_listing_changes(spark, source, f"{work}/events", f"{work}/checkpoint")
+    source, options = _stream_source(spark, data_dir, "observations")
+    stream_changes.stream_listing_changes(
+        spark, source, f"{work}/events", f"{work}/checkpoint", source_options=options
+    )
     return stream_changes.read_events(spark, f"{work}/events")
 
 
@@ -485,18 +492,16 @@ def stream_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-store")
     root = f"{work}/store"
     store_io.write_store(spark, _store(spark, data_dir), root)
-    source = _stream_source(spark, data_dir, "snapshots", work)
-    stream_store.stream_into_store(spark, source, root, f"{work}/checkpoint")
+    source, options = _stream_source(spark, data_dir, "snapshots")
+    stream_store.stream_into_store(spark, source, root, f"{work}/checkpoint", source_options=options)
     return stream_store.store_summary(spark, root)
 
 
-def _stream_source(spark: SparkSession, data_dir: str, name: str, work: str) -> str:
-    """A folder a file stream can watch: the table itself when it is a folder,
-    else a folder holding a copy of the table's rows."""
+def _stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, dict[str, str]]:
+    """Where a file stream finds a table: its folder, or the folder holding it
+    with a file-name filter when the table is a single file."""
     path = table_path(data_dir, name)
     fs, jpath = store_io._fs(spark, path)
     if fs.getFileStatus(jpath).isDirectory():
-        return path
-    copy = f"{work}/source-{name}"
-    read_table(spark, data_dir, name).write.parquet(copy)
-    return copy
+        return path, {}
+    return data_dir, {"pathGlobFilter": f"{name}.parquet"}

@@ -90,11 +90,13 @@ def stream_listing_changes(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    source_options: dict[str, str] | None = None,
 ):
     """Start the query writing events to ``output`` as Parquet; return it."""
     reader = spark.readStream.schema(schemas.OBSERVATIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.options(**(source_options or {}))
     events = change_event_stream(reader.parquet(source))
     writer = (
         events.writeStream.format("parquet")

@@ -33,11 +33,13 @@ def stream_observations(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    source_options: dict[str, str] | None = None,
 ):
     """Start both queries; return them (already finished when ``available_now``)."""
     reader = spark.readStream.schema(schemas.SNAPSHOTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.options(**(source_options or {}))
     snapshots = reader.parquet(source)
     obs = observation_stream(snapshots)
     writer = (

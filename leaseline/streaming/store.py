@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leaseline import schemas
 from leaseline.operators import history, ingest
-from leaseline.plans.cycle import Captures, geocode_from_maps
+from leaseline.plans.cycle import Captures, geocode_from_maps, materialize
 from leaseline.sources import store as store_io
 
 BATCH_MARKER_PREFIX = "_BATCH="
@@ -35,8 +35,14 @@ def apply_batch(spark: SparkSession, snapshots: DataFrame, root: str, batch_id:
         return
     current = store_io.read_store(spark, root)
     captures = Captures.parse(spark, snapshots)
-    obs = captures.observations()
+    obs = materialize(spark, captures.observations(), "stream-batch-observations")
     _, refreshed = history.refresh_listings(current, obs)
+    refreshed = store_io.Store(
+        **{
+            name: materialize(spark, df, f"stream-batch-{name}")
+            for name, df in refreshed.tables().items()
+        }
+    )
     _, grown = ingest.ingest_new_listings(obs, refreshed)
     _, located = geocode_from_maps(grown, obs, snapshots)
     version, _ = store_io.write_store(spark, located, root)
@@ -51,11 +57,13 @@ def stream_into_store(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    source_options: dict[str, str] | None = None,
 ):
     """Start the query folding snapshot files under ``source`` into the store."""
     reader = spark.readStream.schema(schemas.SNAPSHOTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.options(**(source_options or {}))
     snapshots = reader.parquet(source)
     writer = (
         snapshots.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, root, bid))
