@@ -35,16 +35,31 @@ NOT_NULL = {
 
 
 def check_integrity(store: Store) -> DataFrame:
-    """Violations per table and rule, zeros included."""
+    """Violations per table and rule, zeros included.
+
+    Primary-key and not-null counts of a table come from one grouped
+    aggregation over its key (groups are combined on each executor before
+    the shuffle); each foreign key is one anti join.
+    """
     tables = store.tables()
     parts: list[DataFrame] = []
     for table, key in PRIMARY_KEYS.items():
-        groups = tables[table].groupBy(*key).agg(F.count(F.lit(1)).alias("c"))
+        cols = NOT_NULL[table]
+        groups = tables[table].groupBy(*key).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in cols],
+        )
+        totals = groups.agg(
+            (F.coalesce(F.sum("_rows"), F.lit(0)) - F.count(F.lit(1))).alias("_pk"),
+            *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"_null_{c}") for c in cols],
+        )
+        rules = [F.struct(F.lit("primary_key").alias("rule"), F.col("_pk").alias("violations"))] + [
+            F.struct(F.lit(f"not_null:{c}").alias("rule"), F.col(f"_null_{c}").alias("violations"))
+            for c in cols
+        ]
         parts.append(
-            groups.agg(
-                (F.coalesce(F.sum("c"), F.lit(0)) - F.count(F.lit(1))).alias("violations")
-            ).select(
-                F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"), "violations"
+            totals.select(F.explode(F.array(*rules)).alias("r")).select(
+                F.lit(table).alias("table_name"), "r.rule", "r.violations"
             )
         )
     for child, col, parent, pcol in FOREIGN_KEYS:
@@ -56,23 +71,6 @@ def check_integrity(store: Store) -> DataFrame:
                 F.lit(child).alias("table_name"), F.lit("foreign_key").alias("rule"), "violations"
             )
         )
-    for table, cols in NOT_NULL.items():
-        counts = tables[table].agg(
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]
-        )
-        stacked = counts.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(f"not_null:{c}").alias("rule"), F.col(c).cast("long").alias("violations")
-                        )
-                        for c in cols
-                    ]
-                )
-            ).alias("r")
-        )
-        parts.append(stacked.select(F.lit(table).alias("table_name"), "r.rule", "r.violations"))
     return reduce(DataFrame.unionByName, parts).select(
         "table_name", "rule", F.col("violations").cast("long").alias("violations")
     )

@@ -246,3 +246,31 @@ def test_geocode_responses(spark):
     assert got[1].candidates[0].address.town is None
     assert [got[i].outcome for i in (2, 3, 4, 5, 6)] == ["retry", "failed", "ok", "failed", "retry"]
     assert got[4].candidates == [] and got[2].candidates == []
+
+
+def test_unknown_kinds_and_bad_urls_are_quarantined(spark):
+    from leaseline.sources.snapshots import split_snapshots
+
+    snaps = _snapshots(
+        spark,
+        [
+            (1, "detail", "https://www.rentals.example/2100000001", None, 200, False, None),
+            (2, "detail", "not a url", None, 200, False, None),
+            (3, "video", "https://www.rentals.example/x", None, 200, False, None),
+            (4, "search", "https://www.rentals.example/about/", None, 200, False, None),
+            (5, "map", "https://maps.example/search/x", None, None, False, None),
+            (6, "search", "https://www.rentals.example/rent/?price=1-2&page=3", None, 200, True, None),
+            (6, "search", "https://www.rentals.example/rent/?price=1-2&page=3", None, 200, True, None),
+        ],
+    )
+    good, bad = split_snapshots(snaps)
+    assert sorted(r.snapshot_id for r in good.collect()) == [1, 6]
+    assert {r.snapshot_id: r.problem for r in bad.collect()} == {
+        2: "unparsable_url",
+        3: "unknown_kind",
+        4: "unparsable_url",
+        5: "unparsable_url",
+    }
+    row = good.where("snapshot_id = 6").first()
+    assert (row.lower_price, row.upper_price, row.page, row.bed_class) == (1, 2, 3, None)
+    assert good.where("snapshot_id = 1").first().listing_id == "2100000001"
