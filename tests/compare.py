@@ -1,4 +1,4 @@
-"""Helpers comparing Spark results with DuckDB reference queries."""
+"""Helpers comparing Spark results with the same result stated in DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside its code returns what the SQL returns."""
+"""Every job whose result is stated in SQL beside its code returns what the SQL returns."""
 
 from __future__ import annotations
 
