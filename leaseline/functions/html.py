@@ -1,10 +1,13 @@
 """Pull the few fields the engine needs out of a captured HTML page.
 
-Pages are parsed with the standard-library ``html.parser`` because card
-listing ids live in the *parent* of the card element, which no regular
-expression finds reliably.  The parser runs inside ``mapInArrow`` on
-executors, one Arrow batch at a time; everything downstream of it is built-in
-Spark expressions.
+Card listing ids live in the *parent* of the card element, so pages are read
+as a tree of open elements rather than matched with patterns.  The element
+handlers live in :class:`PageFieldParser`, a standard-library ``html.parser``
+subclass; :func:`fast_parse_page` feeds the same handlers from one regular
+expression pass over the tags, which is about twice as fast and gives the same
+fields (the tests compare the two on every sample page).  Parsing runs inside
+``mapInArrow`` on executors, one Arrow batch at a time; everything downstream
+of it is built-in Spark expressions.
 
 Field rules:
 
@@ -28,6 +31,8 @@ Test ids match case-sensitively.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -183,6 +188,9 @@ class PageFieldParser(HTMLParser):
         self.close()
         while self.stack:
             self._close(self.stack.pop())
+        return self.result()
+
+    def result(self) -> dict:
         return {
             "title": self.title,
             "h1s": self.h1s,
@@ -196,6 +204,78 @@ class PageFieldParser(HTMLParser):
         }
 
 
+# One token of markup: a comment, a start or end tag (attributes may hold
+# quoted '>'), or a declaration / processing instruction.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(/?)([A-Za-z][^\t\n\f\r />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<![^>]*>|<\?[^>]*>",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+# Elements whose content is raw text up to their end tag.
+_RAW_TEXT = frozenset(("script", "style"))
+
+
+def _testid(attrs: str) -> str | None:
+    if "testid" not in attrs.lower():
+        return None
+    for m in _ATTR.finditer(attrs):
+        if m.group(1).lower() == "data-testid":
+            value = m.group(2) if m.group(2) is not None else m.group(3)
+            if value is None:
+                value = m.group(4)
+            return unescape(value) if value and "&" in value else (value or "")
+    return None
+
+
+def fast_parse_page(body: str | None) -> dict:
+    """Same fields as :func:`parse_page`, from a single regex pass over the tags.
+
+    The tag handlers are those of :class:`PageFieldParser`; only tokenising
+    differs, which skips the standard parser's per-tag bookkeeping.
+    """
+    if body is None:
+        return dict(EMPTY_FIELDS)
+    parser = PageFieldParser()
+    pos, n = 0, len(body)
+    search = _TOKEN.search
+    while pos < n:
+        m = search(body, pos)
+        end = m.start() if m else n
+        if end > pos and parser.active:
+            text = body[pos:end]
+            parser.handle_data(unescape(text) if "&" in text else text)
+        if not m:
+            break
+        pos = m.end()
+        name = m.group(2)
+        if name is None:
+            continue
+        tag = name.lower()
+        if m.group(1):
+            parser.handle_endtag(tag)
+            continue
+        attrs = m.group(3) or ""
+        testid = _testid(attrs)
+        pairs = [("data-testid", testid)] if testid is not None else []
+        if attrs.rstrip().endswith("/"):
+            parser.handle_startendtag(tag, pairs)
+        else:
+            parser.handle_starttag(tag, pairs)
+            if tag in _RAW_TEXT:
+                close = re.compile(r"</" + tag + r"\s*>", re.I).search(body, pos)
+                stop = close.start() if close else n
+                if parser.active and stop > pos:
+                    parser.handle_data(body[pos:stop])
+                if close:
+                    parser.handle_endtag(tag)
+                pos = close.end() if close else n
+    while parser.stack:
+        parser._close(parser.stack.pop())
+    return parser.result()
+
+
 EMPTY_FIELDS = {
     "title": None,
     "h1s": [],
@@ -221,7 +301,7 @@ def parse_page(body: str | None) -> dict:
 def parse_batches(batches, passthrough: list[str]):
     """``mapInArrow`` body: replace ``body`` by the page fields."""
     for batch in batches:
-        rows = [parse_page(b) for b in batch.column("body").to_pylist()]
+        rows = [fast_parse_page(b) for b in batch.column("body").to_pylist()]
         columns = [batch.column(name) for name in passthrough]
         fields = [
             pa.array([r[f.name] for r in rows], type=f.type) for f in FIELD_SCHEMA

@@ -274,3 +274,24 @@ def test_unknown_kinds_and_bad_urls_are_quarantined(spark):
     row = good.where("snapshot_id = 6").first()
     assert (row.lower_price, row.upper_price, row.page, row.bed_class) == (1, 2, 3, None)
     assert good.where("snapshot_id = 1").first().listing_id == "2100000001"
+
+
+def test_fast_tokeniser_matches_the_standard_parser(sf0001, odd_dir):
+    import pyarrow.parquet as pq
+
+    from leaseline.functions.html import fast_parse_page
+
+    tricky = [
+        "<p>a < b &amp; c</p><h1 data-testid='summary'>3 <!-- x > y --> Homes</h1>",
+        "<script>var s = '<h1>no</h1>';</script><h1>yes</h1><style>h1 {}</style>",
+        '<div title="a>b" data-testid="listing-details__listing-summary-title-name">$5&nbsp;pw</div>',
+        "<div data-testid=property-features-wrapper><span data-testid=property-features-feature>2<br/>Beds</span>",
+        "<H1>Upper</H1><br><img src=x><li data-testid='listing-1234'><div data-testid='listing-card-wrapper'/>",
+        "",
+    ]
+    bodies = list(tricky)
+    for folder in (sf0001, odd_dir):
+        table = pq.read_table(f"{folder}/snapshots.parquet", columns=["body"])
+        bodies += [b for b in table.column("body").to_pylist() if b is not None]
+    mismatched = [b[:80] for b in bodies if fast_parse_page(b) != parse_page(b)]
+    assert not mismatched
