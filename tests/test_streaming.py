@@ -13,15 +13,6 @@ from leaseline.streaming import changes, observations
 from tests.compare import as_multiset
 
 
-def _split(df, folder, parts):
-    """Write ``df`` as ``parts`` files in arrival order (file order matters to a stream)."""
-    numbered = df.withColumn("_part", F.abs(F.xxhash64(*df.columns)) % parts)
-    for i in range(parts):
-        numbered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(
-            f"{folder}-{i:03d}"
-        )
-
-
 def _split_by_time(df, folder, bounds):
     """Write ``df`` as one file per time slice, in time order."""
     edges = [None, *bounds, None]
@@ -70,8 +61,19 @@ def test_late_rows_do_not_rewrite_events(spark, scratch):
 def test_observation_stream_drops_redelivered_captures(spark, sf0001, scratch):
     snaps = read_table(spark, sf0001, "snapshots")
     source = os.path.join(scratch, "source")
-    _split(snaps, os.path.join(source, "a"), 3)
-    snaps.where("kind = 'detail'").limit(5).write.parquet(os.path.join(source, "b-000"))
+    bounds = ["2026-03-15", "2026-04-15", "2026-05-15"]
+    edges = [None, *bounds, None]
+    for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
+        part = snaps
+        if lo is not None:
+            part = part.where(F.col("fetched_at") >= F.lit(lo).cast("timestamp"))
+        if hi is not None:
+            part = part.where(F.col("fetched_at") < F.lit(hi).cast("timestamp"))
+        part.coalesce(1).write.parquet(os.path.join(source, f"a-{i:03d}"))
+    # Re-deliver the newest detail captures in a later file.
+    snaps.where("kind = 'detail'").orderBy(F.desc("fetched_at")).limit(5).write.parquet(
+        os.path.join(source, "b-000")
+    )
     out, quarantine, ckpt = (os.path.join(scratch, n) for n in ("obs", "quarantine", "ckpt"))
     observations.stream_observations(
         spark, os.path.join(source, "*"), out, quarantine, ckpt, max_files_per_trigger=1
@@ -79,5 +81,6 @@ def test_observation_stream_drops_redelivered_captures(spark, sf0001, scratch):
     streamed = spark.read.schema(schemas.OBSERVATIONS).parquet(out)
     batch = extract.extract_observations(extract.extract_page_fields(snaps))
     assert as_multiset(streamed.collect()) == as_multiset(batch.collect())
+    assert streamed.count() == streamed.select("seq").distinct().count()
     rejected = spark.read.schema(schemas.OBSERVATIONS).parquet(quarantine)
     assert rejected.count() == batch.where("reject_reason IS NOT NULL").count()
