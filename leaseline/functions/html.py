@@ -37,13 +37,8 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 
-# The data-testid values the page layout uses.
-SUMMARY_ID = "summary"
-CARD_PREFIX = "listing-card-wrapper"
-PRICE_ID = "listing-details__listing-summary-title-name"
-FEATURES_WRAPPER_ID = "property-features-wrapper"
-FEATURE_ID = "property-features-feature"
-TAG_ID = "listing-details__listing-tag"
+from leaseline.profile import DEFAULT_PROFILE, SiteProfile
+
 
 # HTML elements that never have an end tag.
 VOID_ELEMENTS = frozenset(
@@ -89,8 +84,9 @@ class _Element:
 class PageFieldParser(HTMLParser):
     """One pass over a page, keeping only the elements the fields need."""
 
-    def __init__(self) -> None:
+    def __init__(self, profile: SiteProfile = DEFAULT_PROFILE) -> None:
         super().__init__(convert_charrefs=True)
+        self.profile = profile
         self.stack: list[_Element] = []
         self.active: list[_Collector] = []
         self.title: str | None = None
@@ -112,30 +108,29 @@ class PageFieldParser(HTMLParser):
                 testid = value
                 break
         element = _Element(tag, testid)
+        p = self.profile
         if testid is not None:
-            if testid == SUMMARY_ID:
+            if testid == p.summary_id:
                 self.has_summary = True
-            if testid.startswith(CARD_PREFIX):
+            if testid.startswith(p.card_prefix):
                 parent = self.stack[-1].testid if self.stack else None
                 self.card_keys.append(parent)
-            if tag == "span" and testid == TAG_ID:
+            if tag == "span" and testid == p.tag_id:
                 self.has_tag = True
-            if tag == "div" and testid == FEATURES_WRAPPER_ID:
+            if tag == "div" and testid == p.features_wrapper_id:
                 self.wrappers += 1
                 if not self._first_wrapper_done and not self._in_first_wrapper:
                     self._in_first_wrapper = 1
                     self.features = []
                     element.collectors.append(_Collector("wrapper"))
-            if tag == "span" and testid == FEATURE_ID and self._in_first_wrapper:
+            if tag == "span" and testid == p.feature_id and self._in_first_wrapper:
                 element.collectors.append(_Collector("feature"))
-            if tag == "div" and testid == PRICE_ID and self.price_text is None:
+            if tag == "div" and testid == p.price_id and self.price_text is None:
                 element.collectors.append(_Collector("price"))
         if tag == "title" and self.title is None:
             element.collectors.append(_Collector("title"))
         if tag == "h1":
-            element.collectors.append(
-                _Collector("summary" if testid == SUMMARY_ID else "h1")
-            )
+            element.collectors.append(_Collector("summary" if testid == p.summary_id else "h1"))
         if tag in VOID_ELEMENTS:
             return
         self.stack.append(element)
@@ -229,7 +224,7 @@ def _testid(attrs: str) -> str | None:
     return None
 
 
-def fast_parse_page(body: str | None) -> dict:
+def fast_parse_page(body: str | None, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
     """Same fields as :func:`parse_page`, from a single regex pass over the tags.
 
     The tag handlers are those of :class:`PageFieldParser`; only tokenising
@@ -237,7 +232,7 @@ def fast_parse_page(body: str | None) -> dict:
     """
     if body is None:
         return dict(EMPTY_FIELDS)
-    parser = PageFieldParser()
+    parser = PageFieldParser(profile)
     pos, n = 0, len(body)
     search = _TOKEN.search
     while pos < n:
@@ -289,19 +284,19 @@ EMPTY_FIELDS = {
 }
 
 
-def parse_page(body: str | None) -> dict:
+def parse_page(body: str | None, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
     """Fields of one page; a missing body gives empty fields."""
     if body is None:
         return dict(EMPTY_FIELDS)
-    parser = PageFieldParser()
+    parser = PageFieldParser(profile)
     parser.feed(body)
     return parser.finish()
 
 
-def parse_batches(batches, passthrough: list[str]):
+def parse_batches(batches, passthrough: list[str], profile: SiteProfile = DEFAULT_PROFILE):
     """``mapInArrow`` body: replace ``body`` by the page fields."""
     for batch in batches:
-        rows = [fast_parse_page(b) for b in batch.column("body").to_pylist()]
+        rows = [fast_parse_page(b, profile) for b in batch.column("body").to_pylist()]
         columns = [batch.column(name) for name in passthrough]
         fields = [
             pa.array([r[f.name] for r in rows], type=f.type) for f in FIELD_SCHEMA

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from leaseline import schemas
 from leaseline.functions import fields
 from leaseline.functions.html import parse_batches
+from leaseline.profile import DEFAULT_PROFILE, SiteProfile
 from leaseline.schemas import BAND_KEY
 
 PASSTHROUGH = ["snapshot_id", "kind", "url", "final_url", "fetched_at", "status", "timed_out"]
@@ -53,11 +54,13 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     return df
 
 
-def extract_page_fields(snapshots: DataFrame) -> DataFrame:
+def extract_page_fields(snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """One row per capture with the raw text fields of its page."""
     passthrough = list(PASSTHROUGH)
     pages = spread_for_python(snapshots.select(*passthrough, "body"))
-    parsed = pages.mapInArrow(lambda batches: parse_batches(batches, passthrough), PAGE_FIELDS)
+    parsed = pages.mapInArrow(
+        lambda batches: parse_batches(batches, passthrough, profile), PAGE_FIELDS
+    )
     return parsed.dropDuplicates(["snapshot_id"])
 
 

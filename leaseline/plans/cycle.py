@@ -19,6 +19,7 @@ from leaseline.functions import fields
 from leaseline.operators import bands as band_ops
 from leaseline.operators import extract, geocode, history, ingest, paging
 from leaseline.operators.views import current_listings
+from leaseline.profile import DEFAULT_PROFILE, SiteProfile
 from leaseline.schemas import BAND_KEY
 from leaseline.session import new_work_dir
 from leaseline.sources.snapshots import with_url_fields
@@ -26,10 +27,6 @@ from leaseline.sources.store import Store
 
 KEY = list(BAND_KEY)
 
-# Where fetch requests point, and the fixed search parameters the site takes.
-SITE_HOST = "https://www.rentals.example"
-MAPS_HOST = "https://maps.example"
-SEARCH_TAIL = "page=1&excludedeposittaken=1&ssubs=0&sort=dateupdated-desc"
 
 
 def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -51,10 +48,16 @@ class Captures:
     page_fields: DataFrame
 
     @classmethod
-    def parse(cls, spark: SparkSession, snapshots: DataFrame, persist: bool = True) -> Captures:
+    def parse(
+        cls,
+        spark: SparkSession,
+        snapshots: DataFrame,
+        persist: bool = True,
+        profile: SiteProfile = DEFAULT_PROFILE,
+    ) -> Captures:
         """Parse search and detail pages (the only kinds with HTML to read)."""
         pages = snapshots.where(F.col("kind").isin("search", "detail") & ~F.col("timed_out"))
-        fields_df = extract.extract_page_fields(pages)
+        fields_df = extract.extract_page_fields(pages, profile)
         if persist:
             fields_df = materialize(spark, fields_df, "page-fields")
         return cls(snapshots=snapshots, page_fields=fields_df)
@@ -172,7 +175,7 @@ def band_coverage_report(replay: Paging) -> DataFrame:
 
 
 def build_fetch_requests(
-    bands: DataFrame, store: Store, host: str = SITE_HOST, maps_host: str = MAPS_HOST
+    bands: DataFrame, store: Store, profile: SiteProfile = DEFAULT_PROFILE
 ) -> DataFrame:
     """What an outside fetcher should capture next: band first pages, live
     listing pages and map lookups for addresses without coordinates."""
@@ -191,18 +194,20 @@ def build_fetch_requests(
     search = bands.select(
         F.lit("search").alias("kind"),
         F.concat_ws("|", text("bed_class"), text("lower_price"), text("upper_price")).alias("key"),
-        F.concat(F.lit(host + "/rent/?"), price_part, beds_part, F.lit(SEARCH_TAIL)).alias("url"),
+        F.concat(
+            F.lit(profile.site_host + "/rent/?"), price_part, beds_part, F.lit(profile.search_tail)
+        ).alias("url"),
     )
     live = current_listings(store.listing, store.listing_history).where("available")
     detail = live.select(
         F.lit("detail").alias("kind"),
         F.col("listing_id").alias("key"),
-        F.concat(F.lit(host + "/"), F.col("listing_id")).alias("url"),
+        F.concat(F.lit(profile.site_host + "/"), F.col("listing_id")).alias("url"),
     )
     maps = geocode.geocode_keys_map(store.address.where(F.col("latitude").isNull())).select(
         F.lit("map").alias("kind"),
         F.col("address_id").cast("string").alias("key"),
-        F.concat(F.lit(maps_host + "/place/"), F.col("geocode_key")).alias("url"),
+        F.concat(F.lit(profile.maps_host + "/place/"), F.col("geocode_key")).alias("url"),
     )
     return search.unionByName(detail).unionByName(maps).dropDuplicates(["kind", "key"])
 

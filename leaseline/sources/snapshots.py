@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaseline import schemas
 from leaseline.functions import fields
 from leaseline.sources.tables import read_table
 
@@ -29,9 +30,17 @@ URL_COLUMNS = (
 )
 
 
-def load_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw captures with the fixed schema, copies included."""
-    return read_table(spark, data_dir, "snapshots")
+def load_snapshots(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Raw captures with the fixed schema, copies included.
+
+    ``fmt`` is ``parquet`` (``snapshots.parquet``) or ``json`` (JSON lines in
+    ``snapshots.json``, timestamps as ISO-8601 text).
+    """
+    if fmt == "parquet":
+        return read_table(spark, data_dir, "snapshots")
+    if fmt == "json":
+        return spark.read.schema(schemas.SNAPSHOTS).json(f"{data_dir.rstrip('/')}/snapshots.json")
+    raise ValueError("fmt must be 'parquet' or 'json'")
 
 
 def with_url_fields(snapshots: DataFrame) -> DataFrame:
@@ -85,14 +94,14 @@ def split_snapshots(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_snapshots(
-    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
+    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Captures, one per ``snapshot_id``, with URL fields; bad rows set aside.
 
     When ``quarantine_dir`` is given, quarantined rows are written there as
     Parquet (without their bodies) so they can be inspected later.
     """
-    good, bad = split_snapshots(load_snapshots(spark, data_dir))
+    good, bad = split_snapshots(load_snapshots(spark, data_dir, fmt))
     if quarantine_dir is not None:
         bad.drop("body").write.mode("errorifexists").parquet(quarantine_dir)
     return good

@@ -295,3 +295,30 @@ def test_fast_tokeniser_matches_the_standard_parser(sf0001, odd_dir):
         bodies += [b for b in table.column("body").to_pylist() if b is not None]
     mismatched = [b[:80] for b in bodies if fast_parse_page(b) != parse_page(b)]
     assert not mismatched
+
+
+def test_captures_read_from_json_lines(spark, sf0001, scratch):
+    import os
+
+    from leaseline.sources.snapshots import load_snapshots
+
+    parquet = load_snapshots(spark, sf0001)
+    folder = os.path.join(scratch, "tables")
+    parquet.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(
+        os.path.join(folder, "snapshots.json")
+    )
+    from_json = load_snapshots(spark, folder, fmt="json")
+    assert sorted(from_json.collect()) == sorted(parquet.collect())
+
+
+def test_other_site_profile(spark):
+    from leaseline.profile import SiteProfile
+
+    other = SiteProfile(price_id="rent-amount", card_prefix="result-card", site_host="https://homes.example")
+    page = (
+        "<ul><li data-testid='item-77'><div data-testid='result-card'>x</div></li></ul>"
+        "<div data-testid='rent-amount'>$410 weekly</div>"
+    )
+    got = parse_page(page, other)
+    assert got["price_text"] == "$410 weekly" and got["card_keys"] == ["item-77"]
+    assert parse_page(page)["price_text"] is None
