@@ -493,7 +493,14 @@ def stream_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{work}/store"
     store_io.write_store(spark, _store(spark, data_dir), root)
     source, options = _stream_source(spark, data_dir, "snapshots")
-    stream_store.stream_into_store(spark, source, root, f"{work}/checkpoint", source_options=options)
+    stream_store.stream_into_store(
+        spark,
+        source,
+        read_table(spark, data_dir, "bands"),
+        root,
+        f"{work}/checkpoint",
+        source_options=options,
+    )
     return stream_store.store_summary(spark, root)
 
 

@@ -1,8 +1,9 @@
 """Keep the store current as captured pages arrive.
 
-Each micro-batch of snapshots refreshes the live listings from the detail
-pages in it, creates listings first seen on those pages, fills coordinates
-from map captures in it, and writes the result as a new store version.  The
+Each micro-batch of snapshots runs one tracking cycle over the captures in
+it (refresh live listings, reconcile and page the bands, create the listings
+found, fill coordinates) against the newest store version, and writes the
+result as the next version, with the cycle's band report beside it.  The
 version records the micro-batch id, so a micro-batch replayed after a crash
 finds its version already complete and changes nothing.
 """
@@ -13,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaseline import schemas
-from leaseline.operators import history, ingest
-from leaseline.plans.cycle import Captures, geocode_from_maps, materialize
+from leaseline.plans.cycle import run_cycle
 from leaseline.sources import store as store_io
 
 BATCH_MARKER_PREFIX = "_BATCH="
+REPORT_NAME = "band_report.parquet"
 
 
 def _batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
@@ -29,23 +30,17 @@ def _batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
     return False
 
 
-def apply_batch(spark: SparkSession, snapshots: DataFrame, root: str, batch_id: int) -> None:
-    """Fold one batch of captures into the newest store version under ``root``."""
+def apply_batch(
+    spark: SparkSession, snapshots: DataFrame, bands: DataFrame, root: str, batch_id: int
+) -> None:
+    """Run one tracking cycle over a batch of captures against the newest store
+    version under ``root``, and write the result as the next version."""
     if _batch_done(spark, root, batch_id):
         return
     current = store_io.read_store(spark, root)
-    captures = Captures.parse(spark, snapshots)
-    obs = materialize(spark, captures.observations(), "stream-batch-observations")
-    _, refreshed = history.refresh_listings(current, obs)
-    refreshed = store_io.Store(
-        **{
-            name: materialize(spark, df, f"stream-batch-{name}")
-            for name, df in refreshed.tables().items()
-        }
-    )
-    _, grown = ingest.ingest_new_listings(obs, refreshed)
-    _, located = geocode_from_maps(grown, obs, snapshots)
-    version, _ = store_io.write_store(spark, located, root)
+    updated, report = run_cycle(spark, current, bands, snapshots)
+    version, _ = store_io.write_store(spark, updated, root)
+    report.write.parquet(f"{version}/{REPORT_NAME}")
     fs, jpath = store_io._fs(spark, f"{version}/{BATCH_MARKER_PREFIX}{batch_id}")
     fs.create(jpath, False).close()
 
@@ -53,6 +48,7 @@ def apply_batch(spark: SparkSession, snapshots: DataFrame, root: str, batch_id:
 def stream_into_store(
     spark: SparkSession,
     source: str,
+    bands: DataFrame,
     root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -66,7 +62,7 @@ def stream_into_store(
     reader = reader.options(**(source_options or {}))
     snapshots = reader.parquet(source)
     writer = (
-        snapshots.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, root, bid))
+        snapshots.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bands, root, bid))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

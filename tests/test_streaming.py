@@ -84,3 +84,29 @@ def test_observation_stream_drops_redelivered_captures(spark, sf0001, scratch):
     assert streamed.count() == streamed.select("seq").distinct().count()
     rejected = spark.read.schema(schemas.OBSERVATIONS).parquet(quarantine)
     assert rejected.count() == batch.where("reject_reason IS NOT NULL").count()
+
+
+def test_store_stream_equals_the_batch_cycle(spark, sf0001, scratch):
+    from leaseline.plans import cycle
+    from leaseline.sources import store as store_io
+    from leaseline.streaming import store as stream_store
+
+    store = store_io.store_from_tables(spark, sf0001)
+    bands = read_table(spark, sf0001, "bands")
+    snaps = read_table(spark, sf0001, "snapshots")
+    batch_store, _ = cycle.run_cycle(spark, store, bands, snaps)
+
+    root = os.path.join(scratch, "store")
+    store_io.write_store(spark, store, root)
+    source = os.path.join(scratch, "source")
+    snaps.write.parquet(os.path.join(source, "a-000"))
+    ckpt = os.path.join(scratch, "ckpt")
+    stream_store.stream_into_store(spark, os.path.join(source, "*"), bands, root, ckpt)
+    # A restart with nothing new changes nothing.
+    stream_store.stream_into_store(spark, os.path.join(source, "*"), bands, root, ckpt)
+    streamed = store_io.read_store(spark, root)
+    assert store_io.latest_complete_version(spark, root).endswith("0000000002")
+    for name in ("address", "address_history", "listing", "listing_history"):
+        got = getattr(streamed, name).collect()
+        want = getattr(batch_store, name).collect()
+        assert as_multiset(got) == as_multiset(want), name
