@@ -28,7 +28,6 @@ from leaseline.sources.store import Store
 KEY = list(BAND_KEY)
 
 
-
 def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared work root and read it back.
 
@@ -76,7 +75,7 @@ class Captures:
         searches = self.snapshots.where(F.col("kind") == "search").select(
             "snapshot_id", "kind", "url", "fetched_at", "timed_out"
         ).dropDuplicates(["snapshot_id"])
-        decoded = with_url_fields(searches.withColumn("final_url", F.col("url")))
+        decoded = with_url_fields(searches)
         return decoded.where(fields.is_band_search(F.col("url"))).select(
             "snapshot_id", "fetched_at", "timed_out", *KEY, "page"
         )
