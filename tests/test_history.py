@@ -117,3 +117,33 @@ def test_result_does_not_depend_on_chunking(spark, sf001):
     fine_a = history.rebuild_address_history(obs, read_table(spark, sf001, "listing"), chunk_seconds=60)
     coarse_a = history.rebuild_address_history(obs, read_table(spark, sf001, "listing"), chunk_seconds=90 * 86400)
     assert as_multiset(fine_a.collect()) == as_multiset(coarse_a.collect())
+
+
+def test_hot_listing_spreads_over_tasks(spark):
+    """One listing with a third of all rows is split across tasks by time chunk."""
+    import datetime as dt
+
+    from leaseline import schemas
+    from leaseline.functions.ordered import _chunk_of
+
+    base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(3000):
+        hot = i % 3 == 0
+        listing = "HOT" if hot else f"L{i % 400}"
+        price = 500 + (i // 7) % 5 * 10
+        rows.append((listing, base + dt.timedelta(minutes=37 * i), i, i % 11 != 0, price, 2, 1, 1, "1 Test St", None))
+    obs = spark.createDataFrame(rows, schemas.OBSERVATIONS)
+    staged = obs.withColumn("_chunk", _chunk_of("observed_at", 3600))
+
+    def largest_share(df):
+        counts = df.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        return max(r["count"] for r in counts) / df.count()
+
+    assert largest_share(staged.repartition(16, "listing_id")) >= 1 / 3
+    assert largest_share(staged.repartition(16, "listing_id", "_chunk")) < 0.15
+
+    fine = history.rebuild_listing_history(obs)
+    coarse = history.rebuild_listing_history(obs, chunk_seconds=365 * 86400)
+    assert as_multiset(fine.collect()) == as_multiset(coarse.collect())
+    assert fine.where("listing_id = 'HOT'").count() > 10
