@@ -147,3 +147,15 @@ def test_hot_listing_spreads_over_tasks(spark):
     coarse = history.rebuild_listing_history(obs, chunk_seconds=365 * 86400)
     assert as_multiset(fine.collect()) == as_multiset(coarse.collect())
     assert fine.where("listing_id = 'HOT'").count() > 10
+
+
+def test_two_listings_disagreeing_alternate_versions(spark):
+    st = store(spark, listing=[("A", 1), ("B", 1)])
+    rows = [
+        ("A", 1, 1, True, 500, 2, 1, 1),
+        ("B", 2, 2, True, 600, 3, 1, 1),
+        ("A", 3, 3, True, 500, 2, 1, 1),
+        ("B", 4, 4, True, 600, 3, 1, 1),
+    ]
+    got = history.rebuild_address_history(observations(spark, rows), st.listing).collect()
+    assert sorted((hours(r.valid_from), r.beds) for r in got) == [(1, 2), (2, 3), (3, 2), (4, 3)]

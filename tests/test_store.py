@@ -102,3 +102,13 @@ def test_band_cache_json_round_trip(spark, sf0001, scratch):
     built = bands_cache.cached_bands(spark, path, lambda: bands.adaptive_price_bands(st, cap=5), fmt="json")
     again = bands_cache.cached_bands(spark, path, lambda: 1 / 0, fmt="json")
     assert as_multiset(built.collect()) == as_multiset(again.collect())
+
+
+def test_empty_store_is_valid(spark, scratch):
+    from leaseline.operators import views
+
+    empty = store_io.read_store(spark, os.path.join(scratch, "nothing-here"))
+    assert all(df.count() == 0 for df in empty.tables().values())
+    assert views.current_listings(empty.listing, empty.listing_history).count() == 0
+    assert bands.adaptive_price_bands(empty).count() == 6
+    assert all(r.violations == 0 for r in maintenance.check_integrity(empty).collect())
