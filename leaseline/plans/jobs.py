@@ -377,26 +377,21 @@ def listing_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir)
-    merged, updated = history.refresh_listings(store, read_table(spark, data_dir, "observations"))
-    version = _write_version(spark, updated, "store-refreshed")
-    return _refreshed_rows(spark, version, merged)
+    _, updated = history.refresh_listings(store, read_table(spark, data_dir, "observations"))
+    return _refreshed_rows(spark, store, _write_version(spark, updated, "store-refreshed"))
 
 
-def _refreshed_rows(spark: SparkSession, version: str, merged: DataFrame) -> DataFrame:
-    written = spark.read.schema(merged.schema).parquet(f"{version}/listing_history.parquet")
-    return written.join(merged.select("listing_id").distinct(), "listing_id", "left_semi")
+def _refreshed_rows(spark: SparkSession, before: store_io.Store, version: str) -> DataFrame:
+    """Spells, as written, of every listing that was live before the refresh."""
+    live = views.current_listings(before.listing, before.listing_history).where("available")
+    written = spark.read.schema(schemas.LISTING_HISTORY).parquet(f"{version}/listing_history.parquet")
+    return written.join(live.select("listing_id"), "listing_id", "left_semi")
 
 
 def refresh_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir)
-    captures = _captures(spark, data_dir)
-    live = views.current_listings(store.listing, store.listing_history).where("available")
-    _, updated = cycle.refresh_from_snapshots(store, captures)
-    version = _write_version(spark, updated, "store-refreshed")
-    written = spark.read.schema(store.listing_history.schema).parquet(
-        f"{version}/listing_history.parquet"
-    )
-    return written.join(live.select("listing_id"), "listing_id", "left_semi")
+    _, updated = cycle.refresh_from_snapshots(store, _captures(spark, data_dir))
+    return _refreshed_rows(spark, store, _write_version(spark, updated, "store-refreshed"))
 
 
 def ingest_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
