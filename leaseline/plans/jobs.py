@@ -343,32 +343,38 @@ def geocode_addresses_api(spark: SparkSession, data_dir: str) -> DataFrame:
 # History
 
 
+def _with_table(spark: SparkSession, data_dir: str, name: str, table: DataFrame, purpose: str) -> DataFrame:
+    """Write a new store version with ``name`` replaced; return that table as written."""
+    version = _write_version(spark, _store(spark, data_dir).replace(**{name: table}), purpose)
+    return spark.read.schema(schemas.TABLES[name]).parquet(f"{version}/{name}.parquet")
+
+
 def apply_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = history.apply_address_changes(
         read_table(spark, data_dir, "address_history"),
         read_table(spark, data_dir, "observations"),
         read_table(spark, data_dir, "listing"),
     )
-    return cycle.materialize(spark, merged, "address-history")
+    return _with_table(spark, data_dir, "address_history", merged, "store-address-changes")
 
 
 def apply_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = history.apply_listing_changes(
         read_table(spark, data_dir, "listing_history"), read_table(spark, data_dir, "observations")
     )
-    return cycle.materialize(spark, merged, "listing-history")
+    return _with_table(spark, data_dir, "listing_history", merged, "store-listing-changes")
 
 
 def rebuild_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt = history.rebuild_listing_history(read_table(spark, data_dir, "observations"))
-    return cycle.materialize(spark, rebuilt, "listing-history-rebuilt")
+    return _with_table(spark, data_dir, "listing_history", rebuilt, "store-listing-rebuilt")
 
 
 def rebuild_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt = history.rebuild_address_history(
         read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "listing")
     )
-    return cycle.materialize(spark, rebuilt, "address-history-rebuilt")
+    return _with_table(spark, data_dir, "address_history", rebuilt, "store-address-rebuilt")
 
 
 def listing_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
