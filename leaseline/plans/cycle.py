@@ -267,11 +267,10 @@ def run_cycle(
     """
     captures = Captures.parse(spark, snapshots)
     _, refreshed = refresh_from_snapshots(store, captures)
-    refreshed = Store(
-        **{
-            name: materialize(spark, df, f"cycle-refresh-{name}")
-            for name, df in refreshed.tables().items()
-        }
+    # A refresh changes only the two histories; the other tables pass through.
+    refreshed = refreshed.replace(
+        listing_history=materialize(spark, refreshed.listing_history, "cycle-listing-history"),
+        address_history=materialize(spark, refreshed.address_history, "cycle-address-history"),
     )
     replay = replay_paging(refreshed, bands, captures, spark)
     report = band_coverage_report(replay)

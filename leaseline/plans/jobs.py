@@ -492,7 +492,6 @@ def stream_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-store")
     root = f"{work}/store"
-    store_io.write_store(spark, _store(spark, data_dir), root)
     source, options = _stream_source(spark, data_dir, "snapshots")
     stream_store.stream_into_store(
         spark,
@@ -501,6 +500,7 @@ def stream_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
         root,
         f"{work}/checkpoint",
         source_options=options,
+        initial=_store(spark, data_dir),
     )
     return stream_store.store_summary(spark, root)
 

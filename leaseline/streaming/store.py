@@ -31,13 +31,22 @@ def _batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
 
 
 def apply_batch(
-    spark: SparkSession, snapshots: DataFrame, bands: DataFrame, root: str, batch_id: int
+    spark: SparkSession,
+    snapshots: DataFrame,
+    bands: DataFrame,
+    root: str,
+    batch_id: int,
+    initial: store_io.Store | None = None,
 ) -> None:
     """Run one tracking cycle over a batch of captures against the newest store
-    version under ``root``, and write the result as the next version."""
+    version under ``root`` (``initial`` before the first version exists), and
+    write the result as the next version."""
     if _batch_done(spark, root, batch_id):
         return
-    current = store_io.read_store(spark, root)
+    if initial is not None and store_io.latest_complete_version(spark, root) is None:
+        current = initial
+    else:
+        current = store_io.read_store(spark, root)
     updated, report = run_cycle(spark, current, bands, snapshots)
     version, _ = store_io.write_store(spark, updated, root)
     report.write.parquet(f"{version}/{REPORT_NAME}")
@@ -54,15 +63,21 @@ def stream_into_store(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     source_options: dict[str, str] | None = None,
+    initial: store_io.Store | None = None,
 ):
-    """Start the query folding snapshot files under ``source`` into the store."""
+    """Start the query folding snapshot files under ``source`` into the store.
+
+    ``initial`` is the store to start from while ``root`` holds no version yet.
+    """
     reader = spark.readStream.schema(schemas.SNAPSHOTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     reader = reader.options(**(source_options or {}))
     snapshots = reader.parquet(source)
     writer = (
-        snapshots.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, df, bands, root, bid))
+        snapshots.writeStream.foreachBatch(
+            lambda df, bid: apply_batch(spark, df, bands, root, bid, initial)
+        )
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -97,15 +97,15 @@ def test_store_stream_equals_the_batch_cycle(spark, sf0001, scratch):
     batch_store, _ = cycle.run_cycle(spark, store, bands, snaps)
 
     root = os.path.join(scratch, "store")
-    store_io.write_store(spark, store, root)
     source = os.path.join(scratch, "source")
     snaps.write.parquet(os.path.join(source, "a-000"))
     ckpt = os.path.join(scratch, "ckpt")
-    stream_store.stream_into_store(spark, os.path.join(source, "*"), bands, root, ckpt)
+    glob = os.path.join(source, "*")
+    stream_store.stream_into_store(spark, glob, bands, root, ckpt, initial=store)
     # A restart with nothing new changes nothing.
-    stream_store.stream_into_store(spark, os.path.join(source, "*"), bands, root, ckpt)
+    stream_store.stream_into_store(spark, glob, bands, root, ckpt, initial=store)
     streamed = store_io.read_store(spark, root)
-    assert store_io.latest_complete_version(spark, root).endswith("0000000002")
+    assert store_io.latest_complete_version(spark, root).endswith("0000000001")
     for name in ("address", "address_history", "listing", "listing_history"):
         got = getattr(streamed, name).collect()
         want = getattr(batch_store, name).collect()
