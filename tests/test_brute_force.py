@@ -91,6 +91,29 @@ def test_paging_replay_matches_a_page_by_page_crawl(spark, tables):
 
     got = {(_key(r), r.page, r.running_count, r.stop_reason) for r in replay.pages.collect()}
     assert got == expected
+
+    last = {}
+    for band, page, count, reason in expected:
+        if reason is not None:
+            last[band] = (page, count, reason)
+    seen_expected = set()
+    for band, (page, _, _) in last.items():
+        seen_expected |= {(band, lid) for lid in members[band]}
+        for p in range(1, page + 1):
+            capture = newest[(band, p)]
+            seen_expected |= {
+                (band, c) for c in cards[capture[1]] if c and (c in known or c in priced)
+            }
+    seen = {(_key(r), r.listing_id) for r in cycle.union_seen_listings(replay).collect()}
+    assert seen == seen_expected
+
+    report = {_key(r): r for r in cycle.band_coverage_report(replay).collect()}
+    assert set(report) == set(reconciled)
+    for band, row in report.items():
+        if band in last:
+            assert (row.pages_read, row.final_count, row.stop_reason) == last[band]
+        else:
+            assert (row.pages_read, row.final_count, row.stop_reason) == (None, None, None)
     assert got
     if os.path.basename(tables) == "sf0.01":
         assert {reason for *_, reason in got} >= {"complete", "empty_page"}

@@ -94,3 +94,36 @@ def test_failed_lookups(spark):
     cache = spark.createDataFrame([("old",), ("old",)], schemas.GEOCODE_FAILURES)
     got = sorted(r.geocode_key for r in geocode.record_failed_lookups(cache, _responses(spark, rows)).collect())
     assert got == ["empty", "old", "unauthorised"]
+
+
+def test_geocoder_outcomes(spark):
+    targets = spark.createDataFrame(
+        [
+            (1, "10 Good St, Northvale"),
+            (2, "20 Far St, Northvale"),
+            (3, "30 Fail St, Northvale"),
+            (4, "40 Wait St, Northvale"),
+            (5, "50 Known St, Northvale"),
+            (6, "60 None St, Northvale"),
+        ],
+        "address_id long, address string",
+    )
+    failures = spark.createDataFrame([("50 Known St, Northvale",)], schemas.GEOCODE_FAILURES)
+    rows = [
+        ("10 Good St, Northvale", "ok", [_cand(-27.4)]),
+        ("20 Far St, Northvale", "ok", [("-36.8", "174.7", (None, None))]),
+        ("30 Fail St, Northvale", "failed", []),
+        ("40 Wait St, Northvale", "retry", []),
+        ("50 Known St, Northvale", "ok", [_cand(-27.5)]),
+    ]
+    got = {
+        r.address_id: (r.outcome, r.latitude)
+        for r in geocode.geocode_addresses_api(targets, failures, _responses(spark, rows)).collect()
+    }
+    assert got == {
+        1: ("resolved", -27.4),
+        2: ("failed", None),
+        3: ("failed", None),
+        4: ("pending", None),
+        6: ("pending", None),
+    }

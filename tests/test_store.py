@@ -112,3 +112,16 @@ def test_empty_store_is_valid(spark, scratch):
     assert views.current_listings(empty.listing, empty.listing_history).count() == 0
     assert bands.adaptive_price_bands(empty).count() == 6
     assert all(r.violations == 0 for r in maintenance.check_integrity(empty).collect())
+
+
+def test_known_cards(spark):
+    st = store(
+        spark,
+        listing=[("live", 1), ("closed", 1), ("no-history", 1)],
+        listing_history=[("live", 500, 0, None), ("closed", 500, 0, 1)],
+    )
+    cards = spark.createDataFrame(
+        [("live",), ("closed",), ("no-history",), ("new",), ("new",), ("",), (None,)], "listing_id string"
+    )
+    got = {r.listing_id: r.is_known for r in ingest.split_known_listings(cards, st.listing, st.listing_history).collect()}
+    assert got == {"live": True, "closed": True, "no-history": False, "new": False}
