@@ -179,3 +179,53 @@ def test_refresh_matches_a_sequential_fold(spark, tables):
         got[r.listing_id].append((r.price, r.valid_from, r.valid_until))
     mismatched = [lid for lid in live if sorted(got[lid], key=_spell_order) != expected[lid]]
     assert not mismatched, mismatched[:5]
+
+
+def test_discovery_creates_the_unknown_priced_cards(spark, tables):
+    store = store_from_tables(spark, tables)
+    bands = read_table(spark, tables, "bands")
+    captures = cycle.Captures.parse(spark, load_snapshots(spark, tables))
+    replay = cycle.replay_paging(store, bands, captures, spark)
+    created, updated = cycle.discover_listings(store, bands, captures, spark, replay)
+
+    last = {}
+    for r in replay.pages.collect():
+        if r.stop_reason is not None:
+            last[_key(r)] = r.page
+    read_ids = {r.listing_id for r in replay.usable.collect() if _key(r) in last and r.page <= last[_key(r)]}
+    known = {r.listing_id for r in views.current_listings(store.listing, store.listing_history).collect()}
+    stored = {r.listing_id for r in store.listing.collect()}
+    candidates = read_ids - known - stored
+    usable_obs = {
+        r.listing_id
+        for r in captures.observations().collect()
+        if r.listing_id in candidates and r.price is not None and r.reject_reason is None
+    }
+    assert {r.listing_id for r in created.collect()} == usable_obs
+    new_listing_rows = {r.listing_id for r in updated.listing.collect()} - stored
+    with_address = {r.listing_id for r in created.collect() if r.address_id is not None}
+    assert new_listing_rows == with_address
+
+
+def test_refresh_from_pages_matches_a_sequential_fold(spark, tables):
+    store = store_from_tables(spark, tables)
+    captures = cycle.Captures.parse(spark, load_snapshots(spark, tables))
+    merged, _ = cycle.refresh_from_snapshots(store, captures)
+    spells = defaultdict(list)
+    for r in store.listing_history.collect():
+        spells[r.listing_id].append((r.price, r.valid_from, r.valid_until))
+    live = {
+        r.listing_id
+        for r in views.current_listings(store.listing, store.listing_history).where("available").collect()
+    }
+    feed = defaultdict(list)
+    for r in captures.observations().collect():
+        if r.listing_id in live:
+            feed[r.listing_id].append(r)
+    got = defaultdict(list)
+    for r in merged.collect():
+        got[r.listing_id].append((r.price, r.valid_from, r.valid_until))
+    mismatched = [
+        lid for lid in live if sorted(got[lid], key=_spell_order) != _fold_refresh(spells[lid], feed[lid])
+    ]
+    assert not mismatched, mismatched[:5]
