@@ -229,3 +229,50 @@ def test_refresh_from_pages_matches_a_sequential_fold(spark, tables):
         lid for lid in live if sorted(got[lid], key=_spell_order) != _fold_refresh(spells[lid], feed[lid])
     ]
     assert not mismatched, mismatched[:5]
+
+
+def _pick_candidate(key, entries):
+    def number(text):
+        try:
+            return float(text)
+        except (TypeError, ValueError):
+            return None
+
+    if not entries:
+        return None, None
+    if len(entries) == 1:
+        return number(entries[0].get("lat")), number(entries[0].get("lon"))
+    for entry in entries:
+        place = entry.get("address") or {}
+        for field in ("suburb", "town"):
+            name = place.get(field)
+            if name is not None and name.lower() in key.lower():
+                return number(entry.get("lat")), number(entry.get("lon"))
+    return None, None
+
+
+def test_candidates_match_a_json_module_version(spark, tables):
+    import json
+
+    from leaseline.operators import geocode
+
+    snaps = load_snapshots(spark, tables)
+    newest = {}
+    for r in snaps.where("kind = 'geocode'").dropDuplicates(["snapshot_id"]).collect():
+        if r.timed_out or r.status != 200:
+            continue
+        try:
+            entries = json.loads(r.body)
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(entries, list):
+            continue
+        key = r.url.split("q=", 1)[1].split("&", 1)[0]
+        if key not in newest or (r.fetched_at, r.snapshot_id) > newest[key][:2]:
+            newest[key] = (r.fetched_at, r.snapshot_id, entries)
+    expected = {key: _pick_candidate(key, v[2]) for key, v in newest.items()}
+    got = {
+        r.geocode_key: (r.latitude, r.longitude)
+        for r in geocode.resolve_geocode_candidates(extract.parse_geocode_responses(snaps)).collect()
+    }
+    assert got == expected
