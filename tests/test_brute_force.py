@@ -276,3 +276,31 @@ def test_candidates_match_a_json_module_version(spark, tables):
         for r in geocode.resolve_geocode_candidates(extract.parse_geocode_responses(snaps)).collect()
     }
     assert got == expected
+
+
+def test_pages_until_empty_matches_a_page_walk(spark, tables):
+    from leaseline.operators import paging
+
+    cards = extract.extract_listing_cards(
+        extract.extract_page_fields(extract.live_pages(load_snapshots(spark, tables), "search"))
+    )
+    rows = cards.collect()
+    newest = {}
+    for r in rows:
+        k = (_key(r), r.page)
+        if r.page is not None and (k not in newest or (r.fetched_at, r.snapshot_id) > newest[k]):
+            newest[k] = (r.fetched_at, r.snapshot_id)
+    by_capture = defaultdict(list)
+    for r in rows:
+        by_capture[r.snapshot_id].append(r)
+    expected = []
+    for band in {k[0] for k in newest}:
+        page = 1
+        while (band, page) in newest:
+            page_rows = by_capture[newest[(band, page)][1]]
+            if all(r.position == 0 for r in page_rows):
+                break
+            expected += [(band, page, r.position, r.listing_id) for r in page_rows if r.listing_id is not None]
+            page += 1
+    got = [(_key(r), r.page, r.position, r.listing_id) for r in paging.pages_until_empty(cards).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
