@@ -304,3 +304,40 @@ def test_pages_until_empty_matches_a_page_walk(spark, tables):
             page += 1
     got = [(_key(r), r.page, r.position, r.listing_id) for r in paging.pages_until_empty(cards).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_reported_counts_and_locations_match_python(spark, tables):
+    import re
+    from urllib.parse import parse_qs, urlsplit
+
+    fields_df = extract.extract_page_fields(extract.live_pages(load_snapshots(spark, tables), "search"))
+    newest_band, newest_location = {}, {}
+    for r in fields_df.collect():
+        parts = urlsplit(r.url)
+        order = (r.fetched_at, r.snapshot_id)
+        if parts.path == "/rent/":
+            q = parse_qs(parts.query, keep_blank_values=True)
+            if q.get("page") != ["1"]:
+                continue
+            price = re.fullmatch(r"(\d+)-(\d+)", q["price"][0]) if "price" in q else None
+            band = (
+                q["bedrooms"][0] if "bedrooms" in q else None,
+                int(price.group(1)) if price else None,
+                int(price.group(2)) if price else None,
+            )
+            if band not in newest_band or order > newest_band[band][0]:
+                newest_band[band] = (order, r.summary_text)
+        else:
+            m = re.fullmatch(r"/rent/([^/]+)/", parts.path)
+            if m and (m.group(1) not in newest_location or order > newest_location[m.group(1)][0]):
+                newest_location[m.group(1)] = (order, r.has_summary)
+
+    def count(text):
+        m = re.match(r"[0-9]+", text or "")
+        return int(m.group(0)) if m and int(m.group(0)) <= 2**31 - 1 else None
+
+    expected = {band: count(text) for band, (_, text) in newest_band.items()}
+    got = {_key(r): r.reported_count for r in extract.extract_reported_counts(fields_df).collect()}
+    assert got == expected
+    locations = {r.location: r.page_exists for r in extract.check_locations(fields_df).collect()}
+    assert locations == {loc: exists for loc, (_, exists) in newest_location.items()}
