@@ -341,3 +341,76 @@ def test_reported_counts_and_locations_match_python(spark, tables):
     assert got == expected
     locations = {r.location: r.page_exists for r in extract.check_locations(fields_df).collect()}
     assert locations == {loc: exists for loc, (_, exists) in newest_location.items()}
+
+
+def _py_price(text):
+    import re
+
+    m = re.search(r"\$\d{0,2},?\d+", text or "")
+    if not m:
+        return None
+    value = int(m.group(0).replace("$", "").replace(",", ""))
+    return value if value <= 2**31 - 1 else None
+
+
+def _py_features(tokens):
+    if tokens is None:
+        return None, None, None
+    found = {"beds": 0, "baths": 0, "cars": 0}
+    for token in tokens:
+        low = token.lower()
+        if "m²" in low or "ha" in low:
+            continue
+        head = low.split("\n", 1)[0]
+        if head == "−":
+            n = 0
+        elif head.isascii() and head.isdigit():
+            n = int(head)
+        else:
+            continue
+        if "bed" in low:
+            found["beds"] = n
+        elif "bath" in low:
+            found["baths"] = n
+        elif "car" in low or "park" in low:
+            found["cars"] = n
+    return found["beds"], found["baths"], found["cars"]
+
+
+def _py_reason(f, final_url):
+    if len(f["h1s"]) != 1:
+        return "h1_count"
+    if f["h1s"][0].replace(",", "") not in (f["title"] or "").replace(",", ""):
+        return "title_mismatch"
+    if "property-profile" in final_url:
+        return "property_profile"
+    if f["has_tag"]:
+        return "listing_tag"
+    return None
+
+
+def test_observations_match_python_rules(spark, tables):
+    from leaseline.functions.html import parse_page
+
+    snaps = load_snapshots(spark, tables)
+    expected = {}
+    for r in snaps.where("kind = 'detail' AND NOT timed_out").dropDuplicates(["snapshot_id"]).collect():
+        f = parse_page(r.body)
+        price = _py_price(f["price_text"])
+        reason = _py_reason(f, r.final_url)
+        beds = baths = cars = address = reject = None
+        if price is not None:
+            if f["features"] is None:
+                reject = "no_features_wrapper"
+            elif len(f["h1s"]) != 1:
+                reject = "h1_count"
+            else:
+                beds, baths, cars = _py_features(f["features"])
+                address = f["h1s"][0]
+        listing_id = r.url.split("://", 1)[1].split("/", 1)[1]
+        expected[r.snapshot_id] = (listing_id, reason is None, price, beds, baths, cars, address, reject)
+    got = {
+        r.seq: (r.listing_id, r.available, r.price, r.beds, r.baths, r.cars, r.address, r.reject_reason)
+        for r in extract.extract_observations(extract.extract_page_fields(snaps)).collect()
+    }
+    assert got == expected
