@@ -80,3 +80,45 @@ def test_history_equals_sequential_fold(spark, rows):
     )
     assert spells == expected_spells
     assert events == expected_events
+
+
+room_observation = st.tuples(
+    st.sampled_from(["A", "B", "C"]),
+    st.integers(min_value=0, max_value=30),
+    st.booleans(),
+    st.sampled_from([(2, 1, 1), (3, 1, 1), (3, 2, 1)]),
+    st.sampled_from([None, None, "no_features_wrapper"]),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(room_observation, min_size=1, max_size=25))
+def test_address_versions_equal_sequential_fold(spark, rows):
+    # Listings A and B share address 1; C has address 2.
+    address_of = {"A": 1, "B": 1, "C": 2}
+    latest = {}
+    for seq, (listing, minute, available, rooms, reject) in enumerate(rows):
+        if not available or reject is not None:
+            continue
+        key = (address_of[listing], minute)
+        if key not in latest or seq > latest[key][0]:
+            latest[key] = (seq, rooms)
+    expected = []
+    for address in sorted({k[0] for k in latest}):
+        previous = None
+        for _, minute in sorted(k for k in latest if k[0] == address):
+            rooms = latest[(address, minute)][1]
+            if rooms != previous:
+                expected.append((address, *rooms, minute))
+            previous = rooms
+    data = [
+        (listing, T0 + dt.timedelta(minutes=minute), seq, available, 500, *rooms, None, reject)
+        for seq, (listing, minute, available, rooms, reject) in enumerate(rows)
+    ]
+    obs = spark.createDataFrame(data, schemas.OBSERVATIONS)
+    listing = spark.createDataFrame(list(address_of.items()), schemas.LISTING)
+    got = sorted(
+        (r.address_id, r.beds, r.baths, r.cars, minutes(r.valid_from))
+        for r in history.rebuild_address_history(obs, listing, chunk_seconds=600).collect()
+    )
+    assert got == sorted(expected)
