@@ -22,7 +22,7 @@ from leaseline.llm.common import save, sorted_groups, whole_text
 
 GROUP = 20_000
 #: Ids of so many words are kept by each Python worker, and words up to so many characters.
-MAX_KNOWN, MAX_WORD = 1_000_000, 64
+MAX_KNOWN, MAX_WORD = 400_000, 64
 
 
 class Encoder:

@@ -24,9 +24,11 @@ from leaseline.llm.common import whole_text
 from leaseline.llm.words import NOT_ALPHANUMERIC, blocks, stem_hashes
 
 #: Most texts that training takes of each kind, about.
-MAX_CONFIRMED = 3_000
+MAX_CONFIRMED = 1_500
 MAX_UNLABELLED = 6_000
 MAX_WORDS = 200
+#: Confirmed texts that must have a word for it to count.
+LEAST = 3
 #: Bytes of the word beginnings that count as features beside whole words.
 STEMS = (4, 5, 6, 7, 8)
 #: Features tell whether a beginning occurs once, twice, or three times and more in a text.
@@ -66,29 +68,40 @@ class ToxicityModel:
         return np.concatenate(out) if out else np.zeros(0)
 
 
-def _marks(hashes: np.ndarray) -> bytes:
+def _marks(hashes: np.ndarray) -> np.ndarray:
     """A text's features: each hash, and others for hashes that occur again."""
     distinct, times = np.unique(hashes, return_counts=True)
-    return np.concatenate([distinct[times > k] + REPEATS[k] for k in range(TIMES)]).tobytes()
+    return np.concatenate([distinct[times > k] + REPEATS[k] for k in range(TIMES)])
 
 
-def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for data, bounds in blocks(batch["text"]):
-            hashes, text, size = _features(data, bounds)
-            order = np.argsort(text, kind="stable")
-            found += [_marks(x) for x in np.split(hashes[order], np.searchsorted(text[order], np.arange(1, size)))]
-        yield pa.record_batch([pa.array(found, pa.binary())], ["words"])
+def _mark_sets(vocabulary: np.ndarray | None):
+    """The marks of each text, or with a vocabulary the places there of those that it has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for data, bounds in blocks(batch["text"]):
+                hashes, text, size = _features(data, bounds)
+                order = np.argsort(text, kind="stable")
+                sets = map(_marks, np.split(hashes[order], np.searchsorted(text[order], np.arange(1, size))))
+                found += [(x if vocabulary is None else _places(vocabulary, x)).tobytes() for x in sets]
+            yield pa.record_batch([pa.array(found, pa.binary())], ["marks"])
+
+    return run
+
 
+def _places(vocabulary: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    at = np.minimum(np.searchsorted(vocabulary, marks), len(vocabulary) - 1)
+    return at[vocabulary[at] == marks].astype(np.int32)
 
-def _sample(texts: DataFrame, text: str, most: int) -> list[np.ndarray]:
-    """The word sets of about ``most`` texts, each kept or left out by a hash, copies once."""
+
+def _sample(texts: DataFrame, text: str, most: int, vocabulary: np.ndarray | None = None) -> list[np.ndarray]:
+    """The marks of about ``most`` texts, each kept or left out by a hash, copies once."""
     texts = texts.select(whole_text(text).alias("text")).where("text != ''")
     share = most / max(most, texts.count())
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = chosen.mapInArrow(_word_sets, "words binary").toArrow()["words"]
-    return [np.frombuffer(x, dtype=np.uint64) for x in {x.as_py() for x in rows}]
+    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["text"])
+    rows = chosen.mapInArrow(_mark_sets(vocabulary), "marks binary").toArrow()["marks"]
+    return [np.frombuffer(x.as_py(), np.uint64 if vocabulary is None else np.int32) for x in rows]
 
 
 def _choose_words(words: np.ndarray, owner: np.ndarray, confirmed: int, texts: int) -> np.ndarray:
@@ -102,7 +115,7 @@ def _choose_words(words: np.ndarray, owner: np.ndarray, confirmed: int, texts: i
     toxic = owner < confirmed
     among = np.bincount(words[~toxic], minlength=size) + 1.0
     words, owner = words[toxic], owner[toxic]
-    often = np.bincount(words, minlength=size) >= 3
+    often = np.bincount(words, minlength=size) >= LEAST
     need = np.log(max(often.sum(), 2)) + 3
     weight, chosen = np.ones(confirmed), []
     while len(chosen) < MAX_WORDS:
@@ -146,13 +159,20 @@ def fit_toxicity(confirmed: DataFrame, unlabelled: DataFrame, prior: float, text
     """
     prior = min(max(prior, 1e-4), 0.5)
     known = _sample(confirmed, text, max_confirmed)
-    sets = known + _sample(unlabelled, text, max_unlabelled)
     nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros((0, TIMES)), float(np.log(prior / (1 - prior))))
-    if not known or len(sets) == len(known):
+    if not known:
+        return nothing
+    distinct, texts = np.unique(np.concatenate(known), return_counts=True)
+    distinct = distinct[texts >= LEAST]
+    if not len(distinct):
+        return nothing
+    sets = [_places(distinct, x) for x in known]
+    sets += _sample(unlabelled, text, max_unlabelled, distinct)
+    if len(sets) == len(known):
         return nothing
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    distinct, words = np.unique(np.concatenate(sets), return_inverse=True)
-    chosen = np.sort(_choose_words(words, owner, len(known), len(sets))) if len(distinct) else []
+    words = np.concatenate(sets)
+    chosen = np.sort(_choose_words(words, owner, len(known), len(sets)))
     if not len(chosen):
         return nothing
     x = np.zeros((len(sets), len(chosen)))
