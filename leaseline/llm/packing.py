@@ -10,78 +10,54 @@ empties the least filled bins.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaseline.llm.common import save, sorted_groups, whole_text
 
+#: Pieces of one packing task.
 GROUP = 20_000
-#: Ids of so many words are kept by each Python worker, and words up to so many characters.
-MAX_KNOWN, MAX_WORD = 400_000, 64
+#: How byte-level vocabularies of this family split text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Encoder:
-    """Token ids of whole texts, remembering the ids of words.
+@lru_cache(maxsize=1)
+def byte_encoding(spec: str):
+    """A fast encoder with the ids of a byte-level BPE tokenizer, given as that tokenizer's JSON text.
 
-    Byte-level vocabularies split text before a blank that stands between two
-    other characters, so words between single blanks have the same ids wherever
-    they stand.  Texts with other white space around a blank are encoded whole.
+    Such vocabularies number tokens by merge rank and write each byte as one
+    visible character: itself if it has a visible form, else one from U+0100 on.
     """
+    import tiktoken
 
-    def __init__(self, spec: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes | None] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids, as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > MAX_KNOWN:
-            self.known.clear()
-        parts = [text.split(" ") for text in texts]
-        new = [w for w in set().union(*[p[1:] for p in parts]) - self.known.keys()]
-        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(plain, self._encode([" " + w for w in plain])))
-        heads = self._encode([p[0] for p in parts])
-        out = []
-        for text, part, head in zip(texts, parts, heads):
-            words = [self.known[w] for w in part[1:]]
-            whole = None in words or part[0][-1:].isspace() or (words and not part[0])
-            out.append(self._encode([text])[0] if whole else b"".join([head, *words]))
-        for w in new:
-            if len(w) > MAX_WORD:
-                del self.known[w]
-        return out
-
-
-_encoders: dict[int, Encoder] = {}
-
-
-def _pieces(spec: pa.Buffer | str, end: int, capacity: int):
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    model = json.loads(spec)
+    special = {token["id"] for token in model["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if i not in special}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+def _pieces(spec: Broadcast[str], end: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = spec.value
-        encoder = _encoders.setdefault(hash(text), Encoder(text)) if hash(text) not in _encoders else _encoders[hash(text)]
-        last = np.array([end], dtype="<u4").tobytes()
+        encoding = byte_encoding(spec.value)
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
-            for begin in range(0, batch.num_rows, 200):
-                for i, ids in enumerate(encoder.ids(batch["text"].slice(begin, 200).to_pylist()), begin):
-                    ids += last
-                    total = len(ids) // 4
-                    first = total % capacity or capacity
-                    for piece, stop in enumerate(range(first, total + 1, capacity)):
-                        start = max(0, stop - capacity)
-                        rows.append((i, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
+            for i, text in enumerate(batch["text"]):
+                ids = np.append(encoding.encode_to_numpy(text.as_py(), disallowed_special=()), end).astype("<u4")
+                first = len(ids) % capacity or capacity
+                for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):
+                    start = max(0, stop - capacity)
+                    rows.append((i, piece, start, stop - start, zlib.crc32(ids[start:stop])))
             if rows:
                 i, *others = (np.array(x, dtype=np.int64) for x in zip(*rows))
                 yield pa.record_batch([batch["id"].take(pa.array(i)), *map(pa.array, others)], ["id", "piece", "start", "length", "ids_crc32"])

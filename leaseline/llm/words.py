@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
