@@ -12,11 +12,15 @@ from leaseline.llm.line_dedup import drop_boilerplate
 from leaseline.llm.mixing import document_rate, domain_posterior, fit_domains, fit_mix
 from leaseline.llm.near_duplicates import near_duplicate_join
 from leaseline.llm.packing import pack_documents
+from leaseline.llm.personal_data import KINDS, find_personal_data, spans_text
 from leaseline.llm.toxicity import learn_toxicity, toxicity_score
+from leaseline.llm.url_reputation import judge_urls
 
 #: Shares of the mixed corpus by language.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 TOXIC = 0.7
+#: Rules that decide on a url before its host's reputation does.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -61,6 +65,25 @@ def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", named.alias("domains"), document_rate(mix, F.col("text")).alias("rate"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, by rules and by its host's labelled pages.
+
+    ``labels`` marks pages by the same ids as documents; pages of low quality and toxic ones are bad.
+    """
+    labels = read(spark, folder, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    pages = read(spark, folder, "pages").select("page_id", "url")
+    marked = pages.join(labels, pages["page_id"] == labels["doc_id"], "left").select("page_id", "url", "bad")
+    return judge_urls(marked, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "bad_share")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document, with counts and a digest of those of known form."""
+    found = find_personal_data(read(spark, folder, "documents"))
+    count = [F.size(F.filter("known", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    digest = F.sha2(spans_text(F.col("known")).cast("binary"), 256)
+    return found.select("doc_id", *count, digest.alias("base_sha256"), spans_text(F.concat("known", "learned")).alias("spans"))
+
+
 def packing(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """All documents' tokens in sequences of 2,048; the tokenizer file defaults to one in ``TOKENIZER_DIR``."""
     return pack_documents(read(spark, folder, "documents"), tokenizer or default_tokenizer())
