@@ -13,6 +13,7 @@ from leaseline.llm.mixing import document_rate, domain_posterior, fit_domains, f
 from leaseline.llm.near_duplicates import near_duplicate_join
 from leaseline.llm.packing import pack_documents
 from leaseline.llm.personal_data import KINDS, find_personal_data, spans_text
+from leaseline.llm.suffix_tree import fit_suffix_tree, score_texts, word_counts
 from leaseline.llm.toxicity import learn_toxicity, toxicity_score
 from leaseline.llm.url_reputation import judge_urls
 
@@ -42,6 +43,16 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read(spark, folder, "documents"))
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability; a seventh of the documents is held out from learning."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    known = docs.where(~in_fold("doc_id", 7, 2))
+    words = word_counts(known)
+    tree = fit_suffix_tree(known, words)
+    scored = score_texts(docs, tree, words)
+    return scored.select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of the labels is held out from learning."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
