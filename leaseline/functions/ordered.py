@@ -63,6 +63,8 @@ def with_neighbour(
     staged = df.withColumn(_CHUNK, _chunk_of(ts, chunk_seconds)).withColumn(
         _VAL, F.struct(value.alias("v"))
     )
+    # Dealt out again in any case: a frame joined on the key alone would otherwise keep the hot key in one task.
+    staged = staged.repartition(*key, _CHUNK)
     local = Window.partitionBy(*key, _CHUNK).orderBy(*order)
     if direction == "previous":
         inside = F.lag(_VAL).over(local)

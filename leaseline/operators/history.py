@@ -271,8 +271,9 @@ def refresh_observations(store: Store, observations: DataFrame, relist: bool = F
 
     Only listings whose current spell is open take part, and only their
     observations after that spell began.  Unless ``relist`` is set, a
-    listing's observations stop at (and include) its first unavailable one
-    that can change anything, so a delisted listing is not revived.
+    listing's observations stop at (and include) its first unavailable one,
+    rejected or not, so a delisted listing is not revived.  An unavailable page
+    delists whatever else is wrong with it, so its ``reject_reason`` is blanked.
     """
     live = (
         latest_spells(store.listing_history)
@@ -280,19 +281,32 @@ def refresh_observations(store: Store, observations: DataFrame, relist: bool = F
         .join(store.listing.select("listing_id"), "listing_id", "left_semi")
         .select("listing_id", F.col("valid_from").alias("live_from"))
     )
-    rows = observations.join(live, "listing_id", "inner").where(
-        F.col("observed_at") > F.col("live_from")
-    )
     if not relist:
+        gone = (
+            observations.where(~F.col("available"))
+            .groupBy("listing_id", "observed_at")
+            .agg(F.min("seq").alias("seq"))
+        )
         stop = (
-            rows.where(~F.col("available") & F.col("reject_reason").isNull())
+            gone.join(live, "listing_id")
+            .where(F.col("observed_at") > F.col("live_from"))
             .groupBy("listing_id")
             .agg(F.min(F.struct("observed_at", "seq")).alias("_stop"))
         )
-        rows = rows.join(stop, "listing_id", "left").where(
+        live = live.join(stop, "listing_id", "left")
+    rows = observations.join(live, "listing_id", "inner").where(
+        F.col("observed_at") > F.col("live_from")
+    )
+    if not relist:
+        rows = rows.where(
             F.col("_stop").isNull() | (F.struct("observed_at", "seq") <= F.col("_stop"))
         )
-    return rows.select(*observations.columns)
+    # The join may leave a hot listing in one partition; deal its rows out by time.
+    return (
+        rows.withColumn("reject_reason", F.when(F.col("available"), F.col("reject_reason")))
+        .select(*observations.columns)
+        .repartition("listing_id", "observed_at")
+    )
 
 
 def refresh_listings(

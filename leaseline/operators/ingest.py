@@ -71,23 +71,26 @@ def diff_observations(observations: DataFrame, store: Store) -> DataFrame:
 def ingest_new_listings(observations: DataFrame, store: Store) -> tuple[DataFrame, Store]:
     """Create listings first seen in ``observations``: (created rows, new store).
 
-    Each new id takes its first priced, unrejected observation (available or
-    not).  New listings sharing an address text share one address; a new text
-    gets an address row without coordinates and a first room-count version
-    from the earliest such observation.  A listing whose first observation has
-    no address text is reported with a null address and not stored, because
-    the store requires an address.
+    Rows with a price and no reject reason count, available or not.  A new
+    listing starts at the first of them, with its price.  Its address is the
+    first one that any of them shows.  New listings sharing a text share one
+    address; a new text gets an address row without coordinates, and a first
+    room-count version from the first row of its listings that knows all
+    counts.  A listing that never shows an address is returned with a null one
+    and not stored, because the store requires an address.
     """
-    fresh = observations.join(store.listing.select("listing_id"), "listing_id", "left_anti")
+    at = ("observed_at", "seq")
+    rooms = F.col("beds").isNotNull() & F.col("baths").isNotNull() & F.col("cars").isNotNull()
     first = (
-        fresh.where(F.col("price").isNotNull() & F.col("reject_reason").isNull())
+        observations.where(F.col("price").isNotNull() & F.col("reject_reason").isNull())
         .groupBy("listing_id")
         .agg(
-            F.min(
-                F.struct("observed_at", "seq", "price", "address", "beds", "baths", "cars")
-            ).alias("f")
+            F.min(F.struct(*at, "price")).alias("f"),
+            F.min(F.when(F.col("address").isNotNull(), F.struct(*at, "address"))).alias("a"),
+            F.min(F.when(rooms, F.struct(*at, "beds", "baths", "cars"))).alias("v"),
         )
-        .select("listing_id", "f.*")
+        .join(store.listing.select("listing_id"), "listing_id", "left_anti")
+        .select("listing_id", "f.observed_at", "f.price", F.col("a.address").alias("address"), "v")
     )
     texts = first.where(F.col("address").isNotNull()).select("address").distinct()
     resolved = resolve_address_texts(texts, store.address)
@@ -108,18 +111,14 @@ def ingest_new_listings(observations: DataFrame, store: Store) -> tuple[DataFram
         F.col("observed_at").alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_until"),
     )
-    new_texts = stored.where("is_new").groupBy("address_id", "address").agg(
-        F.min(F.struct("observed_at", "seq", "beds", "baths", "cars")).alias("v")
-    )
+    new_texts = stored.where("is_new").groupBy("address_id", "address").agg(F.min("v").alias("v"))
     new_address = new_texts.select(
         "address_id",
         "address",
         F.lit(None).cast("double").alias("latitude"),
         F.lit(None).cast("double").alias("longitude"),
     )
-    first_versions = new_texts.where(
-        F.col("v.beds").isNotNull() & F.col("v.baths").isNotNull() & F.col("v.cars").isNotNull()
-    ).select(
+    first_versions = new_texts.where(F.col("v").isNotNull()).select(
         "address_id",
         F.col("v.beds").alias("beds"),
         F.col("v.baths").alias("baths"),

@@ -1,13 +1,14 @@
--- New listings from their first priced, unrejected observation, with resolved address ids.
+-- New listings from their first priced, unrejected observation, with the first address that any such one shows.
 WITH fresh AS (
     SELECT * FROM observations
     WHERE listing_id NOT IN (SELECT listing_id FROM listing)
       AND price IS NOT NULL AND reject_reason IS NULL
 ), firsts AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY observed_at, seq) AS rn
-        FROM fresh
-    ) WHERE rn = 1
+    SELECT listing_id,
+           arg_min(price, (observed_at, seq)) AS price,
+           min(observed_at) AS observed_at,
+           arg_min(address, (observed_at, seq)) FILTER (WHERE address IS NOT NULL) AS address
+    FROM fresh GROUP BY listing_id
 ), stored AS (
     SELECT address, min(address_id) AS address_id FROM address GROUP BY address
 )

@@ -45,6 +45,7 @@ class Captures:
 
     snapshots: DataFrame
     page_fields: DataFrame
+    _observations: DataFrame | None = None
 
     @classmethod
     def parse(
@@ -62,7 +63,11 @@ class Captures:
         return cls(snapshots=snapshots, page_fields=fields_df)
 
     def observations(self) -> DataFrame:
-        return extract.extract_observations(self.page_fields)
+        """Observations of the detail pages, written once for all steps that read them."""
+        if self._observations is None:
+            found = extract.extract_observations(self.page_fields)
+            self._observations = materialize(found.sparkSession, found, "observations")
+        return self._observations
 
     def cards(self) -> DataFrame:
         return extract.extract_listing_cards(self.page_fields)
@@ -257,15 +262,20 @@ def geocode_from_maps(store: Store, observations: DataFrame, snapshots: DataFram
 
 
 def run_cycle(
-    spark: SparkSession, store: Store, bands: DataFrame, snapshots: DataFrame
+    spark: SparkSession,
+    store: Store,
+    bands: DataFrame,
+    snapshots: DataFrame,
+    captures: Captures | None = None,
 ) -> tuple[Store, DataFrame]:
     """One whole cycle over captured pages: (new store, per-band report).
 
     Refresh once, then count every band against the refreshed store, replay
     paging, create the listings found, and geocode the addresses of all
-    listings seen in this cycle.
+    listings seen in this cycle.  ``captures`` are the pages of ``snapshots`` if
+    they have been parsed before.
     """
-    captures = Captures.parse(spark, snapshots)
+    captures = captures or Captures.parse(spark, snapshots)
     _, refreshed = refresh_from_snapshots(store, captures)
     # A refresh changes only the two histories; the other tables pass through.
     refreshed = refreshed.replace(

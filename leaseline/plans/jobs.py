@@ -405,6 +405,8 @@ def ingest_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "observations"), _store(spark, data_dir)
     )
     created = cycle.materialize(spark, created, "new-listings")
+    without_address = created.where(F.col("address_id").isNull())
+    without_address.write.parquet(new_work_dir(spark, "new-listings-quarantine"))
     _write_version(spark, updated, "store-ingested")
     return created
 

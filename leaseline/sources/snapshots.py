@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leaseline import schemas
 from leaseline.functions import fields
+from leaseline.functions.joins import fits_broadcast
 from leaseline.sources.tables import read_table
 
 KINDS = ("search", "detail", "map", "geocode")
@@ -76,13 +77,28 @@ def _parsable(df: DataFrame) -> F.Column:
     )
 
 
+def one_of_each(snapshots: DataFrame) -> DataFrame:
+    """Captures without their copies.
+
+    Few captures are delivered twice, so only those are shuffled with their
+    bodies: their ids, found without reading a body, go to every task.  If there
+    are too many for that, all rows are de-duplicated in one shuffle.
+    """
+    ids = snapshots.groupBy("snapshot_id").count().where("count > 1").select("snapshot_id")
+    if not fits_broadcast(ids):
+        return snapshots.dropDuplicates(["snapshot_id"])
+    repeated = F.broadcast(ids)
+    copies = snapshots.join(repeated, "snapshot_id", "left_semi").dropDuplicates(["snapshot_id"])
+    return snapshots.join(repeated, "snapshot_id", "left_anti").unionByName(copies)
+
+
 def split_snapshots(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(captures with URL fields, quarantined captures with a ``problem``).
 
     A capture is quarantined when its kind is unknown or its URL does not
     have the shape of its kind.  Copies are removed first.
     """
-    decoded = with_url_fields(snapshots.dropDuplicates(["snapshot_id"]))
+    decoded = with_url_fields(one_of_each(snapshots))
     ok = _parsable(decoded)
     good = decoded.where(ok)
     bad = decoded.where(~ok).withColumn(

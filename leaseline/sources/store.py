@@ -90,9 +90,18 @@ def read_store(spark: SparkSession, root: str) -> Store:
     )
 
 
-def write_store(spark: SparkSession, store: Store, root: str) -> tuple[str, DataFrame]:
+def write_store(
+    spark: SparkSession,
+    store: Store,
+    root: str,
+    reports: dict[str, DataFrame] | None = None,
+    marker: str | None = None,
+) -> tuple[str, DataFrame]:
     """Write all four tables as a new version; return (version path, row counts).
 
+    ``reports`` are further tables to keep in the version, and ``marker`` an empty
+    file; like the four tables they are there before the version is complete.
+
     The version number is one above the highest existing one, complete or
     not, and the write fails rather than reuse a folder, so a concurrent or
     crashed writer can never overwrite a version someone reads.
@@ -104,7 +113,11 @@ def write_store(spark: SparkSession, store: Store, root: str) -> tuple[str, Data
         df.select(*schemas.TABLES[name].fieldNames()).write.mode("errorifexists").parquet(
             f"{target}/{name}.parquet"
         )
+    for name, df in (reports or {}).items():
+        df.write.mode("errorifexists").parquet(f"{target}/{name}.parquet")
     fs, jtarget = _fs(spark, target)
+    if marker:
+        fs.create(jtarget.suffix("/" + marker), False).close()
     fs.create(jtarget.suffix("/" + COMPLETE_MARKER), False).close()
     return target, written_counts(spark, target)
 
@@ -124,6 +137,11 @@ def written_counts(spark: SparkSession, version: str) -> DataFrame:
     return out
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))

@@ -1,9 +1,9 @@
 """Continuous extraction of observations from a stream of captured pages.
 
-Captured detail pages arrive as Parquet files.  Each capture is parsed once
-(copies are dropped by ``snapshot_id`` with streaming de-duplication state,
-kept for a bounded lateness window on ``fetched_at``),
-turned into an observation and appended to an observations folder through
+Captured detail pages arrive as Parquet files, in any order and however late.
+Copies are dropped by ``snapshot_id`` after parsing, so the state holds ids and
+no page bodies; it grows with the captures, since a copy may come at any time.
+Each capture is turned into an observation and appended to an observations folder through
 Spark's file sink, whose commit log makes the output exactly-once across
 restarts.  A second query tails that folder (reading only committed files)
 and appends rejected pages to a quarantine folder, so HTML is never parsed
@@ -17,29 +17,13 @@ from pyspark.sql import functions as F
 
 from leaseline import schemas
 from leaseline.operators import extract
+from leaseline.sources.store import make_folder
 
 
-# How late a capture may arrive (behind the newest capture seen) and still be
-# used; copies of one capture are recognised within this window.
-DEFAULT_LATENESS = "7 days"
-
-
-def observation_stream(snapshot_stream: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
-    """Observations from a streaming DataFrame of snapshots (fixed schema).
-
-    With ``lateness``, de-duplication state is kept only for captures within
-    that delay of the newest one, so it stays bounded however long the stream
-    runs; captures later than that are dropped.  ``None`` keeps every id
-    forever and never drops a late capture.
-    """
+def observation_stream(snapshot_stream: DataFrame) -> DataFrame:
+    """Observations from a streaming DataFrame of snapshots (fixed schema)."""
     details = snapshot_stream.where((F.col("kind") == "detail") & ~F.col("timed_out"))
-    if lateness is None:
-        unique = details.dropDuplicates(["snapshot_id"])
-    else:
-        unique = details.withWatermark("fetched_at", lateness).dropDuplicatesWithinWatermark(
-            ["snapshot_id"]
-        )
-    return extract.extract_observations(extract.extract_page_fields(unique))
+    return extract.extract_observations(extract.extract_page_fields(details))
 
 
 def stream_observations(
@@ -51,7 +35,6 @@ def stream_observations(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     source_options: dict[str, str] | None = None,
-    lateness: str | None = DEFAULT_LATENESS,
 ):
     """Start both queries; return them (already finished when ``available_now``)."""
     reader = spark.readStream.schema(schemas.SNAPSHOTS)
@@ -59,7 +42,7 @@ def stream_observations(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     reader = reader.options(**(source_options or {}))
     snapshots = reader.parquet(source)
-    obs = observation_stream(snapshots, lateness)
+    obs = observation_stream(snapshots)
     writer = (
         obs.writeStream.format("parquet")
         .option("path", output)
@@ -71,6 +54,7 @@ def stream_observations(
     main = writer.start()
     if available_now:
         main.awaitTermination()
+    make_folder(spark, output)  # the first batch may still be running
     rejected = (
         spark.readStream.schema(schemas.OBSERVATIONS)
         .parquet(output)

@@ -1,11 +1,12 @@
 """Keep the store current as captured pages arrive.
 
-Each micro-batch of snapshots runs one tracking cycle over the captures in
-it (refresh live listings, reconcile and page the bands, create the listings
-found, fill coordinates) against the newest store version, and writes the
-result as the next version, with the cycle's band report beside it.  The
-version records the micro-batch id, so a micro-batch replayed after a crash
-finds its version already complete and changes nothing.
+Pages are parsed once, when they arrive, and their fields are kept beside the
+store.  Each micro-batch then runs one tracking cycle (refresh live listings,
+reconcile and page the bands, create the listings found, fill coordinates) from
+the store that the stream started with over everything captured so far.  So the
+newest version is what a single cycle over all captures gives, in whatever
+order and batches they came.  A version holds the mark of its micro-batch before
+it counts as complete, so a batch replayed after a crash changes nothing.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaseline import schemas
-from leaseline.plans.cycle import run_cycle
+from leaseline.operators.extract import PAGE_FIELDS
+from leaseline.plans.cycle import Captures, run_cycle
 from leaseline.sources import store as store_io
 
 BATCH_MARKER_PREFIX = "_BATCH="
-REPORT_NAME = "band_report.parquet"
+REPORT_NAME = "band_report"
+CAPTURED = "captured"
 
 
 def _batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
@@ -30,6 +33,17 @@ def _batch_done(spark: SparkSession, root: str, batch_id: int) -> bool:
     return False
 
 
+def _starting_store(
+    spark: SparkSession, root: str, initial: store_io.Store | None
+) -> store_io.Store:
+    """The store as it was before the stream's first batch."""
+    for number, complete in reversed(store_io._versions(spark, root)):
+        version = store_io.version_dir(root, number)
+        if complete and not store_io.path_exists(spark, f"{version}/{REPORT_NAME}.parquet"):
+            return store_io.store_from_tables(spark, version)
+    return initial if initial is not None else store_io.store_from_tables(spark, root)
+
+
 def apply_batch(
     spark: SparkSession,
     snapshots: DataFrame,
@@ -38,20 +52,26 @@ def apply_batch(
     batch_id: int,
     initial: store_io.Store | None = None,
 ) -> None:
-    """Run one tracking cycle over a batch of captures against the newest store
-    version under ``root`` (``initial`` before the first version exists), and
-    write the result as the next version."""
+    """Add a batch of captures to those kept under ``root`` and write the next store version.
+
+    ``initial`` is the store to start from if ``root`` holds no version of its own.
+    """
     if _batch_done(spark, root, batch_id):
         return
-    if initial is not None and store_io.latest_complete_version(spark, root) is None:
-        current = initial
-    else:
-        current = store_io.read_store(spark, root)
-    updated, report = run_cycle(spark, current, bands, snapshots)
-    version, _ = store_io.write_store(spark, updated, root)
-    report.write.parquet(f"{version}/{REPORT_NAME}")
-    fs, jpath = store_io._fs(spark, f"{version}/{BATCH_MARKER_PREFIX}{batch_id}")
-    fs.create(jpath, False).close()
+    new = Captures.parse(spark, snapshots, persist=False)
+    new.page_fields.write.mode("append").parquet(f"{root}/{CAPTURED}/pages")
+    snapshots.withColumn("body", F.lit(None).cast("string")).write.mode("append").parquet(
+        f"{root}/{CAPTURED}/requests"
+    )
+    # A replayed batch adds its captures twice, so copies go here as well.
+    requests = spark.read.schema(schemas.SNAPSHOTS).parquet(f"{root}/{CAPTURED}/requests")
+    pages = spark.read.schema(PAGE_FIELDS).parquet(f"{root}/{CAPTURED}/pages")
+    captures = Captures(requests, pages.dropDuplicates(["snapshot_id"]))
+    start = _starting_store(spark, root, initial)
+    updated, report = run_cycle(spark, start, bands, requests, captures)
+    store_io.write_store(
+        spark, updated, root, {REPORT_NAME: report}, f"{BATCH_MARKER_PREFIX}{batch_id}"
+    )
 
 
 def stream_into_store(

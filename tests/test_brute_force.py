@@ -130,12 +130,12 @@ def _fold_refresh(spells, observations, relist=False):
     cutoff = max(max(s[1], s[2]) if s[2] is not None else s[1] for s in spells)
     rows = sorted((o for o in observations if o.observed_at > newest[1]), key=lambda o: (o.observed_at, o.seq))
     if not relist:
-        stops = [(o.observed_at, o.seq) for o in rows if not o.available and o.reject_reason is None]
+        stops = [(o.observed_at, o.seq) for o in rows if not o.available]
         if stops:
             rows = [o for o in rows if (o.observed_at, o.seq) <= min(stops)]
     by_instant = {}
     for o in rows:
-        if o.reject_reason is None and not (o.available and o.price is None):
+        if not o.available or (o.reject_reason is None and o.price is not None):
             by_instant[o.observed_at] = o
     # Exact repeats of the open spell are the same spell and close together.
     open_spells = [s for s in spells if s == newest]

@@ -63,7 +63,8 @@ def test_observation_stream_drops_redelivered_captures(spark, sf0001, scratch):
     source = os.path.join(scratch, "source")
     bounds = ["2026-03-15", "2026-04-15", "2026-05-15"]
     edges = [None, *bounds, None]
-    for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
+    # A backfill: the newest captures arrive first, the oldest last.
+    for i, (lo, hi) in enumerate(reversed(list(zip(edges, edges[1:])))):
         part = snaps
         if lo is not None:
             part = part.where(F.col("fetched_at") >= F.lit(lo).cast("timestamp"))
@@ -87,6 +88,7 @@ def test_observation_stream_drops_redelivered_captures(spark, sf0001, scratch):
 
 
 def test_store_stream_equals_the_batch_cycle(spark, sf0001, scratch):
+    """Three batches, the oldest captures last, and one batch replayed after a crash."""
     from leaseline.plans import cycle
     from leaseline.sources import store as store_io
     from leaseline.streaming import store as stream_store
@@ -97,15 +99,13 @@ def test_store_stream_equals_the_batch_cycle(spark, sf0001, scratch):
     batch_store, _ = cycle.run_cycle(spark, store, bands, snaps)
 
     root = os.path.join(scratch, "store")
-    source = os.path.join(scratch, "source")
-    snaps.write.parquet(os.path.join(source, "a-000"))
-    ckpt = os.path.join(scratch, "ckpt")
-    glob = os.path.join(source, "*")
-    stream_store.stream_into_store(spark, glob, bands, root, ckpt, initial=store)
-    # A restart with nothing new changes nothing.
-    stream_store.stream_into_store(spark, glob, bands, root, ckpt, initial=store)
+    day = F.to_date("fetched_at")
+    parts = [day >= "2026-05-01", (day >= "2026-04-01") & (day < "2026-05-01"), day < "2026-04-01"]
+    for batch, part in enumerate(parts):
+        stream_store.apply_batch(spark, snaps.where(part), bands, root, batch, store)
+    stream_store.apply_batch(spark, snaps.where(parts[1]), bands, root, 1, store)
     streamed = store_io.read_store(spark, root)
-    assert store_io.latest_complete_version(spark, root).endswith("0000000001")
+    assert store_io.latest_complete_version(spark, root).endswith("0000000003")
     for name in ("address", "address_history", "listing", "listing_history"):
         got = getattr(streamed, name).collect()
         want = getattr(batch_store, name).collect()
