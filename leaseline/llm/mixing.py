@@ -171,7 +171,7 @@ def fit_mix(docs: DataFrame, model: DomainModel, weights: dict[str, float], text
         return out[0], out[1]
 
     now, free = totals(mix)
-    wanted = np.array([max(0.0, weights.get(d, 0.0)) for d in model.domains]) * (now > 1e-9)
+    wanted = np.array([max(0.0, weights.get(d, 0.0)) for d in model.domains], dtype=float) * (now > 1e-9)
     if not wanted.sum():
         return Mix(model, 1.0, mix.steps, dict(zip(model.domains, now)), dict(zip(model.domains, now)))
     wanted /= wanted.sum()
