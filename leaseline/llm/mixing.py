@@ -8,7 +8,8 @@ totals and the targets finds the rates, none below zero.
 
 The gradient of a document's rate depends on its probabilities and on one
 residual for each domain.  So a step is one distributed sum over all documents,
-and only the residuals pass through the driver.
+and only sums by domain pass through the driver.  Steps are scaled by how much
+the domains' totals react to them, so a few suffice.
 """
 
 from __future__ import annotations
@@ -53,18 +54,18 @@ class DomainModel:
 
 @dataclass(frozen=True)
 class Mix:
-    """A fitted mixture: the classifier, the first rate of every document, and the steps taken from it."""
+    """A fitted mixture: the classifier, the least rate allowed, and the steps taken from a rate of 1 for every document."""
 
     model: DomainModel
-    start: float
+    least: float
     steps: np.ndarray
     totals: dict[str, float]
     targets: dict[str, float]
 
     def rates(self, posterior: np.ndarray) -> np.ndarray:
-        rate = np.full(len(posterior), self.start)
+        rate = np.ones(len(posterior))
         for step in self.steps:
-            rate = np.maximum(0, rate - posterior @ step)
+            rate = np.maximum(self.least, rate - posterior @ step)
         return rate
 
 
@@ -137,53 +138,59 @@ def _measure(model: DomainModel):
 
 
 def _expected(mix: Mix):
-    """Expected tokens of each domain at the mix's present rates, and how much a unit step moves them."""
+    """Expected tokens of each domain ``k`` at the mix's present rates, and how much a unit step for domain ``l`` moves them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         k = len(mix.model.domains)
-        total, free = np.zeros(k), np.zeros(k)
+        total, free = np.zeros(k), np.zeros((k, k))
         for batch in batches:
             p = batch["posterior"].flatten().to_numpy().reshape(-1, k)
             tokens, rate = batch["tokens"].to_numpy(), mix.rates(p)
             total += (tokens * rate) @ p
-            free += (tokens * (rate > 0)) @ p
-        yield pa.record_batch([pa.array(range(k)), pa.array(total), pa.array(free)], ["k", "total", "free"])
+            free += (p * (tokens * ((rate > mix.least) | (rate == 1)))[:, None]).T @ p
+        own = np.where(np.eye(k, dtype=bool), total, 0.0)
+        at = np.indices((k, k)).reshape(2, -1)
+        yield pa.record_batch([*map(pa.array, at), pa.array(own.ravel()), pa.array(free.ravel())], ["k", "l", "total", "free"])
 
     return run
 
 
-def fit_mix(docs: DataFrame, model: DomainModel, weights: dict[str, float], text: str = "text", keep_all: bool = False, most_steps: int = 60, tolerance: float = 1e-4) -> Mix:
+def fit_mix(docs: DataFrame, model: DomainModel, weights: dict[str, float], text: str = "text", keep_all: bool = False, most_steps: int = 30, tolerance: float = 1e-4) -> Mix:
     """Rates with which ``docs`` reaches the shares ``weights`` of its domains.
 
     Weights are taken relative to their sum; a domain without one gets none.
     The target total is that of ``docs``.  With ``keep_all`` it is raised until
-    no domain has to shrink, so that rates only repeat documents and drop
-    none.  Domains without any tokens can't be met and are left out.
+    no domain has to shrink, and no rate may fall below 1, so that documents are
+    only repeated and none is dropped.  Domains without any tokens can't be met and are left out.
     """
     measured = save(docs.select(whole_text(text).alias("text")).mapInArrow(_measure(model), "tokens long, posterior array<double>"), "posteriors")
-    mix = Mix(model, 1.0, np.zeros((0, len(model.domains))), {}, {})
+    least = 1.0 if keep_all else 0.0
+    mix = Mix(model, least, np.zeros((0, len(model.domains))), {}, {})
 
     def totals(mix: Mix) -> tuple[np.ndarray, np.ndarray]:
-        rows = measured.mapInArrow(_expected(mix), "k long, total double, free double").groupBy("k").agg(F.sum("total"), F.sum("free")).collect()
-        out = np.zeros((2, len(model.domains)))
-        for k, total, free in rows:
-            out[:, k] = total, free
-        return out[0], out[1]
+        rows = measured.mapInArrow(_expected(mix), "k long, l long, total double, free double").groupBy("k", "l").agg(F.sum("total"), F.sum("free")).collect()
+        out = np.zeros((2, len(model.domains), len(model.domains)))
+        for k, l, total, free in rows:
+            out[:, k, l] = total, free
+        return out[0].diagonal(), out[1]
 
     now, free = totals(mix)
     wanted = np.array([max(0.0, weights.get(d, 0.0)) for d in model.domains], dtype=float) * (now > 1e-9)
     if not wanted.sum():
-        return Mix(model, 1.0, mix.steps, dict(zip(model.domains, now)), dict(zip(model.domains, now)))
+        return Mix(model, least, mix.steps, dict(zip(model.domains, now)), dict(zip(model.domains, now)))
     wanted /= wanted.sum()
     whole = max(now.sum(), (now[wanted > 0] / wanted[wanted > 0]).max()) if keep_all else now.sum()
     target = wanted * whole
+    last = np.inf
     for _ in range(most_steps):
-        if np.abs(now - target).max() <= tolerance * whole:
+        off = np.abs(now - target).max()
+        if off <= tolerance * whole or off > 0.99 * last:  # met, or as near as rates above zero allow
             break
-        step = (now - target) / np.maximum(free, 1e-9 * whole)
-        mix = Mix(model, 1.0, np.vstack([mix.steps, step]), {}, {})
+        last = off
+        step = np.linalg.lstsq(free, now - target, rcond=1e-9)[0]
+        mix = Mix(model, least, np.vstack([mix.steps, step]), {}, {})
         now, free = totals(mix)
-    return Mix(model, 1.0, mix.steps, dict(zip(model.domains, now)), dict(zip(model.domains, target)))
+    return Mix(model, least, mix.steps, dict(zip(model.domains, now)), dict(zip(model.domains, target)))
 
 
 def document_rate(mix: Mix, text: Column) -> Column:
