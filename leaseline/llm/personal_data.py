@@ -26,6 +26,8 @@ PATTERNS = {
 }
 IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
+#: Arrays grow by copying, so a text with many matches is taken in runs of so many parts (an even number: text and match take turns).
+RUN = 128
 MARK, OTHER = "\x01", "\x02"
 
 
@@ -45,8 +47,18 @@ def matches(text: Column, pattern: str) -> Column:
         span = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"), F.lower(before).alias("before"))
         return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), part.alias("last"), F.when(state["inside"], F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("last"), none.alias("found"))
-    found = _with(parts, lambda p: F.when(F.size(p) > 1, F.aggregate(p, start, add)["found"]).otherwise(none))
+    def in_run(run: Column, at: Column) -> Column:
+        return F.aggregate(run, F.struct(at.alias("at"), F.lit(False).alias("inside"), F.lit("").alias("last"), none.alias("found")), add)["found"]
+
+    def starts(runs: Column) -> Column:
+        first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(runs, first, lambda s, run: F.struct((s["at"] + F.char_length(F.array_join(run, ""))).alias("at"), F.concat(s["all"], F.array(s["at"])).alias("all")))["all"]
+
+    def located(p: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.size(p), F.lit(RUN)), lambda i: F.slice(p, i, RUN))
+        return _with(runs, lambda r: F.flatten(F.zip_with(r, starts(r), in_run)))
+
+    found = _with(parts, lambda p: F.when(F.size(p) > 1, located(p)).otherwise(none))
     return F.when(text.rlike("[0-9@]"), found).otherwise(none)
 
 
