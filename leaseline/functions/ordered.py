@@ -85,3 +85,37 @@ def with_neighbour(
     return joined.withColumn(out, F.coalesce("_inside", "_across")).drop(
         _CHUNK, _VAL, "_inside", "_across"
     )
+
+
+def with_latest(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    out: str,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+) -> DataFrame:
+    """Add ``out``: the newest non-null ``value`` of the same key up to and
+    including the row itself in ``order``, or null when there is none yet.
+
+    ``order`` must start with a timestamp column.  The work is split over time
+    chunks as in :func:`with_neighbour`.
+    """
+    key = list(key)
+    staged = (
+        df.withColumn(_CHUNK, _chunk_of(order[0], chunk_seconds))
+        .withColumn(_VAL, value)
+        .repartition(*key, _CHUNK)
+    )
+    local = Window.partitionBy(*key, _CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumn("_inside", F.last(_VAL, ignorenulls=True).over(local))
+    sort_key = F.when(F.col(_VAL).isNotNull(), F.struct(*order))
+    summary = staged.groupBy(*key, _CHUNK).agg(F.max_by(F.col(_VAL), sort_key).alias("_edge"))
+    across = Window.partitionBy(*key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        *key, _CHUNK, F.last("_edge", ignorenulls=True).over(across).alias("_across")
+    )
+    joined = staged.join(summary, [*key, _CHUNK], "left")
+    return joined.withColumn(out, F.coalesce("_inside", "_across")).drop(
+        _CHUNK, _VAL, "_inside", "_across"
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from leaseline.functions.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from leaseline.operators.views import current_listings, latest_versions
 from leaseline.schemas import BAND_KEY
+from leaseline.session import checkpoint_root
 from leaseline.sources.store import Store
 
 ANY_CLASS = "5-any"
@@ -102,7 +103,19 @@ def assign_bands(
     bucket_width: int = 100,
 ) -> DataFrame:
     """Every (band, listing) pair where the listing falls in the band."""
-    listings = _listing_class_keys(available_listings(store))
+    placed = place_in_bands(available_listings(store), bands, bounds, max_broadcast_rows, bucket_width)
+    return placed.select(*BAND_KEY, "listing_id", "price", "beds")
+
+
+def place_in_bands(
+    rows: DataFrame,
+    bands: DataFrame,
+    bounds: str = "open",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bucket_width: int = 100,
+) -> DataFrame:
+    """``rows`` (with ``price`` and ``beds``) once for each distinct band they fall in."""
+    listings = _listing_class_keys(rows)
     bands_ok = usable_bands(bands)
     price = F.col("l.price")
     cond = in_range(price, F.col("b.lower_price"), F.col("b.upper_price"), bounds)
@@ -132,12 +145,7 @@ def assign_bands(
             "inner",
         )
     return joined.select(
-        F.col("b.bed_class").alias("bed_class"),
-        F.col("b.lower_price").alias("lower_price"),
-        F.col("b.upper_price").alias("upper_price"),
-        F.col("l.listing_id").alias("listing_id"),
-        F.col("l.price").alias("price"),
-        F.col("l.beds").alias("beds"),
+        *[F.col(f"b.{c}").alias(c) for c in BAND_KEY], *[F.col(f"l.{c}").alias(c) for c in rows.columns]
     )
 
 
@@ -292,6 +300,42 @@ def adaptive_price_bands(
     )
 
 
+def split_bands_by_reported_count(
+    bands: DataFrame, reported: DataFrame, cap: int = DEFAULT_CAP
+) -> DataFrame:
+    """Halve every band for which the site reports more than ``cap`` listings.
+
+    Each half is judged by its own reported count, and stays as it is while it
+    has none.  One pass handles all ranges of one width level, so there are at
+    most as many passes as the widest range can be halved; each pass holds only
+    the halves of the pass before and is checkpointed.
+    """
+    checkpoint_root(bands.sparkSession)
+    lower, upper = F.col("lower_price"), F.col("upper_price")
+    count = F.col("reported_count")
+    mid = _midpoint(lower.cast("long"), upper).cast("int")
+    halves = F.array(
+        F.struct(lower.alias("lower_price"), mid.alias("upper_price")),
+        F.struct(mid.alias("lower_price"), upper.alias("upper_price")),
+    )
+    splits = F.coalesce((count > cap) & (upper.cast("long") - lower > 1), F.lit(False))
+    final = None
+    ranges = bands.select(*BAND_KEY)
+    while True:
+        r, c = ranges.distinct().alias("r"), reported.alias("c")
+        counted = r.join(c, _band_match(r, c), "left").select("r.*", "c.reported_count").checkpoint()
+        kept = counted.where(~splits)
+        final = kept if final is None else final.unionByName(kept)
+        wide = counted.where(splits)
+        if wide.isEmpty():
+            break
+        ranges = wide.select("bed_class", F.inline(halves))
+    status = (
+        F.when(count.isNull(), F.lit("uncounted")).when(count > cap, F.lit("overfull")).otherwise(F.lit("ok"))
+    )
+    return final.distinct().withColumn("status", status)
+
+
 def price_quantiles_by_bed_class(
     store: Store, quantiles=DEFAULT_QUANTILES, accuracy: int = 10000
 ) -> DataFrame:

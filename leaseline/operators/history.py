@@ -30,23 +30,41 @@ from leaseline.sources.store import Store
 ROOMS = ("beds", "baths", "cars")
 
 
-def listing_candidates(observations: DataFrame) -> DataFrame:
+def listing_candidates(observations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Observations that can move a price spell, one per listing and instant.
 
     Rejected pages and available pages without a price change nothing.
-    ``state`` is the price when on the market and null when off it.
+    ``state`` is the price when on the market and null when off it.  ``keep``
+    names further columns of the observation to carry along.
     """
     rows = observations.where(
         F.col("reject_reason").isNull() & ~(F.col("available") & F.col("price").isNull())
     )
     latest = rows.groupBy("listing_id", "observed_at").agg(
-        F.max(F.struct("seq", "available", "price")).alias("o")
+        F.max(F.struct("seq", "available", "price", *keep)).alias("o")
     )
     return latest.select(
         "listing_id",
         "observed_at",
         F.col("o.seq").alias("seq"),
         F.when(F.col("o.available"), F.col("o.price")).alias("state"),
+        *[F.col(f"o.{c}").alias(c) for c in keep],
+    )
+
+
+def candidates_after(
+    observations: DataFrame, start: DataFrame | None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Candidates newer than what is known of their listing, with its ``start_state``.
+
+    ``start`` holds listing_id, cutoff (newest known time) and start_state (the
+    price if on the market then); without it every listing starts off the market.
+    """
+    cands = listing_candidates(observations, keep)
+    if start is None:
+        return cands.withColumn("start_state", F.lit(None).cast("int"))
+    return cands.join(start.select("listing_id", "cutoff", "start_state"), "listing_id", "left").where(
+        F.col("cutoff").isNull() | (F.col("observed_at") > F.col("cutoff"))
     )
 
 
@@ -75,20 +93,21 @@ def listing_changes(
     observations: DataFrame,
     listing_history: DataFrame | None = None,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Observations where a listing's market state changes.
 
-    Columns: listing_id, observed_at, seq, state, prev_state.  Without stored
-    history every listing starts off the market.
+    Columns: listing_id, observed_at, seq, state, prev_state and those in
+    ``keep``.  Without stored history every listing starts off the market.
     """
-    cands = listing_candidates(observations)
-    if listing_history is not None:
-        summary = _history_summary(listing_history).select("listing_id", "cutoff", "start_state")
-        cands = cands.join(summary, "listing_id", "left").where(
-            F.col("cutoff").isNull() | (F.col("observed_at") > F.col("cutoff"))
-        )
-    else:
-        cands = cands.withColumn("start_state", F.lit(None).cast("int"))
+    start = None if listing_history is None else _history_summary(listing_history)
+    return state_changes(candidates_after(observations, start, keep), chunk_seconds, keep)
+
+
+def state_changes(
+    cands: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The rows of :func:`candidates_after` that differ from the state before them."""
     staged = with_neighbour(
         cands,
         ["listing_id"],
@@ -104,7 +123,7 @@ def listing_changes(
     return (
         staged.withColumn("prev_state", prev_state)
         .where(~F.col("state").eqNullSafe(F.col("prev_state")))
-        .select("listing_id", "observed_at", "seq", "state", "prev_state")
+        .select("listing_id", "observed_at", "seq", "state", "prev_state", *keep)
     )
 
 
@@ -177,10 +196,17 @@ def listing_change_events(
     Every listing starts unknown, so its first change is always onto the
     market ('listed'); later returns are 'relisted'.
     """
-    changes = listing_changes(observations, None, chunk_seconds)
+    return events_from_changes(listing_changes(observations, None, chunk_seconds))
+
+
+def events_from_changes(changes: DataFrame, listed_before: DataFrame | None = None) -> DataFrame:
+    """Name each change.  Listings in ``listed_before`` have been on the market
+    earlier, so their first change here cannot be 'listed'."""
     first = changes.groupBy("listing_id").agg(F.min(F.struct("observed_at", "seq")).alias("_first"))
-    marked = changes.join(first, "listing_id", "inner")
-    is_first = F.struct("observed_at", "seq") == F.col("_first")
+    if listed_before is not None:
+        first = first.join(listed_before.select("listing_id"), "listing_id", "left_anti")
+    marked = changes.join(first, "listing_id", "left")
+    is_first = F.coalesce(F.struct("observed_at", "seq") == F.col("_first"), F.lit(False))
     state, prev = F.col("state"), F.col("prev_state")
     event = (
         F.when(state.isNotNull() & prev.isNull() & is_first, F.lit("listed"))

@@ -1,22 +1,39 @@
-"""Market and capture reports built on the stored tables.
+"""Market and capture reports built on the stored tables and the feed.
 
 ``days_on_market`` summarises each listing's price spells: how long it has
 been on the market, how often its price changed and how often it came back.
 ``capture_health`` counts captures per kind and day with their time-outs and
 HTTP status classes, so a failing fetcher shows up before it leaves gaps in
-the history.
+the history.  The rent reports give median rents per month and postcode, price
+moves per band and week, and the change in rent from one let of a dwelling to
+the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaseline.functions.ordered import DEFAULT_CHUNK_SECONDS, with_neighbour
+from leaseline.functions.ordered import DEFAULT_CHUNK_SECONDS, with_latest, with_neighbour
+from leaseline.operators.bands import ANY_CLASS, place_in_bands
+from leaseline.operators.history import listing_changes
+from leaseline.operators.views import latest_versions
+from leaseline.schemas import BAND_KEY
+from leaseline.sources.store import Store
 
 SECONDS_PER_DAY = 86400.0
 
 
+def _utc_day(micros: Column) -> Column:
+    """The UTC date of a time in microseconds, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(micros / F.lit(SECONDS_PER_DAY * 1e6)).cast("int"))
+
+
+def _newest_time(listing_history: DataFrame) -> Column:
+    """The newest timestamp in the history, as a scalar subquery."""
+    return listing_history.agg(F.max(F.greatest("valid_from", "valid_until"))).scalar()
+
+
 def days_on_market(
     listing_history: DataFrame, as_of=None, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
 ) -> DataFrame:
@@ -29,9 +46,8 @@ def days_on_market(
     days.
     """
     spells = listing_history.dropDuplicates()
-    if as_of is None:
-        as_of = spells.agg(F.max(F.greatest("valid_from", "valid_until"))).first()[0]
-    end = F.coalesce(F.col("valid_until"), F.lit(as_of).cast("timestamp"))
+    now = _newest_time(listing_history) if as_of is None else F.lit(as_of).cast("timestamp")
+    end = F.coalesce(F.col("valid_until"), now)
     seconds = F.greatest(F.unix_micros(end) - F.unix_micros("valid_from"), F.lit(0)) / 1e6
     staged = with_neighbour(
         spells.withColumn("_secs", seconds),
@@ -63,10 +79,7 @@ def capture_health(snapshots: DataFrame) -> DataFrame:
         ["snapshot_id"]
     )
     status = F.col("status")
-    utc_day = F.date_from_unix_date(
-        F.floor(F.unix_micros("fetched_at") / F.lit(SECONDS_PER_DAY * 1e6)).cast("int")
-    )
-    return caps.groupBy("kind", utc_day.alias("day")).agg(
+    return caps.groupBy("kind", _utc_day(F.unix_micros("fetched_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("captures"),
         F.count_if(F.col("timed_out")).alias("timed_out"),
         F.count_if(status.between(200, 299)).alias("ok"),
@@ -75,3 +88,114 @@ def capture_health(snapshots: DataFrame) -> DataFrame:
         F.count_if(status >= 500).alias("server_errors"),
         F.count_if(~F.col("timed_out") & status.isNull()).alias("no_status"),
     )
+
+
+def monthly_rents_by_postcode(store: Store) -> DataFrame:
+    """Listings and their median rent per month, postcode and bed class.
+
+    A listing counts in every UTC month one of its spells touches, at the price
+    of the newest of them; an open spell lasts through the newest month stored.
+    Spells that end at or before their start are ignored.  The median is exact:
+    prices are counted per distinct value before the shuffle, so a large group
+    costs no more than its range of prices.
+    """
+    start, end = F.col("valid_from"), F.col("valid_until")
+    last = F.coalesce(F.unix_micros(end) - 1, F.unix_micros(_newest_time(store.listing_history)))
+    months = F.sequence(
+        F.trunc(_utc_day(F.unix_micros(start)), "month"),
+        F.trunc(_utc_day(last), "month"),
+        F.make_ym_interval(F.lit(0), F.lit(1)),
+    )
+    rents = (
+        store.listing_history.where(end.isNull() | (end > start))
+        .select("listing_id", "valid_from", (-F.col("price")).alias("_minus"), F.explode(months).alias("month"))
+        .groupBy("listing_id", "month")
+        .agg((-F.max(F.struct("valid_from", "_minus"))["_minus"]).alias("rent"))
+    )
+    beds = F.col("beds")
+    homes = store.address.join(latest_versions(store.address_history), "address_id").select(
+        "address_id",
+        F.nullif(F.regexp_extract(F.rtrim("address"), r"[0-9]{4}\z", 0), F.lit("")).alias("postcode"),
+        F.when(beds >= 5, F.lit(ANY_CLASS)).otherwise(beds.cast("string")).alias("bed_class"),
+    )
+    return (
+        rents.join(store.listing.join(homes, "address_id"), "listing_id")
+        .groupBy("month", "postcode", "bed_class")
+        .agg(F.count(F.lit(1)).alias("listings"), F.median("rent").alias("median_rent"))
+    )
+
+
+def price_moves_by_band(observations: DataFrame, bands: DataFrame) -> DataFrame:
+    """Price changes of live listings per band and week (from its Monday, UTC).
+
+    A move belongs to every band that held the listing at its old price, with
+    the bedrooms of the observation that showed the new one.
+    """
+    changes = listing_changes(observations, keep=("beds",))
+    moves = changes.where(F.col("state").isNotNull() & F.col("prev_state").isNotNull()).select(
+        "listing_id",
+        "beds",
+        F.col("prev_state").alias("price"),
+        (F.col("state").cast("long") - F.col("prev_state")).alias("change"),
+        F.trunc(_utc_day(F.unix_micros("observed_at")), "week").alias("week_start"),
+    )
+    return place_in_bands(moves, bands).groupBy(*BAND_KEY, "week_start").agg(
+        F.count_distinct("listing_id").alias("changed_listings"),
+        F.count_if(F.col("change") > 0).alias("rises"),
+        F.count_if(F.col("change") < 0).alias("falls"),
+        F.avg("change").alias("mean_change"),
+    )
+
+
+def rent_changes_between_lets(
+    store: Store, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
+) -> DataFrame:
+    """Each listing's first price against the last price of the dwelling's let before it.
+
+    A dwelling is an exact address text.  The let before is the other listing
+    that ended last, at or before this one's start; listings still open have
+    not ended.  Ties on the end go to the greater listing id.
+    """
+    spells = store.listing_history.groupBy("listing_id").agg(
+        F.min(F.struct("valid_from", "price")).alias("first"),
+        F.max(F.struct("valid_from", (-F.col("price")).alias("minus"))).alias("last"),
+        F.bool_or(F.col("valid_until").isNull()).alias("open"),
+        F.max("valid_until").alias("ended_at"),
+    )
+    lets = store.listing.join(spells, "listing_id").join(
+        store.address.where(F.col("address").isNotNull()), "address_id"
+    )
+    let = F.struct("listing_id", F.col("at").alias("ended_at"), "price")
+    ends = lets.where(~F.col("open")).select(
+        "address", F.col("ended_at").alias("at"), "listing_id", (-F.col("last.minus")).alias("price")
+    )
+    # A listing whose own end is the newest before its start needs the end before that.
+    ends = with_neighbour(
+        ends, ["address"], ["at", "listing_id"], let, "_before", "previous", chunk_seconds
+    ).select("*", F.struct(let.alias("newest"), F.col("_before.v").alias("before")).alias("_ended"))
+    starts = lets.select(
+        "address", F.col("first.valid_from").alias("at"), "listing_id", F.col("first.price").alias("price")
+    )
+    order = ["at", "_is_start", "listing_id"]
+    timeline = ends.drop("_before").withColumn("_is_start", F.lit(False)).unionByName(
+        starts.withColumn("_is_start", F.lit(True)), allowMissingColumns=True
+    )
+    found = with_latest(timeline, ["address"], order, F.col("_ended"), "_latest", chunk_seconds)
+    previous = F.when(
+        F.col("_latest.newest.listing_id") == F.col("listing_id"), F.col("_latest.before")
+    ).otherwise(F.col("_latest.newest"))
+    return (
+        found.where("_is_start")
+        .withColumn("_p", previous)
+        .where(F.col("_p").isNotNull())
+        .select(
+            "listing_id",
+            "address",
+            F.col("_p.listing_id").alias("previous_listing_id"),
+            F.col("_p.ended_at").alias("ended_at"),
+            F.col("at").alias("started_at"),
+            F.col("_p.price").alias("previous_price"),
+            "price",
+            (F.col("price").cast("long") - F.col("_p.price")).alias("change"),
+        )
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaseline.functions import fields
@@ -144,11 +144,16 @@ def replay_paging(
     return Paging(reconciled, members, newest, usable, pages)
 
 
+def cards_read(cards: DataFrame, replay: Paging) -> DataFrame:
+    """The cards on the pages that the replay read before it stopped."""
+    last = replay.pages.groupBy(*KEY).agg(F.max("page").alias("last_page"))
+    return paging.band_join(cards, last, "inner").where(F.col("page") <= F.col("last_page"))
+
+
 def union_seen_listings(replay: Paging) -> DataFrame:
     """Per paged band: stored available listings plus usable cards of the pages read."""
-    last = replay.pages.groupBy(*KEY).agg(F.max("page").alias("last_page"))
-    members = paging.band_join(replay.stored_members, last, "left_semi")
-    read = paging.band_join(replay.usable, last, "inner").where(F.col("page") <= F.col("last_page"))
+    members = paging.band_join(replay.stored_members, replay.pages.select(*KEY), "left_semi")
+    read = cards_read(replay.usable, replay)
     return (
         members.select(*KEY, "listing_id")
         .unionByName(read.select(*KEY, "listing_id"))
@@ -178,11 +183,8 @@ def band_coverage_report(replay: Paging) -> DataFrame:
     )
 
 
-def build_fetch_requests(
-    bands: DataFrame, store: Store, profile: SiteProfile = DEFAULT_PROFILE
-) -> DataFrame:
-    """What an outside fetcher should capture next: band first pages, live
-    listing pages and map lookups for addresses without coordinates."""
+def _search_requests(bands: DataFrame, page: Column, profile: SiteProfile) -> DataFrame:
+    """Requests for one result page of every band."""
 
     def text(c: str):
         return F.coalesce(F.col(c).cast("string"), F.lit(""))
@@ -195,19 +197,60 @@ def build_fetch_requests(
         F.coalesce(F.col("bed_class"), F.lit("")) != "",
         F.concat(F.lit("bedrooms="), F.col("bed_class"), F.lit("&")),
     ).otherwise(F.lit(""))
-    search = bands.select(
+    return bands.select(
         F.lit("search").alias("kind"),
         F.concat_ws("|", text("bed_class"), text("lower_price"), text("upper_price")).alias("key"),
         F.concat(
-            F.lit(profile.site_host + "/rent/?"), price_part, beds_part, F.lit(profile.search_tail)
+            F.lit(profile.site_host + "/rent/?"),
+            price_part,
+            beds_part,
+            F.lit("page="),
+            page.cast("string"),
+            F.lit("&" + profile.search_tail),
         ).alias("url"),
     )
-    live = current_listings(store.listing, store.listing_history).where("available")
-    detail = live.select(
+
+
+def _detail_requests(listings: DataFrame, profile: SiteProfile) -> DataFrame:
+    return listings.select(
         F.lit("detail").alias("kind"),
         F.col("listing_id").alias("key"),
         F.concat(F.lit(profile.site_host + "/"), F.col("listing_id")).alias("url"),
     )
+
+
+def next_paging_requests(
+    store: Store,
+    captures: Captures,
+    replay: Paging,
+    profile: SiteProfile = DEFAULT_PROFILE,
+) -> DataFrame:
+    """What to capture for paging to go on: the page at which each unfinished
+    band stopped, and the detail page of every card on the pages read whose
+    listing is neither stored nor captured."""
+    waiting = replay.pages.where(F.col("stop_reason") == "timeout").dropDuplicates(KEY)
+    search = _search_requests(waiting, F.col("page") + 1, profile)
+    cards = cards_read(paging.current_cards(captures.cards(), replay.newest), replay)
+    known = current_listings(store.listing, store.listing_history).select("listing_id")
+    captured = captures.snapshots.where((F.col("kind") == "detail") & ~F.col("timed_out")).select(
+        fields.detail_listing_id(F.col("url")).alias("listing_id")
+    )
+    unknown = (
+        cards.select("listing_id")
+        .distinct()
+        .join(known.unionByName(captured), "listing_id", "left_anti")
+    )
+    return search.unionByName(_detail_requests(unknown, profile))
+
+
+def build_fetch_requests(
+    bands: DataFrame, store: Store, profile: SiteProfile = DEFAULT_PROFILE
+) -> DataFrame:
+    """What an outside fetcher should capture next: band first pages, live
+    listing pages and map lookups for addresses without coordinates."""
+    search = _search_requests(bands, F.lit(1), profile)
+    live = current_listings(store.listing, store.listing_history).where("available")
+    detail = _detail_requests(live, profile)
     maps = geocode.geocode_keys_map(store.address.where(F.col("latitude").isNull())).select(
         F.lit("map").alias("kind"),
         F.col("address_id").cast("string").alias("key"),
@@ -234,8 +277,7 @@ def discover_listings(
     """
     if replay is None:
         replay = replay_paging(store, bands, captures, spark)
-    last = replay.pages.groupBy(*KEY).agg(F.max("page").alias("last_page"))
-    read = paging.band_join(replay.usable, last, "inner").where(F.col("page") <= F.col("last_page"))
+    read = cards_read(replay.usable, replay)
     known = ingest.split_known_listings(
         read.select("listing_id"), store.listing, store.listing_history
     ).where(~F.col("is_known"))
@@ -244,9 +286,10 @@ def discover_listings(
     return ingest.ingest_new_listings(obs, store)
 
 
-def geocode_from_maps(store: Store, observations: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, Store]:
-    """Fill coordinates of seen addresses from captured map redirects."""
-    targets = geocode.addresses_missing_coordinates(store.address, store.listing, observations)
+def geocode_from_maps(store: Store, seen: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, Store]:
+    """Fill coordinates from captured map redirects for the addresses of the
+    listings in ``seen`` (by listing_id)."""
+    targets = geocode.addresses_missing_coordinates(store.address, store.listing, seen)
     coords = extract.extract_url_coordinates(snapshots)
     found = geocode.geocode_addresses(targets, coords)
     fill = found.select(
@@ -261,6 +304,19 @@ def geocode_from_maps(store: Store, observations: DataFrame, snapshots: DataFram
     return found, store.replace(address=address)
 
 
+def geocode_cycle_listings(
+    spark: SparkSession, store: Store, bands: DataFrame, captures: Captures
+) -> tuple[DataFrame, Store]:
+    """Fill coordinates for every listing a cycle sees, stored or found while paging."""
+    replay = replay_paging(store, bands, captures, spark)
+    _, grown = discover_listings(store, bands, captures, spark, replay)
+    grown = grown.replace(
+        address=materialize(spark, grown.address, "cycle-address"),
+        listing=materialize(spark, grown.listing, "cycle-listing"),
+    )
+    return geocode_from_maps(grown, union_seen_listings(replay), captures.snapshots)
+
+
 def run_cycle(
     spark: SparkSession,
     store: Store,
@@ -285,5 +341,8 @@ def run_cycle(
     replay = replay_paging(refreshed, bands, captures, spark)
     report = band_coverage_report(replay)
     _, grown = discover_listings(refreshed, bands, captures, spark, replay)
-    _, located = geocode_from_maps(grown, captures.observations(), snapshots)
+    seen = union_seen_listings(replay).select("listing_id").unionByName(
+        captures.observations().select("listing_id")
+    )
+    _, located = geocode_from_maps(grown, seen, snapshots)
     return located, report

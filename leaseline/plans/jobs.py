@@ -276,6 +276,21 @@ def band_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycle.band_coverage_report(_replay(spark, data_dir))
 
 
+def next_paging_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, captures = _store(spark, data_dir), _captures(spark, data_dir)
+    replay = cycle.replay_paging(store, read_table(spark, data_dir, "bands"), captures, spark)
+    return cycle.next_paging_requests(store, captures, replay)
+
+
+def split_bands_by_reported_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Also writes the final ranges as a band cache in the work folder."""
+    reported = cycle.materialize(spark, extract_reported_counts(spark, data_dir), "reported-counts")
+    ranges = band_ops.split_bands_by_reported_count(read_table(spark, data_dir, "bands"), reported)
+    ranges = cycle.materialize(spark, ranges, "split-bands")
+    bands_cache.cached_bands(spark, new_work_dir(spark, "band-cache"), lambda: ranges)
+    return ranges
+
+
 def pages_until_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.pages_until_empty(extract.extract_listing_cards(_fields_of(spark, data_dir, "search")))
 
@@ -315,6 +330,15 @@ def geocode_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
+def geocode_cycle_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    found, located = cycle.geocode_cycle_listings(
+        spark, _store(spark, data_dir), read_table(spark, data_dir, "bands"), _captures(spark, data_dir)
+    )
+    found = cycle.materialize(spark, found, "geocoded-cycle")
+    _write_version(spark, located, "store-geocoded-cycle")
+    return found
+
+
 def geocode_addresses_api(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir)
     targets = geocode.addresses_missing_coordinates(
@@ -437,6 +461,20 @@ def days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.days_on_market(read_table(spark, data_dir, "listing_history"))
 
 
+def monthly_rents_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.monthly_rents_by_postcode(_store(spark, data_dir))
+
+
+def price_moves_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.price_moves_by_band(
+        read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "bands")
+    )
+
+
+def rent_changes_between_lets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.rent_changes_between_lets(_store(spark, data_dir))
+
+
 def capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.capture_health(_snapshots(spark, data_dir))
 

@@ -23,7 +23,7 @@ class SiteProfile:
     # Where fetch requests point, and the fixed parameters every search carries.
     site_host: str = "https://www.rentals.example"
     maps_host: str = "https://maps.example"
-    search_tail: str = "page=1&excludedeposittaken=1&ssubs=0&sort=dateupdated-desc"
+    search_tail: str = "excludedeposittaken=1&ssubs=0&sort=dateupdated-desc"
 
 
 DEFAULT_PROFILE = SiteProfile()

@@ -1,86 +1,90 @@
-"""Listing change events from an observation stream, with per-listing state.
-
-State per listing is (price when live, whether live, whether ever live, last
-accepted observation time in epoch microseconds).  It never expires: dropping it would turn a
-relisting into a first listing.  Rows not newer than the last accepted
-observation of their listing are dropped, so later micro-batches never
-rewrite events already emitted.  Each micro-batch only holds the rows that
-arrived in it, so one busy listing costs one group of bounded size per batch.
+"""Listing change events from an observation stream.
+
+Each micro-batch runs the same change detection as the batch job, starting from
+what earlier batches left of each listing: its newest accepted time, its price if
+it was on the market then, and whether it ever was.  That state never expires:
+dropping it would turn a relisting into a first listing.  Rows not newer than the
+last accepted observation of their listing are dropped, so later micro-batches
+never rewrite events already emitted.
+
+A micro-batch writes its events and the new state of the listings it touched as one
+folder, which counts once Spark has put its success mark there.  A batch replayed
+after a crash finds that mark and changes nothing.  Every
+``FULL_STATE_EVERY`` batches the state of all listings is written, so a batch reads
+a bounded number of folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from leaseline import schemas
+from leaseline.operators import history
+from leaseline.plans.cycle import materialize
+from leaseline.sources.store import _fs
+
+# A row without an event is a listing's state: event_time is its newest accepted
+# time, price its price if on the market then.
+BATCH_SCHEMA = "listing_id string, event_time timestamp, event string, price int, ever_live boolean"
+FULL_STATE_EVERY = 20
+
+
+def _complete_batches(spark: SparkSession, output: str) -> dict[int, str]:
+    """Folder of each micro-batch written completely, by its number."""
+    fs, marks = _fs(spark, f"{output}/batch-*/_SUCCESS")
+    folders = [status.getPath().getParent() for status in fs.globStatus(marks) or []]
+    return {int(f.getName().split("-")[1]): f.toString() for f in folders}
 
-EVENT_SCHEMA = "listing_id string, event_time timestamp, event string, price int"
-STATE_SCHEMA = "price int, live boolean, ever_live boolean, last_at_micros long"
-
-
-def _events_for_listing(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    listing_id = key[0]
-    if state.exists:
-        price, live, ever, last_us = state.get
-    else:
-        price, live, ever, last_us = None, False, False, None
-    rows = pd.concat(list(frames), ignore_index=True)
-    times = rows["observed_at"].to_numpy(dtype="datetime64[us]").astype("int64")
-    seqs = rows["seq"].to_numpy()
-    order = np.lexsort((seqs, times))
-    times, avail = times[order], rows["available"].to_numpy()[order]
-    prices = rows["price"].to_numpy(dtype="float64", na_value=np.nan)[order]
-    out_t, out_e, out_p = [], [], []
-    n = len(times)
-    for i in range(n):
-        at = int(times[i])
-        if i + 1 < n and times[i + 1] == at:
-            continue
-        if last_us is not None and at <= last_us:
-            continue
-        last_us = at
-        if avail[i]:
-            new_price = int(prices[i])
-            if not live:
-                out_t.append(at), out_e.append("relisted" if ever else "listed"), out_p.append(new_price)
-            elif new_price != price:
-                out_t.append(at), out_e.append("price_changed"), out_p.append(new_price)
-            price, live, ever = new_price, True, True
-        elif live:
-            out_t.append(at), out_e.append("delisted"), out_p.append(None)
-            price, live = None, False
-    if last_us is not None:
-        state.update((price, live, ever, last_us))
-    if out_t:
-        yield pd.DataFrame(
-            {
-                "listing_id": listing_id,
-                "event_time": pd.to_datetime(np.array(out_t, dtype="int64"), unit="us", utc=True),
-                "event": out_e,
-                "price": pd.array(out_p, dtype="Int32"),
-            }
-        )
 
+def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], BATCH_SCHEMA)
+    return spark.read.schema(BATCH_SCHEMA).parquet(*folders)
 
-def change_event_stream(observation_stream: DataFrame) -> DataFrame:
-    """Events per listing; rows that can change nothing are dropped on the JVM first."""
-    usable = observation_stream.where(
-        F.col("reject_reason").isNull() & ~(F.col("available") & F.col("price").isNull())
+
+def apply_batch(observations: DataFrame, output: str, batch_id: int) -> None:
+    """Write the events of one micro-batch and the state it leaves."""
+    spark = observations.sparkSession
+    done = _complete_batches(spark, output)
+    if batch_id in done:
+        return
+    first = max((n for n in done if n % FULL_STATE_EVERY == 0), default=0)
+    known = (
+        _read(spark, [folder for n, folder in done.items() if n >= first])
+        .where(F.col("event").isNull())
+        .groupBy("listing_id")
+        .agg(F.max(F.struct("event_time", "price")).alias("s"), F.bool_or("ever_live").alias("ever_live"))
+        .select(
+            "listing_id",
+            F.col("s.event_time").alias("cutoff"),
+            F.col("s.price").alias("start_state"),
+            "ever_live",
+        )
+    )
+    accepted = materialize(spark, history.candidates_after(observations, known), "accepted-observations")
+    events = history.events_from_changes(history.state_changes(accepted), known.where("ever_live"))
+    states = accepted.select(
+        "listing_id", F.col("observed_at").alias("cutoff"), "state", F.col("state").isNotNull().alias("ever_live")
     )
-    cols = usable.select("listing_id", "observed_at", "seq", "available", "price")
-    return cols.groupBy("listing_id").applyInPandasWithState(
-        _events_for_listing,
-        outputStructType=EVENT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    before = known.withColumnRenamed("start_state", "state")
+    if batch_id % FULL_STATE_EVERY:
+        before = before.join(accepted, "listing_id", "left_semi")
+    states = states.unionByName(before).groupBy("listing_id").agg(
+        F.max(F.struct("cutoff", "state")).alias("s"), F.bool_or("ever_live").alias("ever_live")
     )
+    rows = events.withColumn("ever_live", F.lit(None).cast("boolean")).unionByName(
+        states.select(
+            "listing_id",
+            F.col("s.cutoff").alias("event_time"),
+            F.lit(None).cast("string").alias("event"),
+            F.col("s.state").alias("price"),
+            "ever_live",
+        )
+    )
+    rows.write.parquet(f"{output}/batch-{batch_id:010d}-{uuid.uuid4().hex}")
 
 
 def stream_listing_changes(
@@ -92,17 +96,15 @@ def stream_listing_changes(
     available_now: bool = True,
     source_options: dict[str, str] | None = None,
 ):
-    """Start the query writing events to ``output`` as Parquet; return it."""
+    """Start the query writing events below ``output``; return it."""
     reader = spark.readStream.schema(schemas.OBSERVATIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     reader = reader.options(**(source_options or {}))
-    events = change_event_stream(reader.parquet(source))
     writer = (
-        events.writeStream.format("parquet")
-        .option("path", output)
+        reader.parquet(source)
+        .writeStream.foreachBatch(lambda rows, batch_id: apply_batch(rows, output, batch_id))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -113,6 +115,6 @@ def stream_listing_changes(
 
 
 def read_events(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(EVENT_SCHEMA).parquet(output).select(
-        "listing_id", "event_time", "event", F.col("price").cast("int").alias("price")
-    )
+    """All events written so far."""
+    rows = _read(spark, list(_complete_batches(spark, output).values()))
+    return rows.where(F.col("event").isNotNull()).drop("ever_live")
