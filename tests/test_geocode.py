@@ -127,3 +127,16 @@ def test_geocoder_outcomes(spark):
         4: ("pending", None),
         6: ("pending", None),
     }
+
+
+def test_cycle_geocodes_the_addresses_of_all_seen_listings(spark, sf0001):
+    from leaseline.plans import jobs
+    from leaseline.sources.tables import read_table
+
+    found = {r.address_id for r in jobs.geocode_cycle_listings(spark, sf0001).collect()}
+    seen = {r.listing_id for r in jobs.union_seen_listings(spark, sf0001).collect()}
+    stored = {r.address_id: r.latitude for r in read_table(spark, sf0001, "address").collect()}
+    owners = read_table(spark, sf0001, "listing").collect()
+    owners += jobs.discover_listings(spark, sf0001).collect()
+    missing = {r.address_id for r in owners if r.listing_id in seen and stored.get(r.address_id, 0) is None}
+    assert missing and missing == found & set(stored)
