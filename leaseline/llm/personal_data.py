@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from leaseline.llm.common import save, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
-#: Look-behinds and possessive repeats keep matching linear in long tokens; they find the same matches.
+#: Look-behinds and possessive repeats keep time linear and the stack flat in long tokens; they find the same matches.
 PATTERNS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])+",
+    "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
