@@ -90,7 +90,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of personal data in every document, with counts and a digest of those of known form."""
     found = find_personal_data(read(spark, folder, "documents"))
-    count = [F.size(F.filter("known", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    count = [F.size(F.filter("known", lambda s: s["rank"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     digest = F.sha2(spans_text(F.col("known")).cast("binary"), 256)
     return found.select("doc_id", *count, digest.alias("base_sha256"), spans_text(F.concat("known", "learned")).alias("spans"))
 

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leaseline.llm import exact_dedup, fingerprints, line_dedup, mixing, near_duplicates, packing, personal_data, suffix_tree, toxicity, url_reputation
+from leaseline.llm import exact_dedup, fingerprints, jobs, line_dedup, mixing, near_duplicates, packing, personal_data, suffix_tree, toxicity, url_reputation
 
 SCHEMA = "doc_id long, text string, source string, lang string, row string, key string, host string"
 
@@ -201,6 +201,21 @@ def test_personal_data_finds_known_forms_and_learns_others(spark, odd):
     assert personal_data.find_personal_data(odd).count() == 6
 
 
+def test_personal_data_counts_by_kind(spark, tmp_path):
+    # All numbers and addresses are made up.
+    texts = ["a@b.example c@d.example at 10.0.0.1 card 4111111111111111 phone +1 555 555 1000", "10.0.0.1 10.0.0.2", None]
+    frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows] == [(2, 1, 1, 1), (0, 2, 0, 0), (0, 0, 0, 0)]
+
+
+def test_personal_data_in_very_long_tokens(spark):
+    # Made-up runs without a blank, far longer than any real number or address.
+    texts = ["1" * 100_000, "a@b" + ".c" * 50_000, "1." * 50_000, "+1" + " 2" * 50_000]
+    rows = personal_data.find_personal_data(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [len(r.known) for r in rows] == [0, 1, 12_500, 0]
+
+
 def test_packing_is_a_round_trip_of_all_tokens(spark, odd):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
