@@ -90,16 +90,27 @@ def known_spans(text: Column, kind: str) -> Column:
 def _identifiers(text: Column, known: Column) -> Column:
     """Words with a digit or ``@``: span, word before, general form, and the kind's rank where a known span has it."""
 
-    def describe(m: Column) -> Column:
-        core = F.regexp_replace(m["value"], "^[^A-Za-z0-9+]+", "")
-        start = m["end"] - F.char_length(core)
-        core = F.regexp_replace(core, "[^A-Za-z0-9]+$", "")
-        end = start + F.char_length(core)
-        form = F.regexp_replace(F.regexp_replace(F.regexp_replace(core, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]", "9")
-        seed = F.element_at(F.concat(F.transform(F.filter(known, lambda s: (s["start"] < end) & (s["end"] > start)), lambda s: s["rank"]), F.array(F.lit(-1))), 1)
-        return F.struct(start.alias("start"), end.alias("end"), m["before"].alias("pattern"), F.left(form, F.lit(40)).alias("form"), seed.alias("seed"))
-
-    return F.filter(F.transform(matches(text, IDENTIFIER), describe), lambda m: m["end"] > m["start"])
+    # One step after the other, so that no expression on the value runs again for every known span.
+    def opened(m: Column) -> Column:
+        return F.struct(F.regexp_replace(m["value"], "^[^A-Za-z0-9+]+", "").alias("core"), m["end"].alias("end"), m["before"].alias("pattern"))
+
+    def closed(m: Column) -> Column:
+        core = F.regexp_replace(m["core"], r"(?<![^A-Za-z0-9])[^A-Za-z0-9]++\z", "")
+        return F.struct((m["end"] - F.char_length(m["core"])).alias("start"), core.alias("core"), m["pattern"].alias("pattern"))
+
+    def placed(m: Column) -> Column:
+        return F.struct(m["start"].alias("start"), (m["start"] + F.char_length(m["core"])).alias("end"), m["core"].alias("core"), m["pattern"].alias("pattern"))
+
+    def described(m: Column) -> Column:
+        form = F.regexp_replace(F.regexp_replace(F.regexp_replace(m["core"], "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]", "9")
+        over = F.filter(known, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"]))
+        seed = F.element_at(F.concat(F.transform(over, lambda s: s["rank"]), F.array(F.lit(-1))), 1)
+        return F.struct(m["start"].alias("start"), m["end"].alias("end"), m["pattern"].alias("pattern"), F.left(form, F.lit(40)).alias("form"), seed.alias("seed"))
+
+    found = matches(text, IDENTIFIER)
+    for step in (opened, closed, placed, described):
+        found = F.transform(found, step)
+    return F.filter(found, lambda m: m["end"] > m["start"])
 
 
 def learn_forms(found: DataFrame, rounds: int = 3) -> DataFrame:
