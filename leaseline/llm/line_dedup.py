@@ -1,10 +1,13 @@
 """Removal of boilerplate lines by how many of a site's pages carry them.
 
-A line's ratio is the number of its host's pages that contain it, divided by
-all pages of the host.  Lines above the allowed ratio go; the rest of the page
-stays in order.  Since a page has only so many lines, a host has at most
-(mean distinct lines of a page / ratio) such lines, so one short array for each
-host holds them, and pages are never regrouped by line.
+A line's ratio is the number of its host's different pages that contain it,
+divided by all different pages of the host.  Lines above the allowed ratio go;
+the rest of the page stays in order.  Copies of a page count once, or their own
+text would be taken for boilerplate.  Near copies share most of their text, so
+a page that would lose most of its text stays whole.  Since a page has only so
+many lines, a host has at most (mean distinct lines of a page / ratio) such
+lines, so one short array for each host holds them, and pages are never
+regrouped by line.
 """
 
 from __future__ import annotations
@@ -22,9 +25,10 @@ def _line_key(line: Column) -> Column:
 def boilerplate_lines(pages: DataFrame, host: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
     """``host`` and ``lines``: hashes of the lines above ``max_ratio``, for each host that has some."""
     own = pages.select(F.col(host).alias("host"), whole_text(text).alias("text"))
-    total = own.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), _line_key))
-    held = own.select("host", F.explode(lines).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    own = save(own.select("host", lines.alias("lines")).distinct(), "different-pages")
+    total = own.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    held = own.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
     held = held.where(F.col("n") > max_ratio * min_pages)
     return (
         held.alias("l")
@@ -41,15 +45,18 @@ def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text",
     Adds ``lines_dropped``; an input column of that name is replaced.  Lines
     are compared without outer blanks.  Blank lines never count as
     boilerplate.  Null text becomes empty, rows without a host form a host of
-    their own, repeated rows count as pages each, and hosts of fewer than
+    their own, pages with the same lines count as one, and hosts of fewer than
     ``min_pages`` pages are left as they are, since any line is frequent there.
+    A page whose boilerplate makes up more than half of its text stays whole.
     """
     found = save(boilerplate_lines(pages, host, text, max_ratio, min_pages), "boilerplate")
     rows = pages.select(F.struct("*").alias("row"), F.col(host).alias("at"), whole_text(text).alias("text"))
     rows = rows.join(found, F.col("at").eqNullSafe(F.col("host")), "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("lines", _line_key(x)))
-    rows = rows.select("row", "text", "lines", F.when(F.col("lines").isNull(), lines).otherwise(kept).alias("kept"))
+    rows = rows.select("row", "text", F.when(F.col("lines").isNotNull(), kept).alias("kept"))
+    own_page = 2 * F.char_length(F.array_join("kept", "\n")) >= F.char_length("text")
+    rows = rows.select("row", "text", F.when(own_page, F.col("kept")).otherwise(lines).alias("kept"))
     new = {text: F.array_join("kept", "\n"), "lines_dropped": (F.size(lines) - F.size("kept")).cast("long")}
     names = [c for c in pages.columns if c != "lines_dropped"]
     return rows.select(*[new[c].alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in names], new["lines_dropped"].alias("lines_dropped"))

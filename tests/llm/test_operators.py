@@ -51,6 +51,16 @@ def test_boilerplate_lines_go_by_their_share_of_the_site(spark, odd):
     assert line_dedup.drop_boilerplate(odd.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    def page(i):
+        return "\n".join(prose(100 * i + k, 9) for k in range(6))
+
+    near = [page(0) + f"\nversion {i}" for i in range(10)]
+    texts = [page(1)] * 20 + near + [page(i) for i in range(2, 40)]
+    out = line_dedup.drop_boilerplate(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in out] == texts and {r.lines_dropped for r in out} == {0}
+
+
 def test_exact_duplicates_match_a_dictionary(spark, odd):
     texts = ["a b", "ab", " a  b ", "c", "", None, "\n"] + [prose(i % 40, 12) for i in range(300)]
     got = {r.doc_id: r for r in exact_dedup.exact_duplicates(frame(spark, texts).repartition(20)).collect()}
