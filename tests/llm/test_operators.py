@@ -61,6 +61,15 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert [r.text for r in out] == texts and {r.lines_dropped for r in out} == {0}
 
 
+def test_lines_on_a_few_hundredths_of_the_pages_go(spark):
+    texts = [prose(i, 30) + "\nnever twice %d" % i for i in range(200)]
+    for line, pages in (("Read more", 10), ("Subscribe", 6), ("All rights reserved", 4), ("quoted twice", 2)):
+        texts[:pages] = [t + "\n" + line for t in texts[:pages]]
+    out = line_dedup.drop_boilerplate(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.lines_dropped for r in out] == [3] * 4 + [2] * 2 + [1] * 4 + [0] * 190
+    assert out[0].text == texts[0].split("\nquoted")[0].split("\nRead")[0] + "\nquoted twice"
+
+
 def test_exact_duplicates_match_a_dictionary(spark, odd):
     texts = ["a b", "ab", " a  b ", "c", "", None, "\n"] + [prose(i % 40, 12) for i in range(300)]
     got = {r.doc_id: r for r in exact_dedup.exact_duplicates(frame(spark, texts).repartition(20)).collect()}
