@@ -22,35 +22,38 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(pages: DataFrame, host: str, text: str, max_ratio: float, min_pages: int, least: int) -> DataFrame:
-    """``host`` and ``lines``: hashes of the lines above ``max_ratio``, for each host that has some."""
+def boilerplate_lines(pages: DataFrame, host: str, text: str, max_ratio: float, least: int) -> DataFrame:
+    """``host`` and ``lines``: hashes of the lines surely above ``max_ratio``, for each host that has some.
+
+    A line must exceed the pages expected at that ratio by a standard deviation, so the rule holds for hosts of any size.
+    """
     own = pages.select(F.col(host).alias("host"), whole_text(text).alias("text"))
     lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), _line_key))
     own = save(own.select("host", lines.alias("lines")).distinct(), "different-pages")
-    total = own.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    total = own.groupBy("host").agg(F.count("*").alias("pages"))
     held = own.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
     held = held.where(F.col("n") >= least)
+    expected = max_ratio * F.col("pages")
     return (
         held.alias("l")
         .join(total.alias("t"), F.col("l.host").eqNullSafe(F.col("t.host")))
-        .where(F.col("n") > max_ratio * F.col("pages"))
+        .where(F.col("n") > expected + F.sqrt(expected * (1 - max_ratio)))
         .groupBy("l.host")
         .agg(F.collect_list("line").alias("lines"))
     )
 
 
-def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.01, min_pages: int = 20, least: int = 3) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.01, least: int = 3) -> DataFrame:
     """All rows and columns of ``pages``, with ``text`` less its boilerplate lines.
 
     Adds ``lines_dropped``; an input column of that name is replaced.  Lines
     are compared without outer blanks, and those on fewer than ``least``
-    different pages stay.  Blank lines never count as
-    boilerplate.  Null text becomes empty, rows without a host form a host of
-    their own, pages with the same lines count as one, and hosts of fewer than
-    ``min_pages`` pages are left as they are, since any line is frequent there.
-    A page whose boilerplate makes up more than half of its text stays whole.
+    different pages stay.  Blank lines never count as boilerplate.  Null text
+    becomes empty, rows without a host form a host of their own, and pages with
+    the same lines count as one.  A page whose boilerplate makes up more than
+    half of its text stays whole.
     """
-    found = save(boilerplate_lines(pages, host, text, max_ratio, min_pages, least), "boilerplate")
+    found = save(boilerplate_lines(pages, host, text, max_ratio, least), "boilerplate")
     rows = pages.select(F.struct("*").alias("row"), F.col(host).alias("at"), whole_text(text).alias("text"))
     rows = rows.join(found, F.col("at").eqNullSafe(F.col("host")), "left")
     lines = F.split("text", "\n")

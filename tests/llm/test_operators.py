@@ -70,6 +70,13 @@ def test_lines_on_a_few_hundredths_of_the_pages_go(spark):
     assert out[0].text == texts[0].split("\nquoted")[0].split("\nRead")[0] + "\nquoted twice"
 
 
+@pytest.mark.parametrize("pages", [3, 8, 19, 20])
+def test_footers_go_from_sites_of_any_size(spark, pages):
+    texts = [prose(i, 30) for i in range(pages)]
+    out = line_dedup.drop_boilerplate(frame(spark, [t + "\nAll rights reserved" for t in texts])).orderBy("doc_id").collect()
+    assert [r.text for r in out] == texts
+
+
 def test_exact_duplicates_match_a_dictionary(spark, odd):
     texts = ["a b", "ab", " a  b ", "c", "", None, "\n"] + [prose(i % 40, 12) for i in range(300)]
     got = {r.doc_id: r for r in exact_dedup.exact_duplicates(frame(spark, texts).repartition(20)).collect()}
