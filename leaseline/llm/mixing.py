@@ -14,7 +14,7 @@ the domains' totals react to them, so a few suffice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,6 +41,8 @@ class DomainModel:
     prior: np.ndarray
 
     def posterior(self, texts: pa.Array) -> np.ndarray:
+        if not self.domains:
+            return np.zeros((len(texts), 0))
         out = [np.zeros((0, len(self.domains)))]
         for data, bounds in blocks(texts):
             pair, text = _byte_pairs(data, bounds)
@@ -92,12 +94,24 @@ def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(counts[at])], ["domain", "pair", "n"])
 
 
-def fit_domains(labelled: DataFrame, text: str = "text", domain: str = "domain", max_labelled: int = MAX_LABELLED) -> DomainModel:
-    """Fit the classifier on about ``max_labelled`` texts whose domain is known; null domains don't count."""
+def fit_domains(labelled: DataFrame, text: str = "text", domain: str = "domain", max_labelled: int = MAX_LABELLED, targets: Collection[str] | None = None) -> DomainModel:
+    """Fit the classifier on about ``max_labelled`` texts whose domain is known; null domains don't count.
+
+    With ``targets``, all domains outside it are one, named "other", so there
+    may be any number of them.  Without any known domain the model has none.
+    """
     known = labelled.select(whole_text(text).alias("text"), F.col(domain).cast("string").alias("domain")).where("domain IS NOT NULL")
-    sizes = {r["domain"]: r["n"] for r in known.groupBy("domain").agg(F.count("*").alias("n")).limit(MAX_DOMAINS + 1).collect()}
-    if not 0 < len(sizes) <= MAX_DOMAINS:
-        raise ValueError(f"the labelled table must name between 1 and {MAX_DOMAINS} domains")
+    if targets is not None:
+        rest = "other"
+        while rest in targets:
+            rest = f"any {rest}"
+        known = known.withColumn("domain", F.when(F.col("domain").isin(*targets), F.col("domain")).otherwise(rest))
+    most = max(MAX_DOMAINS, len(targets or ()) + 1)
+    sizes = {r["domain"]: r["n"] for r in known.groupBy("domain").agg(F.count("*").alias("n")).limit(most + 1).collect()}
+    if not sizes:
+        return DomainModel([], np.zeros((0, 1 << 16)), np.zeros(0))
+    if len(sizes) > most:
+        raise ValueError(f"for more than {most} domains, name those that have targets")
     share = min(1.0, max_labelled / sum(sizes.values()))
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = sample.mapInArrow(_pair_counts, "domain string, pair long, n long").groupBy("domain", "pair").agg(F.sum("n").alias("n")).toArrow()
@@ -162,7 +176,10 @@ def fit_mix(docs: DataFrame, model: DomainModel, weights: dict[str, float], text
     The target total is that of ``docs``.  With ``keep_all`` it is raised until
     no domain has to shrink, and no rate may fall below 1, so that documents are
     only repeated and none is dropped.  Domains without any tokens can't be met and are left out.
+    If the model has no domains, every rate is 1.
     """
+    if not model.domains:
+        return Mix(model, 1.0, np.zeros((0, 0)), {}, {})
     measured = save(docs.select(whole_text(text).alias("text")).mapInArrow(_measure(model), "tokens long, posterior array<double>"), "posteriors")
     least = 1.0 if keep_all else 0.0
     mix = Mix(model, least, np.zeros((0, len(model.domains))), {}, {})

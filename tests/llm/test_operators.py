@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from leaseline.llm import exact_dedup, fingerprints, jobs, line_dedup, mixing, near_duplicates, packing, personal_data, suffix_tree, toxicity, url_reputation
 
 SCHEMA = "doc_id long, text string, source string, lang string, row string, key string, host string"
@@ -201,6 +202,21 @@ def test_mixing_meets_targets(spark, odd):
     assert mixing.apply_mix(odd.limit(0), mixing.fit_mix(odd.limit(0), model, {"en": 1})).count() == 0
 
 
+def test_mixing_takes_any_number_of_languages(spark, tmp_path):
+    texts = ["the cat and the dog"] * 40 + ["der hund und die katze"] * 20 + [prose(i, 20) for i in range(150)]
+    lang = F.when(F.col("doc_id") < 40, "en").when(F.col("doc_id") < 60, "de").otherwise(F.concat(F.lit("x"), "doc_id"))
+    docs = frame(spark, texts)
+    for name, table in (("many", docs.withColumn("lang", lang)), ("unknown", docs.withColumn("lang", F.lit(None).cast("string"))), ("empty", docs.limit(0))):
+        table.write.parquet(str(tmp_path / name / "documents.parquet"))
+    many = {r.doc_id: r for r in jobs.mixture_rates(spark, str(tmp_path / "many")).collect()}
+    assert len(many) == 210 and set(many[0].domains) == {"en", "de", "other"}
+    assert many[0].domains["en"] > 0.5 and many[50].domains["de"] > 0.5 and many[100].domains["other"] > 0.5
+    unknown = jobs.mixture_rates(spark, str(tmp_path / "unknown")).collect()
+    assert len(unknown) == 210 and {(r.rate, len(r.domains)) for r in unknown} == {(1.0, 0)}
+    assert jobs.mixture_rates(spark, str(tmp_path / "empty")).count() == 0
+    assert corpus_pipeline.mix_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").count() == 210
+
+
 def test_url_rules_and_host_reputation(spark):
     rows = [(i, f"https://bad.example.com/p{i}", i % 10 > 0) for i in range(200)] + [(i, f"https://Good.example.com/p{i}?q", False) for i in range(200)]
     rows += [(0, "http://x.org/a#b", True), (1, "http://a.example.org/es/1", None), (2, "no url", None), (3, None, None), (4, "http://new.bad.net", None), (5, "http://org", None)]
