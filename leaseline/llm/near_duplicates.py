@@ -24,6 +24,8 @@ from leaseline.llm.words import blocks, mix, shingles, word_hashes
 
 ROWS, BANDS = 4, 24
 BLOCK = 512
+#: Least posterior probability at each look; all looks together lose fewer pairs than the bands do.
+TOLERANCE = 1e-7
 SEEDS = mix(np.arange(1, 2 * ROWS * BANDS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
 
 
@@ -183,7 +185,7 @@ def _text_key(text: str) -> Column:
     return F.unhex(F.md5(whole_text(text).cast("binary")))
 
 
-def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = 0.8, width: int = 5, tolerance: float = 1e-4) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = 0.8, width: int = 5, tolerance: float = TOLERANCE) -> DataFrame:
     """One row for each distinct text: which documents are like it.
 
     Columns: ``key`` (a digest of the text), ``copies`` (documents with this very

@@ -180,6 +180,16 @@ def test_near_duplicates_match_all_pairs(spark, odd):
     assert near_duplicates.near_duplicate_join(odd.limit(0)).count() == 0
 
 
+def test_pruning_loses_no_more_pairs_than_banding():
+    least = near_duplicates.least_matches(0.8, near_duplicates.near_duplicate_classes.__defaults__[-1], 96)
+    look = [math.comb(8, k) * 0.8**k * 0.2 ** (8 - k) for k in range(9)]
+    left = np.ones(1)
+    for n in range(8, 97, 8):
+        left = np.convolve(left, look)
+        left[: least[n]] = 0
+    assert 1 - left.sum() <= (1 - 0.8**near_duplicates.ROWS) ** near_duplicates.BANDS
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
     base = prose(1, 300).split()
