@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaseline.llm.byte_bpe import round_trips
 from leaseline.llm.exact_dedup import exact_duplicates
 from leaseline.llm.line_dedup import drop_boilerplate
 from leaseline.llm.mixing import document_rate, domain_posterior, fit_domains, fit_mix
@@ -102,3 +103,8 @@ def packing(spark: SparkSession, folder: str, tokenizer: str | None = None) -> D
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def byte_bpe_round_trips(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """Token counts of all documents, with digests of their ids and of the text decoded from these."""
+    return round_trips(read(spark, folder, "documents"), rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
