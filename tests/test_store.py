@@ -125,3 +125,56 @@ def test_known_cards(spark):
     )
     got = {r.listing_id: r.is_known for r in ingest.split_known_listings(cards, st.listing, st.listing_history).collect()}
     assert got == {"live": True, "closed": True, "no-history": False, "new": False}
+
+
+def _same_store(got, want):
+    for name, df in want.tables().items():
+        assert as_multiset(getattr(got, name).collect()) == as_multiset(df.collect()), name
+
+
+def test_changes_write_only_the_rows_of_changed_keys(spark, sf0001, scratch):
+    root = os.path.join(scratch, "store")
+    old = store_io.store_from_tables(spark, sf0001)
+    store_io.write_store_changes(spark, old, root)
+    chosen = F.xxhash64("listing_id") % 100 == 0
+    spells = old.listing_history
+    dearer = old.replace(
+        listing_history=spells.withColumn("price", F.when(chosen, F.col("price") + 5).otherwise(F.col("price"))),
+        address=old.address.where("address_id % 50 != 0"),
+    )
+    version = store_io.write_store_changes(spark, dearer, root)
+    _same_store(store_io.read_store(spark, root), dearer)
+    written = spark.read.parquet(f"{version}/listing_history.changes")
+    assert written.where("not _replaced").count() == spells.where(chosen).count() < spells.count() / 20
+    assert spark.read.parquet(f"{version}/listing.changes").count() == 0
+    # Back again: the older change of the same keys no longer counts.
+    store_io.write_store_changes(spark, old, root)
+    _same_store(store_io.read_store(spark, root), old)
+
+
+def test_changes_of_repeated_rows_and_missing_keys(spark, scratch):
+    root = os.path.join(scratch, "store")
+    first = store(spark, listing=[("a", 1), ("a", 1), ("b", None), (None, 2), (None, 3)])
+    second = store(spark, listing=[("a", 1), ("b", 2), (None, 3), ("c", None)])
+    for version in (first, second, first, first):
+        store_io.write_store_changes(spark, version, root)
+        _same_store(store_io.read_store(spark, root), version)
+
+
+def test_a_whole_version_follows_many_changes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store_io, "MAX_CHANGES", 2)
+    root = os.path.join(scratch, "store")
+    for n in range(5):
+        version = store_io.write_store_changes(spark, store(spark, listing=[("a", n), ("b", 0)]), root)
+        assert os.path.exists(f"{version}/listing.parquet") == (n in (0, 3))
+    _same_store(store_io.read_store(spark, root), store(spark, listing=[("a", 4), ("b", 0)]))
+
+
+def test_writers_never_share_a_version(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    root = os.path.join(scratch, "store")
+    with ThreadPoolExecutor(4) as pool:
+        versions = list(pool.map(lambda n: store_io.write_store(spark, store(spark, listing=[("a", n)]), root)[0], range(4)))
+    assert len(set(versions)) == 4
+    assert sorted(spark.read.parquet(f"{v}/listing.parquet").first().address_id for v in versions) == [0, 1, 2, 3]
