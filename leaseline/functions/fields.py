@@ -26,6 +26,8 @@ LONGITUDE_RANGE = (110.0, 155.0)
 
 # A complete address has a digit, at least one more character, then a
 # four-digit postcode at the very end.
+# A suburb and one of the states.
+LOCATION_PATTERN = r"^.*[^ ] (nsw|vic|qld|sa|wa|tas|nt|act)$"
 COMPLETE_ADDRESS_PATTERN = r"\d.+\d{4}$"
 
 # Feature tokens: U+2212 MINUS SIGN stands for zero; tokens mentioning area
@@ -200,6 +202,17 @@ def geocode_key_api(address: Column) -> Column:
     )
 
 
+def address_location(address: Column) -> Column:
+    """Suburb and state of an address as location pages are named (``mont-vale-nsw``), or null.
+
+    They stand after the last comma, before the postcode if there is one.
+    """
+    last = F.when(address.contains(","), F.substring_index(address, ",", -1))
+    words = F.trim(F.regexp_replace(last, r"[ \x{A0}\x{202F}]+", " "))
+    name = F.lower(F.regexp_replace(words, r" [0-9]{4}$", ""))
+    return F.when(name.rlike(LOCATION_PATTERN), F.translate(name, " ", "-"))
+
+
 def is_complete_address(address: Column) -> Column:
     return address.rlike(COMPLETE_ADDRESS_PATTERN)
 

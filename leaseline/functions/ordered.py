@@ -119,3 +119,17 @@ def with_latest(
     return joined.withColumn(out, F.coalesce("_inside", "_across")).drop(
         _CHUNK, _VAL, "_inside", "_across"
     )
+
+
+def with_positions(ranged: DataFrame, row: str, out: str) -> DataFrame:
+    """Add ``out``: each row's position, from 1, in a table written in ranges of one order.
+
+    ``row`` holds the ``monotonically_increasing_id`` that the rows got when they
+    were sorted.  Only the row counts of the written ranges meet in one task.
+    """
+    part = F.shiftright(row, 33)
+    parts = ranged.groupBy(part.alias("_part")).agg(F.min(row).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(F.lit(0)).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    placed = ranged.withColumn("_part", part).join(parts, "_part")
+    return placed.withColumn(out, F.col(row) + F.col("_shift")).drop("_part", "_shift", row)

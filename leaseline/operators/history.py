@@ -14,8 +14,9 @@ Instead of folding observations one by one, each merge
    change's time.
 
 Incremental merges ignore observations at or before the newest stored
-timestamp of their key, so replaying a batch changes nothing.  To honour a
-late capture, rebuild the key's history from the whole feed instead.
+timestamp of their key, so replaying a batch changes nothing.  Late captures
+are honoured by splicing them into the stored spells, or by rebuilding the
+history from the whole feed.
 """
 
 from __future__ import annotations
@@ -188,6 +189,54 @@ def rebuild_listing_history(
     return spells_from_changes(listing_changes(observations, None, chunk_seconds), chunk_seconds)
 
 
+def stored_states(listing_history: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Price spells as the states they stand for: listing_id, observed_at, state.
+
+    A spell gives its price when it starts, and null (off the market) when it
+    ends unless a later spell has started by then.  Spells that end before they
+    last count for nothing; of those that start together the lower price
+    counts, then the later end.
+    """
+    lasting = listing_history.where(F.col("valid_until").isNull() | (F.col("valid_until") > F.col("valid_from")))
+    never = F.lit("9999-12-31").cast("timestamp")
+    spells = lasting.groupBy("listing_id", "valid_from").agg(
+        F.min("price").alias("price"),
+        F.max_by(F.struct("valid_until"), F.struct(-F.col("price"), F.coalesce("valid_until", never))).alias("end"),
+    )
+    spells = with_neighbour(
+        spells.select("listing_id", "valid_from", "price", "end.valid_until"),
+        ["listing_id"],
+        ["valid_from"],
+        F.col("valid_from"),
+        "_next",
+        "next",
+        chunk_seconds,
+    )
+    off = F.col("_next").isNull() | (F.col("_next.v") > F.col("valid_until"))
+    start = F.struct(F.col("valid_from").alias("observed_at"), F.col("price").alias("state"))
+    end = F.struct(F.col("valid_until").alias("observed_at"), F.lit(None).cast("int").alias("state"))
+    points = F.array(start, F.when(F.col("valid_until").isNotNull() & off, end))
+    return spells.select("listing_id", F.explode(F.array_compact(points)).alias("_p")).select("listing_id", "_p.*")
+
+
+def splice_late_observations(
+    listing_history: DataFrame, observations: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
+) -> DataFrame:
+    """Stored price spells corrected by observations of any age.
+
+    Unlike :func:`apply_listing_changes` this also honours observations older
+    than the newest stored ones, and unlike :func:`rebuild_listing_history` it
+    keeps what happened before the feed begins.  An observation replaces the
+    stored state of its instant.  Applying it again changes nothing.
+    """
+    stored = stored_states(listing_history, chunk_seconds).withColumn("seq", F.lit(None).cast("long"))
+    points = stored.unionByName(listing_candidates(observations).select(*stored.columns))
+    # A null seq is the smallest, so an observation wins over a stored state.
+    states = points.groupBy("listing_id", "observed_at").agg(F.max(F.struct("seq", "state")).alias("_s"))
+    states = states.select("listing_id", "observed_at", "_s.*", F.lit(None).cast("int").alias("start_state"))
+    return spells_from_changes(state_changes(states, chunk_seconds), chunk_seconds)
+
+
 def listing_change_events(
     observations: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaseline.functions import fields
+from leaseline.functions.ordered import with_positions
 from leaseline.operators import bands as band_ops
 from leaseline.operators import extract, geocode, history, ingest, paging
 from leaseline.operators.views import current_listings
@@ -26,6 +27,8 @@ from leaseline.sources.snapshots import with_url_fields
 from leaseline.sources.store import Store
 
 KEY = list(BAND_KEY)
+#: The geocoder's limits: seconds to wait when it is overloaded, hours a refusal lasts, and seconds between requests then.
+OVERLOAD_WAIT, LIMIT_HOURS, LIMITED_PACE = 5.0, 12, 1.5
 
 
 def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -259,6 +262,73 @@ def build_fetch_requests(
     return search.unionByName(detail).unionByName(maps).dropDuplicates(["kind", "key"])
 
 
+def location_page_requests(
+    address: DataFrame, snapshots: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
+) -> DataFrame:
+    """Location pages that were never captured, for suburbs with stored addresses.
+
+    A capture that timed out doesn't count; one that shows a missing page does.
+    """
+    pages = extract.live_pages(snapshots, "search").select(fields.search_location(F.col("url")).alias("location"))
+    wanted = address.select(fields.address_location(F.col("address")).alias("location")).where(F.col("location").isNotNull())
+    counts = wanted.groupBy("location").agg(F.count(F.lit(1)).alias("addresses"))
+    return counts.join(pages.distinct(), "location", "left_anti").select(
+        "location",
+        F.concat(F.lit(f"{profile.site_host}/rent/"), "location", F.lit(f"/?{profile.location_query}")).alias("url"),
+        "addresses",
+    )
+
+
+def next_geocode_requests(
+    spark: SparkSession,
+    address: DataFrame,
+    geocode_failures: DataFrame,
+    snapshots: DataFrame,
+    profile: SiteProfile = DEFAULT_PROFILE,
+) -> DataFrame:
+    """Geocoder requests for keys without an answer, and when to make them.
+
+    Keys that were asked for before come first.  The clock is the newest
+    geocoder capture.  After an overload (502, 503) the next request waits
+    for :data:`OVERLOAD_WAIT` seconds.  For :data:`LIMIT_HOURS` after a refusal (429)
+    requests are :data:`LIMITED_PACE` seconds apart.  ``ask_at`` is null if nothing was ever captured.
+    """
+    captures = snapshots.where(F.col("kind") == "geocode").select(
+        "snapshot_id", "fetched_at", "status", "timed_out", fields.geocoder_key(F.col("url")).alias("geocode_key")
+    ).dropDuplicates(["snapshot_id"])
+    no_answer = F.coalesce(F.col("timed_out") | F.col("status").isin(429, 502, 503), F.lit(False))
+    asked = captures.groupBy("geocode_key").agg(F.count(F.lit(1)).alias("attempts"), F.bool_or(~no_answer).alias("answered"))
+    keys = geocode.skip_failed_lookups(address, geocode_failures).select("geocode_key").where(F.col("geocode_key").isNotNull()).distinct()
+    open_keys = keys.join(asked, "geocode_key", "left").where(~F.coalesce("answered", F.lit(False))).select(
+        "geocode_key", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts")
+    )
+    order = [F.col("attempts") == 0, F.col("geocode_key")]
+    ranged = open_keys.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(spark, ranged.withColumn("row", F.monotonically_increasing_id()), "geocode-requests")
+    clock = captures.agg(
+        F.max(F.struct("fetched_at", "snapshot_id", "status")).alias("newest"),
+        F.max(F.when(F.col("status") == 429, F.col("fetched_at"))).alias("refused"),
+    )
+
+    def later(time: Column, seconds: Column | float) -> Column:
+        seconds = seconds if isinstance(seconds, Column) else F.lit(seconds)
+        return F.timestamp_micros(F.unix_micros(time) + (seconds * 1_000_000).cast("long"))
+
+    now = F.col("newest.fetched_at")
+    limit_end = later(F.col("refused"), LIMIT_HOURS * 3600.0)
+    wait = F.when(F.col("newest.status").isin(502, 503), OVERLOAD_WAIT).when(now < limit_end, LIMITED_PACE).otherwise(0.0)
+    clock = clock.select(later(now, wait).alias("start"), limit_end.alias("limit_end"))
+    paced = later(F.col("start"), (F.col("position") - 1) * LIMITED_PACE)
+    ask_at = F.least(paced, F.greatest("limit_end", "start"))
+    return with_positions(ranged, "row", "position").crossJoin(F.broadcast(clock)).select(
+        "geocode_key",
+        F.concat(F.lit(f"{profile.geocoder_host}/search?q="), "geocode_key").alias("url"),
+        "attempts",
+        "position",
+        ask_at.alias("ask_at"),
+    )
+
+
 def refresh_from_snapshots(store: Store, captures: Captures, relist: bool = False) -> tuple[DataFrame, Store]:
     """Refresh live listings from their captured detail pages."""
     return history.refresh_listings(store, captures.observations(), relist)
@@ -338,11 +408,18 @@ def run_cycle(
         listing_history=materialize(spark, refreshed.listing_history, "cycle-listing-history"),
         address_history=materialize(spark, refreshed.address_history, "cycle-address-history"),
     )
+    return grow_refreshed(spark, refreshed, bands, captures)
+
+
+def grow_refreshed(
+    spark: SparkSession, refreshed: Store, bands: DataFrame, captures: Captures
+) -> tuple[Store, DataFrame]:
+    """The rest of a cycle once live listings are refreshed: (new store, per-band report)."""
     replay = replay_paging(refreshed, bands, captures, spark)
     report = band_coverage_report(replay)
     _, grown = discover_listings(refreshed, bands, captures, spark, replay)
     seen = union_seen_listings(replay).select("listing_id").unionByName(
         captures.observations().select("listing_id")
     )
-    _, located = geocode_from_maps(grown, seen, snapshots)
+    _, located = geocode_from_maps(grown, seen, captures.snapshots)
     return located, report

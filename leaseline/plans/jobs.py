@@ -282,6 +282,19 @@ def next_paging_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycle.next_paging_requests(store, captures, replay)
 
 
+def location_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cycle.location_page_requests(read_table(spark, data_dir, "address"), _snapshots(spark, data_dir))
+
+
+def next_geocode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cycle.next_geocode_requests(
+        spark,
+        read_table(spark, data_dir, "address"),
+        read_table(spark, data_dir, "geocode_failures"),
+        _snapshots(spark, data_dir),
+    )
+
+
 def split_bands_by_reported_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Also writes the final ranges as a band cache in the work folder."""
     reported = cycle.materialize(spark, extract_reported_counts(spark, data_dir), "reported-counts")
@@ -389,6 +402,13 @@ def apply_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_table(spark, data_dir, "listing_history", merged, "store-listing-changes")
 
 
+def splice_late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    spliced = history.splice_late_observations(
+        read_table(spark, data_dir, "listing_history"), read_table(spark, data_dir, "observations")
+    )
+    return _with_table(spark, data_dir, "listing_history", spliced, "store-listing-spliced")
+
+
 def rebuild_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt = history.rebuild_listing_history(read_table(spark, data_dir, "observations"))
     return _with_table(spark, data_dir, "listing_history", rebuilt, "store-listing-rebuilt")

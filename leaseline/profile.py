@@ -23,6 +23,8 @@ class SiteProfile:
     # Where fetch requests point, and the fixed parameters every search carries.
     site_host: str = "https://www.rentals.example"
     maps_host: str = "https://maps.example"
+    geocoder_host: str = "https://geocode.example"
+    location_query: str = "excludedeposittaken=1&page=1&ssubs=0"
     search_tail: str = "excludedeposittaken=1&ssubs=0&sort=dateupdated-desc"
 
 

@@ -202,6 +202,12 @@ def replace_rows(
     return target
 
 
+def merge_changes(spark: SparkSession, root: str) -> None:
+    """Write the newest state as a whole version if many versions of changes have come since the last one."""
+    if len(_since_whole(spark, root)[1]) >= MAX_CHANGES:
+        write_store(spark, read_store(spark, root), root)
+
+
 def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The keys whose rows are not the same in both tables, repeated rows included."""
 

@@ -140,3 +140,46 @@ def test_cycle_geocodes_the_addresses_of_all_seen_listings(spark, sf0001):
     owners += jobs.discover_listings(spark, sf0001).collect()
     missing = {r.address_id for r in owners if r.listing_id in seen and stored.get(r.address_id, 0) is None}
     assert missing and missing == found & set(stored)
+
+
+@pytest.mark.parametrize(
+    "address,location",
+    [
+        ("3/12 Elm St, Mont Vale NSW 2000 ", "mont-vale-nsw"),
+        ("1 Elm St, Unit 2,  Élan  Bay  qld", "élan-bay-qld"),
+        ("1 Elm St, NSW 2000", None),
+        ("1 Elm St Mont Vale NSW 2000", None),
+        ("1 Elm St, Mont Vale NSW 200", None),
+        (None, None),
+    ],
+)
+def test_location_of_an_address(spark, address, location):
+    row = spark.createDataFrame([(address,)], "address string").select(fields.address_location(F.col("address"))).first()
+    assert row[0] == location
+
+
+@pytest.mark.parametrize(
+    "captures,waits",
+    [
+        ([], [None] * 3),
+        ([("a", 200)], [0, 0]),
+        ([("a", 503)], [5, 5, 5]),
+        ([("a", 429)], [1.5, 3, 4.5]),
+        ([("a", 429), ("b", 502)], [5, 6.5, 8]),
+        ([("b", 401), ("a", None)], [0, 0]),
+    ],
+)
+def test_when_to_ask_the_geocoder_again(spark, captures, waits):
+    import datetime as dt
+
+    from leaseline.plans.cycle import next_geocode_requests
+    from tests.builders import at, hours
+
+    address = spark.createDataFrame([(i, key, None, None) for i, key in enumerate("cabbx")], schemas.ADDRESS)
+    failures = spark.createDataFrame([("x",)], schemas.GEOCODE_FAILURES)
+    rows = [(i, "geocode", f"https://geocode.example/search?q={key}", None, at(1), status, status is None, "[]") for i, (key, status) in enumerate(captures)]
+    out = next_geocode_requests(spark, address, failures, spark.createDataFrame(rows, schemas.SNAPSHOTS)).orderBy("position").collect()
+    assert [r.position for r in out] == list(range(1, len(waits) + 1))
+    assert [None if r.ask_at is None else round((hours(r.ask_at) - 1) * 3600, 3) for r in out] == waits
+    asked = {key for key, _ in captures}
+    assert [r.geocode_key for r in out] == sorted((r.geocode_key for r in out), key=lambda k: (k not in asked, k))

@@ -159,3 +159,19 @@ def test_two_listings_disagreeing_alternate_versions(spark):
     ]
     got = history.rebuild_address_history(observations(spark, rows), st.listing).collect()
     assert sorted((hours(r.valid_from), r.beds) for r in got) == [(1, 2), (2, 3), (3, 2), (4, 3)]
+
+
+def test_late_observations_are_spliced_into_stored_spells(spark, sf0001):
+    feed = read_table(spark, sf0001, "observations")
+    whole = as_multiset(history.rebuild_listing_history(feed).collect())
+    stored = history.rebuild_listing_history(feed.where("seq % 3 = 0"))
+    spliced = history.splice_late_observations(stored, feed)
+    assert as_multiset(spliced.collect()) == whole
+    assert as_multiset(history.splice_late_observations(spliced, feed).collect()) == whole
+
+
+def test_splicing_keeps_what_came_before_the_feed(spark):
+    st = store(spark, listing_history=[("L", 500, 0, 10), ("L", 500, 20, None), ("L", 480, 30, 30), ("M", 700, 0, 5), ("M", 690, 0, 9)])
+    late = observations(spark, [("L", 5, 1, True, 520), ("L", 12, 2, False, None), ("L", 20, 3, True, 510)])
+    got = sorted((r.listing_id, r.price, hours(r.valid_from), hours(r.valid_until)) for r in history.splice_late_observations(st.listing_history, late).collect())
+    assert got == [("L", 500, 0, 5), ("L", 510, 20, None), ("L", 520, 5, 10), ("M", 690, 0, 9)]

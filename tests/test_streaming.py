@@ -110,3 +110,48 @@ def test_store_stream_equals_the_batch_cycle(spark, sf0001, scratch):
         got = getattr(streamed, name).collect()
         want = getattr(batch_store, name).collect()
         assert as_multiset(got) == as_multiset(want), name
+
+
+def test_a_batch_refreshes_only_what_it_touches(spark, scratch):
+    """Made-up listings: a and b share an address, c has another."""
+    from leaseline.sources import store as store_io
+    from leaseline.streaming import store as stream_store
+    from tests.builders import observations as feed
+    from tests.builders import store
+
+    start = store(
+        spark,
+        address=[(1, "1 A St", None, None), (2, "2 B St", None, None)],
+        address_history=[(1, 2, 1, 1, 0), (2, 3, 1, 1, 0)],
+        listing=[("a", 1), ("b", 1), ("c", 2)],
+        listing_history=[("a", 500, 0, None), ("b", 600, 0, None), ("c", 700, 0, None)],
+    )
+    root = os.path.join(scratch, "store")
+    refreshed = os.path.join(root, stream_store.REFRESHED)
+    store_io.write_store(spark, start, refreshed)
+    rows = [
+        [("a", 10, 10, True, 550, 2, 1, 1), ("c", 10, 11, True, 700, 3, 2, 1)],
+        [("a", 5, 5, True, 520, 3, 1, 1)],  # late
+        [("b", 20, 20, False, None), ("a", 10, 10, True, 550, 2, 1, 1)],  # one delivered again
+    ]
+    for batch in rows:
+        stream_store.refresh_touched(spark, root, feed(spark, batch))
+    stream_store.refresh_touched(spark, root, feed(spark, []))
+    _, want = history.refresh_listings(start, feed(spark, sorted({r for batch in rows for r in batch})))
+    got = store_io.read_store(spark, refreshed)
+    for name, table in want.tables().items():
+        assert as_multiset(getattr(got, name).collect()) == as_multiset(table.collect()), name
+    second = spark.read.parquet(f"{store_io.version_dir(refreshed, 3)}/listing_history.changes")
+    assert {r.listing_id for r in second.collect()} == {"a", "b"}
+
+
+def test_kept_captures_stay_small(spark):
+    from leaseline.streaming import store as stream_store
+    from tests.builders import at
+    from tests.builders import observations as feed
+
+    captures = [(i, "map", f"https://maps.example/place/{i % 3}", None, at(i), None, i == 8, None) for i in range(9)]
+    kept = stream_store.newest_per_url(spark.createDataFrame(captures, schemas.SNAPSHOTS))
+    assert sorted(r.snapshot_id for r in kept.collect()) == [6, 7, 8]
+    rows = [("a", h, h, True, *rest) for h, rest in enumerate([(None,), (500,), (510, 2, None, 1, "1 A St"), (520, 2, 1, 1), (530, 2, 1, 1, "1 A St")])]
+    assert sorted(r.seq for r in stream_store.first_observations(feed(spark, rows)).collect()) == [0, 1, 2, 3]
