@@ -25,6 +25,11 @@ def whole_text(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def in_sample(value: Column, share: float) -> Column:
+    """Whether a row belongs to a sample of about ``share`` of all rows, by a hash of ``value``; any share above 1e-19 works."""
+    return F.lit(True) if share >= 1 else F.xxhash64(value) < int(share * 2**64) - 2**63
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The groups of a partition that is sorted by ``keys``, one table each, in order."""
     held: list[pa.Table] = []

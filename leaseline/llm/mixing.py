@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaseline.llm.common import save, whole_text
+from leaseline.llm.common import in_sample, save, whole_text
 from leaseline.llm.words import SPACE, blocks
 
 #: Most labelled texts that the classifier is fitted on, about.
@@ -113,7 +113,7 @@ def fit_domains(labelled: DataFrame, text: str = "text", domain: str = "domain",
     if len(sizes) > most:
         raise ValueError(f"for more than {most} domains, name those that have targets")
     share = min(1.0, max_labelled / sum(sizes.values()))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = known.where(in_sample(F.col("text"), share))
     rows = sample.mapInArrow(_pair_counts, "domain string, pair long, n long").groupBy("domain", "pair").agg(F.sum("n").alias("n")).toArrow()
     domains = sorted(sizes)
     counts = np.full((len(domains), 1 << 16), 0.5)

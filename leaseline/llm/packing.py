@@ -11,6 +11,7 @@ empties the least filled bins.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,30 +22,48 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaseline.llm.byte_bpe import SPLIT, ByteBpe
 from leaseline.llm.common import save, sorted_groups, whole_text
 
 #: Pieces of one packing task.
 GROUP = 20_000
-#: How byte-level vocabularies of this family split text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+class ByteEncoding:
+    """A fast encoder with the ids of a byte-level BPE tokenizer.  Special tokens in a text get their own ids."""
+
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
+        import tiktoken
+
+        self.ranks, self.special = ranks, special
+        self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its regular expressions run out of stack on a million blanks in a row
+            return self._encode_any(text)
+
+    def _encode_any(self, text: str) -> np.ndarray:
+        plain = ByteBpe(self.ranks)
+        parts = re.split(f"({'|'.join(map(re.escape, self.special))})", text) if self.special else [text]
+        return np.concatenate([[self.special[p]] if p in self.special else plain.encode(p) for p in parts])
 
 
 @lru_cache(maxsize=1)
-def byte_encoding(spec: str):
-    """A fast encoder with the ids of a byte-level BPE tokenizer, given as that tokenizer's JSON text.
+def byte_encoding(spec: str) -> ByteEncoding:
+    """The encoding of a tokenizer's JSON text.
 
     Such vocabularies number tokens by merge rank and write each byte as one
     visible character: itself if it has a visible form, else one from U+0100 on.
     """
-    import tiktoken
-
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in visible]
     byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
     model = json.loads(spec)
-    special = {token["id"] for token in model["added_tokens"]}
-    ranks = {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if i not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special = {token["content"]: token["id"] for token in model["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if i not in special.values()}
+    return ByteEncoding(ranks, special)
 
 
 def _pieces(spec: Broadcast[str], end: int, capacity: int):
@@ -53,7 +72,7 @@ def _pieces(spec: Broadcast[str], end: int, capacity: int):
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
             for i, text in enumerate(batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text.as_py(), disallowed_special=()), end).astype("<u4")
+                ids = np.append(encoding.encode(text.as_py()), end).astype("<u4")
                 first = len(ids) % capacity or capacity
                 for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, stop - capacity)
@@ -150,7 +169,8 @@ def _pack(capacity: int):
 def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text: str = "text", capacity: int = 2048, end: int = 0) -> DataFrame:
     """Deal the tokens of ``docs`` into as few sequences of ``capacity`` tokens as it can.
 
-    ``tokenizer`` is a tokenizer's JSON file, read by the driver.  ``end`` is
+    ``tokenizer`` is a tokenizer's JSON file, read by the driver; its special
+    tokens get their own ids where a text holds them.  ``end`` is
     the id that closes each document.  A document longer than ``capacity`` is
     cut into pieces of that length, of which the first may be shorter.  Returns a
     row for each piece: the id, ``piece`` (from 0), ``start`` (tokens of the

@@ -43,7 +43,7 @@ def matches(text: Column, pattern: str) -> Column:
 
     def add(state: Column, part: Column) -> Column:
         end = state["at"] + F.char_length(part)
-        before = F.substring_index(F.rtrim(F.translate(F.right(state["last"], F.lit(80)), "\n\t\r", "   ")), " ", -1)
+        before = F.substring_index(F.rtrim(F.translate(state["last"], "\n\t\r", "   ")), " ", -1)
         span = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"), F.lower(before).alias("before"))
         return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), part.alias("last"), F.when(state["inside"], F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
@@ -88,7 +88,7 @@ def known_spans(text: Column, kind: str) -> Column:
 
 
 def _identifiers(text: Column, known: Column) -> Column:
-    """Words with a digit or ``@``: span, word before, general form, and the kind's rank where a known span has it."""
+    """Words with a digit or ``@``: span, word before, hash of the general form, and the kind's rank where a known span has it."""
 
     # One step after the other, so that no expression on the value runs again for every known span.
     def opened(m: Column) -> Column:
@@ -105,7 +105,7 @@ def _identifiers(text: Column, known: Column) -> Column:
         form = F.regexp_replace(F.regexp_replace(F.regexp_replace(m["core"], "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]", "9")
         over = F.filter(known, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"]))
         seed = F.element_at(F.concat(F.transform(over, lambda s: s["rank"]), F.array(F.lit(-1))), 1)
-        return F.struct(m["start"].alias("start"), m["end"].alias("end"), m["pattern"].alias("pattern"), F.left(form, F.lit(40)).alias("form"), seed.alias("seed"))
+        return F.struct(m["start"].alias("start"), m["end"].alias("end"), m["pattern"].alias("pattern"), F.xxhash64(form).alias("form"), seed.alias("seed"))
 
     found = matches(text, IDENTIFIER)
     for step in (opened, closed, placed, described):

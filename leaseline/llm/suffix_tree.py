@@ -26,8 +26,10 @@ from leaseline.llm.common import save, whole_text
 from leaseline.llm.words import blocks, word_hashes
 
 DEPTH = 3
-#: Least shares of all tokens: of a word or a word after a context, and of a context.  At most 1/share of them exist.
-WORD_SHARE, CONTEXT_SHARE = 1e-6, 1e-5
+#: The least share of all tokens that makes a word frequent.
+WORD_SHARE = 1e-6
+#: Least uses of a word after a context, and of a context, in a corpus of ``TYPICAL`` tokens (see :func:`least_uses`).
+WORD_USES, CONTEXT_USES, TYPICAL = 10, 100, 10_000_000
 #: Least divergence, in nats for each use, by which a context must differ from its suffix.
 DIVERGENCE = 0.02
 DISCOUNT = 0.6
@@ -149,6 +151,16 @@ def _fill(tree: SuffixTree, level: Level, keys: np.ndarray, counts: np.ndarray)
     return replace(level, keys=keys[stay], logp=np.log10(own[stay]), backoff=backoff)
 
 
+def least_uses(typical: int, tokens: int) -> float:
+    """How often something must occur among ``tokens`` to be learned.
+
+    Grows with the power 2/3 of the corpus, so what the tree holds grows with the
+    cube root: ten times as much for a thousand times the text.  It has to fit
+    into every executor's memory.
+    """
+    return max(2.0, typical * (tokens / TYPICAL) ** (2 / 3))
+
+
 def word_counts(texts: DataFrame, text: str = "text") -> DataFrame:
     """``key`` (a word's hash) and ``n`` of all words, white space apart and A-Z in lower case, and of the ends of texts."""
     rows = texts.select(whole_text(text).alias("text")).mapInArrow(_count(lambda hashes, counts: hashes), "key long, n long")
@@ -169,7 +181,8 @@ def fit_suffix_tree(texts: DataFrame, words: DataFrame, text: str = "text", dept
     counts = np.sort(n)[::-1]
     tree = SuffixTree(hashes, rank, counts, tokens, distinct)
     end = int(rank[np.flatnonzero(hashes == END)[0]])
-    uses = counts[: int((counts >= max(2, CONTEXT_SHARE * tokens)).sum())]
+    least_word, least_context = least_uses(WORD_USES, tokens), least_uses(CONTEXT_USES, tokens)
+    uses = counts[: int((counts >= least_context).sum())]
     level = Level(np.arange(len(uses)), np.zeros(len(uses), np.int64), uses)
     own = texts.select(whole_text(text).alias("text"))
     for d in range(depth):
@@ -183,12 +196,12 @@ def fit_suffix_tree(texts: DataFrame, words: DataFrame, text: str = "text", dept
             return states[-1][known] << BITS | word[known]
 
         pairs = own.mapInArrow(_count(after_context), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        found = pairs.where(F.col("n") >= max(2, WORD_SHARE * tokens)).toArrow().sort_by("key")
+        found = pairs.where(F.col("n") >= least_word).toArrow().sort_by("key")
         keys, n = found["key"].to_numpy(), found["n"].to_numpy()
         level = _fill(tree, level, keys, n)
         tree = replace(tree, levels=(*tree.levels, level))
         # Longer contexts: frequent pairs, but none that goes on after an end.
-        longer = (n >= max(2, CONTEXT_SHARE * tokens)) & ((keys & ((1 << BITS) - 1)) != end)
+        longer = (n >= least_context) & ((keys & ((1 << BITS) - 1)) != end)
         grams = keys[longer]
         last = grams & ((1 << BITS) - 1)
         suffix = last if d == 0 else _find(level.grams, level.suffix[grams >> BITS] << BITS | last)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaseline.llm.common import whole_text
+from leaseline.llm.common import in_sample, whole_text
 from leaseline.llm.words import NOT_ALPHANUMERIC, blocks, stem_hashes
 
 #: Most texts that training takes of each kind, about.
@@ -99,7 +99,7 @@ def _sample(texts: DataFrame, text: str, most: int, vocabulary: np.ndarray | Non
     """The marks of about ``most`` texts, each kept or left out by a hash, copies once."""
     texts = texts.select(whole_text(text).alias("text")).where("text != ''")
     share = most / max(most, texts.count())
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["text"])
+    chosen = texts.where(in_sample(F.col("text"), share)).dropDuplicates(["text"])
     rows = chosen.mapInArrow(_mark_sets(vocabulary), "marks binary").toArrow()["marks"]
     return [np.frombuffer(x.as_py(), np.uint64 if vocabulary is None else np.int32) for x in rows]
 
@@ -204,10 +204,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     """Fit on ``docs``, of which ``labels`` marks some as toxic (1) or clean (0).
 
     Only the toxic marks serve as examples; all other texts are unlabelled.
-    The clean marks serve the estimate of the prior alone.
+    The clean marks serve the estimate of the prior alone: the toxic share of the
+    labelled texts is taken for that of all, and the examples are taken off it.
     """
     marks = labels.select(F.col(key).alias("marked"), F.col(label).alias("mark")).where("mark IS NOT NULL AND marked IS NOT NULL")
     prior = marks.agg(F.avg((F.col("mark") == 1).cast("double"))).first()[0] or 0.0
     toxic = marks.where("mark = 1").select("marked")
     own = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    return fit_toxicity(own.join(toxic, own["id"] == toxic["marked"], "left_semi"), own.join(toxic, own["id"] == toxic["marked"], "left_anti"), prior)
+    confirmed = own.join(toxic, own["id"] == toxic["marked"], "left_semi")
+    examples, total = confirmed.count(), own.count()
+    prior = (prior * total - examples) / max(total - examples, 1)
+    return fit_toxicity(confirmed, own.join(toxic, own["id"] == toxic["marked"], "left_anti"), prior)

@@ -81,10 +81,12 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
 
     Columns: ``host``, labelled pages ``n``, ``bad`` ones, the posterior mean
     ``bad_share``, and ``surely_bad``, its lower bound.  Without any label the
-    share is one half, with a wide posterior.
+    share is one half, with a wide posterior.  Ports tell hosts apart, but not
+    the domains around them.
     """
     hosts = save(outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.sum(F.coalesce(F.col("bad").cast("long"), F.lit(0))).alias("bad")), "hosts")
-    hosts = hosts.withColumn("domain", _domain(F.col("host"))).withColumn("suffix", _suffix(F.col("host")))
+    name = F.regexp_replace("host", ":[0-9]*$", "")
+    hosts = hosts.withColumn("domain", _domain(name)).withColumn("suffix", _suffix(name))
     total = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     overall = F.broadcast(hosts.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("above")))  # one row
     suffixes = _shrunk(hosts.groupBy("suffix").agg(*total).join(overall), "share").select("suffix", F.col("share").alias("above"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from leaseline.llm import exact_dedup, fingerprints, jobs, line_dedup, mixing, near_duplicates, packing, personal_data, suffix_tree, toxicity, url_reputation
+from leaseline.llm.common import in_sample
 
 SCHEMA = "doc_id long, text string, source string, lang string, row string, key string, host string"
 
@@ -94,6 +95,32 @@ def test_exact_duplicates_match_a_dictionary(spark, odd):
     assert exact_dedup.exact_duplicates(odd.limit(0)).count() == 0
 
 
+def test_short_pages_lose_their_footers(spark):
+    texts = [f"Short {i}\r\n\r\nAll rights reserved, always and everywhere" for i in range(30)]
+    out = line_dedup.drop_boilerplate(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in out] == [f"Short {i}\r\n\r" for i in range(30)]
+
+
+def test_removal_matches_counting_by_hand(spark):
+    rng = random.Random(8)
+    texts = ["\n".join([prose(i, 20), *(f"shared {k}" for k in range(12) if rng.random() < k / 150)]) for i in range(400)]
+    held = Counter(line for t in texts for line in set(t.split("\n")))
+    gone = {line for line, n in held.items() if n >= 3 and n > 4 + math.sqrt(4 * 0.99)}
+    out = line_dedup.drop_boilerplate(frame(spark, texts)).orderBy("doc_id").collect()
+    assert len(gone) > 5 and [r.text for r in out] == ["\n".join(x for x in t.split("\n") if x not in gone) for t in texts]
+
+
+def test_samples_of_very_large_corpora(spark):
+    share = 20_000 / 50_000_000_000  # of 50 billion texts
+    rows = spark.range(40_000_000).where(in_sample(F.col("id"), share * 10)).count()
+    assert 100 < rows < 230 and spark.range(9).where(in_sample(F.col("id"), 1.0)).count() == 9
+
+
+def test_the_suffix_tree_grows_with_the_corpus():
+    contexts = [n / suffix_tree.least_uses(suffix_tree.CONTEXT_USES, n) for n in (10**6, 10**9, 10**12)]
+    assert all(more > 9 * fewer for fewer, more in zip(contexts, contexts[1:]))
+
+
 def test_suffix_tree_scores_are_probabilities_and_beat_word_frequencies(spark, odd):
     rng = random.Random(5)
     follow = {i: [rng.randrange(50) for _ in range(3)] for i in range(50)}
@@ -274,7 +301,6 @@ def test_packing_is_a_round_trip_of_all_tokens(spark, odd):
     texts = [prose(i, random.Random(i).randrange(1, 900)) for i in range(120)] + ["", None, "a  b\n <|endoftext|>", prose(9, 3000)]
     rows = packing.pack_documents(frame(spark, texts), path).collect()
     plain = tokenizers.Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     ids = [plain.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
     for i, own in enumerate(ids):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
@@ -293,6 +319,16 @@ def test_packing_is_a_round_trip_of_all_tokens(spark, odd):
     assert packing.pack_documents(odd.limit(0), path).count() == 0
 
 
+def test_packing_takes_very_long_runs_of_blanks(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a<|endoftext|>" + " " * 1_100_000 + "b"
+    with open(path, encoding="utf-8") as file:
+        ids = packing.byte_encoding(file.read()).encode(text)
+    assert ids.tolist() == tokenizers.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert packing.pack_documents(frame(spark, [text]), path).agg(F.sum("length")).first()[0] == len(ids) + 1
+
+
 def test_local_search_empties_bins():
     lengths = np.array([6, 6, 4, 3, 3, 2])  # best fit would leave no room for the last
     start = np.array([0, 1, 2, 2, 0, 1])
