@@ -29,7 +29,7 @@ DEPTH = 3
 #: The least share of all tokens that makes a word frequent.
 WORD_SHARE = 1e-6
 #: Least uses of a word after a context, and of a context, in a corpus of ``TYPICAL`` tokens (see :func:`least_uses`).
-WORD_USES, CONTEXT_USES, TYPICAL = 10, 100, 10_000_000
+WORD_USES, CONTEXT_USES, TYPICAL = 7, 70, 10_000_000
 #: Least divergence, in nats for each use, by which a context must differ from its suffix.
 DIVERGENCE = 0.02
 DISCOUNT = 0.6
