@@ -82,7 +82,9 @@ def refresh_touched(spark: SparkSession, root: str, observed: DataFrame) -> None
     their stored start over all their observations.
     """
     feed = f"{root}/{FEED}"
-    observed.withColumn("bucket", _bucket("listing_id")).write.partitionBy("bucket").mode("append").parquet(feed)
+    # One file for each bucket, more only where a hot listing fills one.
+    dealt = observed.withColumn("bucket", _bucket("listing_id")).hint("rebalance", "bucket")
+    dealt.write.partitionBy("bucket").mode("append").parquet(feed)
     refreshed = f"{root}/{REFRESHED}"
     start = store_io.store_from_tables(spark, store_io.version_dir(refreshed, 1))
     listed = start.listing.join(observed.select("listing_id").distinct(), "listing_id", "left_semi")
