@@ -30,6 +30,13 @@ LONGITUDE_RANGE = (110.0, 155.0)
 LOCATION_PATTERN = r"^.*[^ ] (nsw|vic|qld|sa|wa|tas|nt|act)$"
 COMPLETE_ADDRESS_PATTERN = r"\d.+\d{4}$"
 
+# Spaces of any width, and the short forms of street types.
+SPACES = r"[ \x{A0}\x{202F}]+"
+STREET_TYPES = {
+    "street": "st", "road": "rd", "avenue": "ave", "crescent": "cres",
+    "court": "ct", "place": "pl", "drive": "dr", "terrace": "tce",
+}
+
 # Feature tokens: U+2212 MINUS SIGN stands for zero; tokens mentioning area
 # (square metres or hectares) are not room counts.
 FEATURE_ZERO = "−"
@@ -208,11 +215,28 @@ def address_location(address: Column) -> Column:
     They stand after the last comma, before the postcode if there is one.
     """
     last = F.when(address.contains(","), F.substring_index(address, ",", -1))
-    words = F.trim(F.regexp_replace(last, r"[ \x{A0}\x{202F}]+", " "))
+    words = F.trim(F.regexp_replace(last, SPACES, " "))
     name = F.lower(F.regexp_replace(words, r" [0-9]{4}$", ""))
     return F.when(name.rlike(LOCATION_PATTERN), F.translate(name, " ", "-"))
 
 
+def dwelling_key(address: Column) -> Column:
+    """An address in the one spelling that all ways of writing it share.
+
+    Case, spacing, a leading "unit", the mark between unit and street number,
+    and short or long street types are evened out; anything else that differs,
+    such as a missing postcode, makes another dwelling.
+    """
+    text = F.trim(F.regexp_replace(F.lower(address), SPACES, " "))
+    text = F.regexp_replace(text, r" ?/ ?", "/")
+    text = F.regexp_replace(text, " ,", ",")
+    text = F.regexp_replace(text, r"\Aunit ", "")
+    text = F.regexp_replace(text, r"\A([0-9]+),? ([0-9]+) ", "$1/$2 ")
+    for long, short in STREET_TYPES.items():
+        text = F.regexp_replace(text, rf"(?<![^ ]){long}(?=,[^,]*\z)", short)
+    return text
+
+
 def is_complete_address(address: Column) -> Column:
     return address.rlike(COMPLETE_ADDRESS_PATTERN)
 

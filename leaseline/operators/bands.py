@@ -203,13 +203,15 @@ def reconcile_counts(stored: DataFrame, reported: DataFrame) -> DataFrame:
     )
 
 
+def bed_class_of(beds: Column) -> Column:
+    """The one class that names a dwelling's bedrooms: ``5-any`` from five up."""
+    return F.when(beds >= 5, F.lit(ANY_CLASS)).otherwise(beds.cast("string"))
+
+
 def classed_listings(store: Store) -> DataFrame:
     """Available current listings with their bed class (beds of 5+ in 5-any)."""
     listings = available_listings(store)
-    bed_class = F.when(F.col("beds") >= 5, F.lit(ANY_CLASS)).otherwise(
-        F.col("beds").cast("string")
-    )
-    return listings.where(F.col("beds") >= 0).withColumn("bed_class", bed_class)
+    return listings.where(F.col("beds") >= 0).withColumn("bed_class", bed_class_of(F.col("beds")))
 
 
 def _levels(lower: int, upper: int) -> int:

@@ -1,4 +1,4 @@
-"""Store upkeep: integrity checks, merging duplicate addresses, cascade deletes.
+"""Store upkeep: integrity checks, duplicate and differently written addresses, cascade deletes.
 
 Parquet enforces no keys, so the store's primary keys, foreign keys and
 not-null rules are checked here as counting jobs.
@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaseline.functions.fields import dwelling_key
 from leaseline.operators.geocode import flag_incomplete_addresses
 from leaseline.sources.store import Store
 
@@ -108,6 +109,21 @@ def dedupe_addresses(store: Store) -> tuple[DataFrame, Store]:
     return mapping, updated
 
 
+def link_address_spellings(address: DataFrame, observations: DataFrame) -> DataFrame:
+    """Every way an address is written, with the lowest stored id of the dwelling it names.
+
+    One row per distinct text stored or observed; the id is null where no
+    stored address names the same dwelling.  Null texts give no row.
+    """
+    stored = address.where(F.col("address").isNotNull())
+    homes = stored.groupBy(dwelling_key(F.col("address")).alias("_dwelling")).agg(
+        F.min("address_id").alias("address_id")
+    )
+    texts = stored.select("address").union(observations.select("address")).where(F.col("address").isNotNull())
+    spellings = texts.distinct().withColumn("_dwelling", dwelling_key(F.col("address")))
+    return spellings.join(homes, "_dwelling", "left").select("address", "address_id")
+
+
 def delete_addresses(store: Store, address_ids: DataFrame) -> tuple[DataFrame, Store]:
     """Cascade-delete addresses with their listings and both histories.
 

@@ -4,18 +4,20 @@
 been on the market, how often its price changed and how often it came back.
 ``capture_health`` counts captures per kind and day with their time-outs and
 HTTP status classes, so a failing fetcher shows up before it leaves gaps in
-the history.  The rent reports give median rents per month and postcode, price
-moves per band and week, and the change in rent from one let of a dwelling to
-the next.
+the history.  The rent reports give median rents per month and postcode, an
+index that follows the same dwellings, price moves per band and week, and the
+change in rent from one let of a dwelling to the next.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaseline.functions.ordered import DEFAULT_CHUNK_SECONDS, with_latest, with_neighbour
-from leaseline.operators.bands import ANY_CLASS, place_in_bands
+from leaseline.operators.bands import bed_class_of, place_in_bands
 from leaseline.operators.history import listing_changes
 from leaseline.operators.views import latest_versions
 from leaseline.schemas import BAND_KEY
@@ -90,14 +92,12 @@ def capture_health(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def monthly_rents_by_postcode(store: Store) -> DataFrame:
-    """Listings and their median rent per month, postcode and bed class.
+def _monthly_rents(store: Store) -> DataFrame:
+    """One rent per listing and UTC month it is on the market, with its address and bed class.
 
-    A listing counts in every UTC month one of its spells touches, at the price
-    of the newest of them; an open spell lasts through the newest month stored.
-    Spells that end at or before their start are ignored.  The median is exact:
-    prices are counted per distinct value before the shuffle, so a large group
-    costs no more than its range of prices.
+    A listing counts in every month one of its spells touches, at the price of
+    the newest of them; an open spell lasts through the newest month stored.
+    Spells that end at or before their start are ignored.
     """
     start, end = F.col("valid_from"), F.col("valid_until")
     last = F.coalesce(F.unix_micros(end) - 1, F.unix_micros(_newest_time(store.listing_history)))
@@ -112,19 +112,89 @@ def monthly_rents_by_postcode(store: Store) -> DataFrame:
         .groupBy("listing_id", "month")
         .agg((-F.max(F.struct("valid_from", "_minus"))["_minus"]).alias("rent"))
     )
-    beds = F.col("beds")
     homes = store.address.join(latest_versions(store.address_history), "address_id").select(
-        "address_id",
-        F.nullif(F.regexp_extract(F.rtrim("address"), r"[0-9]{4}\z", 0), F.lit("")).alias("postcode"),
-        F.when(beds >= 5, F.lit(ANY_CLASS)).otherwise(beds.cast("string")).alias("bed_class"),
+        "address_id", "address", bed_class_of(F.col("beds")).alias("bed_class")
     )
+    return rents.join(store.listing.join(homes, "address_id"), "listing_id")
+
+
+def monthly_rents_by_postcode(store: Store) -> DataFrame:
+    """Listings and their median rent per month, postcode and bed class.
+
+    The median is exact: prices are counted per distinct value before the
+    shuffle, so a large group costs no more than its range of prices.
+    """
+    postcode = F.nullif(F.regexp_extract(F.rtrim("address"), r"[0-9]{4}\z", 0), F.lit(""))
     return (
-        rents.join(store.listing.join(homes, "address_id"), "listing_id")
-        .groupBy("month", "postcode", "bed_class")
+        _monthly_rents(store)
+        .groupBy("month", postcode.alias("postcode"), "bed_class")
         .agg(F.count(F.lit(1)).alias("listings"), F.median("rent").alias("median_rent"))
     )
 
 
+def like_for_like_rent_index(store: Store) -> DataFrame:
+    """Monthly rent index per bed class that follows the same dwellings over time.
+
+    The logarithm of a rent is modelled as a level of its dwelling (an exact
+    address text) plus a level of its month, by least squares.  Dwelling levels
+    are eliminated on the executors: each dwelling adds to the equations of the
+    months it has rents in, so what is left to solve per bed class is as large
+    as the number of months, whatever the number of dwellings.  The first month
+    has 100; months that no chain of dwellings links to it have null.
+    """
+    rents = _monthly_rents(store).where(F.col("rent") > 0)
+    months = rents.groupBy("bed_class", "address", F.unix_date("month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.log("rent")).alias("total")
+    )
+    dwellings = months.groupBy("bed_class", "address").agg(
+        F.collect_list(F.struct("month", "n", "total")).alias("own"),
+        F.sum("n").alias("all_n"),
+        F.avg(F.col("total") / F.col("n")).alias("typical"),
+    )
+    one, other = F.col("one"), F.col("other")
+    same = one["month"] == other["month"]
+    shared = one["n"] * other["n"] / F.col("all_n")
+    # Totals are taken from the dwelling's typical level, so that sums stay small.
+    above = other["total"] - other["n"] * F.col("typical")
+    equations = (
+        dwellings.withColumn("one", F.explode("own"))
+        .withColumn("other", F.explode("own"))
+        .groupBy("bed_class", one["month"].alias("month"), other["month"].alias("other_month"))
+        .agg(
+            F.sum(F.when(same, one["n"]).otherwise(0) - shared).alias("weight"),
+            F.sum(F.when(same, above).otherwise(0) - one["n"] * above / F.col("all_n")).alias("excess"),
+            F.sum(F.when(same, one["n"]).otherwise(0)).alias("rents"),
+        )
+    )
+    levels = equations.groupBy("bed_class").applyInPandas(
+        _month_levels, "bed_class string, month int, rents long, level double"
+    )
+    return levels.select(
+        "bed_class",
+        F.date_from_unix_date("month").alias("month"),
+        "rents",
+        F.when(~F.isnan("level"), 100 * F.exp("level")).alias("rent_index"),
+    )
+
+
+def _month_levels(equations: pd.DataFrame) -> pd.DataFrame:
+    """Solve one bed class's equations for its months' levels above the first; NaN where not linked to it."""
+    months, at = np.unique(equations["month"], return_inverse=True)
+    weight, excess = np.zeros((2, len(months), len(months)))
+    others = np.searchsorted(months, equations["other_month"])
+    weight[at, others] = equations["weight"]
+    excess[at, others] = equations["excess"]
+    linked = np.arange(len(months)) == 0
+    while (grown := linked | (weight[linked] != 0).any(axis=0)).sum() > linked.sum():
+        linked = grown
+    level = np.full(len(months), np.nan)
+    level[0] = 0
+    rest = np.flatnonzero(linked)[1:]
+    level[rest] = np.linalg.solve(weight[np.ix_(rest, rest)], excess.sum(axis=1)[rest])
+    rents = np.bincount(at, equations["rents"]).astype(np.int64)
+    return pd.DataFrame({"bed_class": equations["bed_class"].iloc[0], "month": months, "rents": rents, "level": level})
+
+
 def price_moves_by_band(observations: DataFrame, bands: DataFrame) -> DataFrame:
     """Price changes of live listings per band and week (from its Monday, UTC).
 

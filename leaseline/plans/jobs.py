@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leaseline import schemas
 from leaseline.operators import bands as band_ops
-from leaseline.operators import extract, geocode, history, ingest, maintenance, market, paging, views
+from leaseline.operators import comparables, extract, geocode, history, ingest, maintenance, market, paging, views
 from leaseline.plans import cycle
 from leaseline.session import new_work_dir
 from leaseline.sources import bands_cache
@@ -485,6 +485,14 @@ def monthly_rents_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.monthly_rents_by_postcode(_store(spark, data_dir))
 
 
+def like_for_like_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.like_for_like_rent_index(_store(spark, data_dir))
+
+
+def rents_against_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparables.rents_against_comparables(_store(spark, data_dir))
+
+
 def price_moves_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.price_moves_by_band(
         read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "bands")
@@ -513,6 +521,12 @@ def dedupe_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapping
 
 
+def link_address_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.link_address_spellings(
+        read_table(spark, data_dir, "address"), read_table(spark, data_dir, "observations")
+    )
+
+
 def delete_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir)
     counts, kept = maintenance.delete_addresses(

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from leaseline.operators import bands, market
+import numpy as np
+import pytest
+
+from leaseline.operators import bands, comparables, maintenance, market
 from leaseline.plans import cycle
 from tests.builders import hours, observations, store
 
@@ -137,3 +140,79 @@ def test_next_paging_requests(spark):
     assert search == (
         site + "rent/?price=0-100&bedrooms=2&page=2&excludedeposittaken=1&ssubs=0&sort=dateupdated-desc"
     )
+
+
+def test_rent_index_equals_least_squares(spark):
+    rng = np.random.default_rng(5)
+    listings, spells = [], []
+    for i in range(120):  # several listings share a dwelling; most have a few months
+        listings.append((f"l{i}", int(rng.integers(1, 40))))
+        start = int(rng.integers(0, 300)) * DAY
+        spells.append((f"l{i}", int(rng.integers(300, 900)), start, start + int(rng.integers(1, 90)) * DAY))
+    spells += [("l0", 0, 500 * DAY, 501 * DAY), ("l1", 70, 900 * DAY, 901 * DAY), ("alone", 80, 960 * DAY, 1000 * DAY)]
+    tables = store(
+        spark,
+        address=[(i, f"{i % 30} A St", None, None) for i in range(1, 41)] + [(99, "99 Far St", None, None)],
+        address_history=[(i, 2, 1, 1, 0) for i in range(1, 41)] + [(99, 2, 1, 1, 0)],
+        listing=[*listings, ("alone", 99)],
+        listing_history=spells + spells[:9],
+    )
+    rents = [r for r in market._monthly_rents(tables).collect() if r.rent > 0]
+    homes, months = sorted({r.address for r in rents}), sorted({r.month for r in rents})
+    design = np.zeros((len(rents), len(homes) + len(months)))
+    for k, r in enumerate(rents):
+        design[k, homes.index(r.address)] = design[k, len(homes) + months.index(r.month)] = 1
+    level = np.linalg.lstsq(design, np.log([r.rent for r in rents]), rcond=None)[0][len(homes):]
+    got = {r.month: r for r in market.like_for_like_rent_index(tables).collect()}
+    assert sorted(got) == months
+    assert sum(r.rents for r in got.values()) == len(rents)
+    # Only the far dwelling has rents in the last months, so nothing links them to the first.
+    apart = [m for m in months if {r.address for r in rents if r.month == m} == {"99 Far St"}]
+    assert apart
+    for month, own in zip(months, level):
+        if month in apart:
+            assert got[month].rent_index is None
+        else:
+            assert got[month].rent_index == pytest.approx(100 * np.exp(own - level[0]))
+
+
+def test_comparables_in_busy_and_empty_country(spark):
+    rng = np.random.default_rng(3)
+    places = [(-33.9, 151.2)] * 60  # one building, one point
+    places += [(-33.9 + a, 151.2 + b) for a, b in rng.normal(0, 0.0004, (150, 2))]
+    places += [(-33.9 + a, 151.2 + b) for a, b in rng.normal(0, 0.04, (80, 2))]
+    places += [(-44.99, 110.0), (-44.99, 110.06), (-10.0, 155.0), (-50.0, 150.0)]
+    texts = [f"{i if i % 3 else 7} High St" for i in range(len(places))]  # a third share one text
+    prices = rng.integers(200, 900, len(places)).tolist()
+    tables = store(
+        spark,
+        address=[(i, texts[i], *map(float, p)) for i, p in enumerate(places)],
+        address_history=[(i, 2, 1, 1, 0) for i in range(len(places))],
+        listing=[(f"l{i:03}", i) for i in range(len(places))],
+        listing_history=[(f"l{i:03}", p, 0, None) for i, p in enumerate(prices)],
+    )
+    lat, lon = np.radians(np.array(places)).T
+
+    def nearest(i):
+        half = np.sin((lat - lat[i]) / 2) ** 2 + np.cos(lat) * np.cos(lat[i]) * np.sin((lon - lon[i]) / 2) ** 2
+        km = 2 * 6371 * np.arcsin(np.sqrt(half))
+        others = sorted((km[j], j) for j in range(len(places) - 1) if km[j] <= 5 and texts[j] != texts[i])
+        return [prices[j] for _, j in others[:10]]
+
+    got = {r.listing_id: (r.comparables, r.median_rent) for r in comparables.rents_against_comparables(tables).collect()}
+    want = {f"l{i:03}": nearest(i) for i in range(len(places) - 1)}
+    assert got == {k: (len(v), float(np.median(v)) if v else None) for k, v in want.items()}
+
+
+def test_spellings_of_one_dwelling(spark):
+    stored = spark.createDataFrame(
+        [(5, "4 / 39  Long Street , Rater QLD 7725"), (3, "Unit 4, 39 long st, rater qld 7725"), (1, "12 1st Ave, Rater QLD 7725"), (9, None)],
+        "address_id long, address string",
+    )
+    seen = ["4 39 LONG ST, Rater QLD 7725", "4/39 Long Street, Rater QLD", "12/1st Ave, Rater QLD 7725", "12 1ST Avenue, Rater QLD 7725", None, ""]
+    rows = maintenance.link_address_spellings(stored, spark.createDataFrame([(s,) for s in seen], "address string")).collect()
+    assert {r.address: r.address_id for r in rows} == {
+        "4 / 39  Long Street , Rater QLD 7725": 3, "Unit 4, 39 long st, rater qld 7725": 3, seen[0]: 3,
+        seen[1]: None, "12 1st Ave, Rater QLD 7725": 1, seen[2]: None, seen[3]: 1, "": None,
+    }
+    assert len(rows) == 8
