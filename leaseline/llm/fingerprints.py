@@ -29,6 +29,11 @@ def _shingle_hashes(words: Column) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WIDTH)))
 
 
+def _limit(scale: int) -> int:
+    """The value below which one of ``scale`` hashes lies."""
+    return -(1 << 63) + (1 << 64) // scale
+
+
 def fingerprint_hashes(text: Column, scale: int = SCALE) -> Column:
     """The sorted hashes of a text's fingerprint.
 
@@ -36,7 +41,7 @@ def fingerprint_hashes(text: Column, scale: int = SCALE) -> Column:
     smallest hash stays even above the threshold, so that no text with words is
     without a fingerprint.  Null and empty texts have an empty one.
     """
-    limit = -(1 << 63) + (1 << 64) // scale
+    limit = _limit(scale)
     words = F.array_remove(F.split(F.lower(text), WHITE_SPACE), "")
 
     def kept(hashes: Column) -> Column:
@@ -53,9 +58,17 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(union == 0, F.lit(1.0)).otherwise(both / union)
 
 
-def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the first text's shingles that the second has; 1 for an empty first one."""
-    return F.when(F.size(a) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+def containment(a: Column, b: Column, scale: int = SCALE) -> Column:
+    """Estimated share of the first text's shingles that the second has; 1 for an empty first one.
+
+    A hash that only stands in for a short text says nothing about others, so a
+    text without hashes below the threshold has null.  ``scale`` is that of the fingerprints.
+    """
+
+    def share(low: Column) -> Column:
+        return F.when(F.size(low) > 0, F.size(F.array_intersect(low, b)) / F.size(low))
+
+    return F.when(F.size(a) == 0, F.lit(1.0)).otherwise(_with(F.filter(a, lambda h: h < _limit(scale)), share))
 
 
 def as_text(hashes: Column) -> Column:

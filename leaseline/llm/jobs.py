@@ -68,11 +68,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_join(read(spark, folder, "documents"))
 
 
-def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
+def mixture_rates(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's language probabilities and its rate in a corpus with the wanted language shares."""
     docs = read(spark, folder, "documents")
     model = fit_domains(docs, domain="lang", targets=LANGUAGE_SHARES)
-    mix = fit_mix(docs, model, LANGUAGE_SHARES)
+    mix = fit_mix(docs, model, LANGUAGE_SHARES, tokenizer=tokenizer or default_tokenizer())
     named = F.map_from_arrays(F.array(*map(F.lit, model.domains)).cast("array<string>"), domain_posterior(model, F.col("text")))
     return docs.select("doc_id", named.alias("domains"), document_rate(mix, F.col("text")).alias("rate"))
 

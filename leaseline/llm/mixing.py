@@ -19,10 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaseline.llm.common import in_sample, save, whole_text
+from leaseline.llm.packing import byte_encoding
 from leaseline.llm.words import SPACE, blocks
 
 #: Most labelled texts that the classifier is fitted on, about.
@@ -56,10 +58,15 @@ class DomainModel:
 
 @dataclass(frozen=True)
 class Mix:
-    """A fitted mixture: the classifier, the least rate allowed, and the steps taken from a rate of 1 for every document."""
+    """A fitted mixture: the classifier, the least and greatest rate allowed, and the steps taken from a rate of 1 for every document.
+
+    ``totals`` are the expected tokens of each domain at the fitted rates; where
+    they stay below ``targets``, the limits on rates allow no more.
+    """
 
     model: DomainModel
     least: float
+    most: float
     steps: np.ndarray
     totals: dict[str, float]
     targets: dict[str, float]
@@ -67,7 +74,7 @@ class Mix:
     def rates(self, posterior: np.ndarray) -> np.ndarray:
         rate = np.ones(len(posterior))
         for step in self.steps:
-            rate = np.maximum(self.least, rate - posterior @ step)
+            rate = np.clip(rate - posterior @ step, self.least, self.most)
         return rate
 
 
@@ -133,20 +140,30 @@ def domain_posterior(model: DomainModel, text: Column) -> Column:
     return posterior(text)
 
 
-def _measure(model: DomainModel):
+def _count_words(texts: pa.Array) -> np.ndarray:
+    words = [np.zeros(0, np.int64)]
+    for data, bounds in blocks(texts):
+        inside = ~SPACE[data]
+        starts = inside.copy()
+        starts[1:] &= ~inside[:-1]
+        edges = bounds[(bounds > 0) & (bounds < len(data))]
+        starts[edges] = inside[edges]
+        words.append(np.diff(np.append(0, np.cumsum(starts))[bounds]))
+    return np.concatenate(words)
+
+
+def _measure(model: DomainModel, spec: Broadcast[str] | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [np.zeros(0, np.int64)]
-            for data, bounds in blocks(batch["text"]):
-                inside = ~SPACE[data]
-                starts = inside.copy()
-                starts[1:] &= ~inside[:-1]
-                edges = bounds[(bounds > 0) & (bounds < len(data))]
-                starts[edges] = inside[edges]
-                words.append(np.diff(np.append(0, np.cumsum(starts))[bounds]))
-            p = model.posterior(batch["text"])
+            texts = batch["text"]
+            if spec is None:
+                tokens = _count_words(texts)
+            else:
+                encoding = byte_encoding(spec.value)
+                tokens = np.array([len(encoding.encode(text.as_py())) for text in texts], dtype=np.int64)
+            p = model.posterior(texts)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(p) + 1, dtype=np.int32) * p.shape[1]), pa.array(p.ravel()))
-            yield pa.record_batch([pa.array(np.concatenate(words)), lists], ["tokens", "posterior"])
+            yield pa.record_batch([pa.array(tokens), lists], ["tokens", "posterior"])
 
     return run
 
@@ -161,7 +178,7 @@ def _expected(mix: Mix):
             p = batch["posterior"].flatten().to_numpy().reshape(-1, k)
             tokens, rate = batch["tokens"].to_numpy(), mix.rates(p)
             total += (tokens * rate) @ p
-            free += (p * (tokens * ((rate > mix.least) | (rate == 1)))[:, None]).T @ p
+            free += (p * (tokens * (((rate > mix.least) & (rate < mix.most)) | (rate == 1)))[:, None]).T @ p
         own = np.where(np.eye(k, dtype=bool), total, 0.0)
         at = np.indices((k, k)).reshape(2, -1)
         yield pa.record_batch([*map(pa.array, at), pa.array(own.ravel()), pa.array(free.ravel())], ["k", "l", "total", "free"])
@@ -169,7 +186,7 @@ def _expected(mix: Mix):
     return run
 
 
-def fit_mix(docs: DataFrame, model: DomainModel, weights: dict[str, float], text: str = "text", keep_all: bool = False, most_steps: int = 30, tolerance: float = 1e-4) -> Mix:
+def fit_mix(docs: DataFrame, model: DomainModel, weights: dict[str, float], text: str = "text", keep_all: bool = False, tokenizer: str | None = None, most: float = np.inf, most_steps: int = 30, tolerance: float = 1e-4) -> Mix:
     """Rates with which ``docs`` reaches the shares ``weights`` of its domains.
 
     Weights are taken relative to their sum; a domain without one gets none.
@@ -177,12 +194,23 @@ def fit_mix(docs: DataFrame, model: DomainModel, weights: dict[str, float], text
     no domain has to shrink, and no rate may fall below 1, so that documents are
     only repeated and none is dropped.  Domains without any tokens can't be met and are left out.
     If the model has no domains, every rate is 1.
+
+    Tokens are those of ``tokenizer``, a tokenizer's JSON file that the driver
+    reads.  Without one they are words between blanks, which count texts in
+    scripts without blanks for too little.  No document's rate exceeds ``most``,
+    1 or more, so that a very scarce domain isn't repeated without end.
     """
+    if most < 1:
+        raise ValueError("the greatest rate must be at least 1")
     if not model.domains:
-        return Mix(model, 1.0, np.zeros((0, 0)), {}, {})
-    measured = save(docs.select(whole_text(text).alias("text")).mapInArrow(_measure(model), "tokens long, posterior array<double>"), "posteriors")
+        return Mix(model, 1.0, most, np.zeros((0, 0)), {}, {})
+    spec = None
+    if tokenizer is not None:
+        with open(tokenizer, encoding="utf-8") as file:
+            spec = docs.sparkSession.sparkContext.broadcast(file.read())
+    measured = save(docs.select(whole_text(text).alias("text")).mapInArrow(_measure(model, spec), "tokens long, posterior array<double>"), "posteriors")
     least = 1.0 if keep_all else 0.0
-    mix = Mix(model, least, np.zeros((0, len(model.domains))), {}, {})
+    mix = Mix(model, least, most, np.zeros((0, len(model.domains))), {}, {})
 
     def totals(mix: Mix) -> tuple[np.ndarray, np.ndarray]:
         rows = measured.mapInArrow(_expected(mix), "k long, l long, total double, free double").groupBy("k", "l").agg(F.sum("total"), F.sum("free")).collect()
@@ -194,7 +222,7 @@ def fit_mix(docs: DataFrame, model: DomainModel, weights: dict[str, float], text
     now, free = totals(mix)
     wanted = np.array([max(0.0, weights.get(d, 0.0)) for d in model.domains], dtype=float) * (now > 1e-9)
     if not wanted.sum():
-        return Mix(model, least, mix.steps, dict(zip(model.domains, now)), dict(zip(model.domains, now)))
+        return Mix(model, least, most, mix.steps, dict(zip(model.domains, now)), dict(zip(model.domains, now)))
     wanted /= wanted.sum()
     whole = max(now.sum(), (now[wanted > 0] / wanted[wanted > 0]).max()) if keep_all else now.sum()
     target = wanted * whole
@@ -205,9 +233,9 @@ def fit_mix(docs: DataFrame, model: DomainModel, weights: dict[str, float], text
             break
         last = off
         step = np.linalg.lstsq(free, now - target, rcond=1e-9)[0]
-        mix = Mix(model, least, np.vstack([mix.steps, step]), {}, {})
+        mix = Mix(model, least, most, np.vstack([mix.steps, step]), {}, {})
         now, free = totals(mix)
-    return Mix(model, least, mix.steps, dict(zip(model.domains, now)), dict(zip(model.domains, target)))
+    return Mix(model, least, most, mix.steps, dict(zip(model.domains, now)), dict(zip(model.domains, target)))
 
 
 def document_rate(mix: Mix, text: Column) -> Column:

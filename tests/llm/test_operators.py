@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from leaseline.llm import exact_dedup, fingerprints, jobs, line_dedup, mixing, near_duplicates, packing, personal_data, suffix_tree, toxicity, url_reputation
@@ -239,6 +240,32 @@ def test_mixing_meets_targets(spark, odd):
     assert mixing.apply_mix(odd.limit(0), mixing.fit_mix(odd.limit(0), model, {"en": 1})).count() == 0
 
 
+def test_mixing_counts_tokens_and_keeps_to_the_greatest_rate(spark):
+    # Made-up texts; the second language is written without blanks.
+    texts = ["the cat sat on the mat and looked at the rain"] * 60 + ["雨が降る日に猫は窓の外を静かに見ていた"] * 12
+    docs = frame(spark, texts)
+    model = mixing.fit_domains(docs.withColumn("domain", F.when(F.col("text").startswith("the"), "en").otherwise("ja")))
+    tokenizer = Tokenizer.from_file(jobs.default_tokenizer())
+    counts = [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+    mix = mixing.fit_mix(docs, model, {"en": 1, "ja": 1}, tokenizer=jobs.default_tokenizer())
+    rates = [r[0] for r in docs.orderBy("doc_id").select(mixing.document_rate(mix, F.col("text"))).collect()]
+    totals = [sum(n * r for n, r in zip(counts[part], rates[part])) for part in (slice(60), slice(60, None))]
+    assert abs(totals[0] - totals[1]) < 0.02 * sum(counts)
+    limited = mixing.fit_mix(docs, model, {"en": 1, "ja": 9}, keep_all=True, tokenizer=jobs.default_tokenizer(), most=4)
+    rates = [r[0] for r in docs.select(mixing.document_rate(limited, F.col("text"))).collect()]
+    assert 1 <= min(rates) and max(rates) == 4
+    assert limited.totals["ja"] < 0.9 * limited.targets["ja"]  # the shortfall shows
+
+
+def test_short_passages_are_contained_or_unknown(spark):
+    rng = np.random.default_rng(2)
+    book = [f"w{i}" for i in rng.integers(0, 5000, 20_000)]
+    passages = [" ".join(book[i : i + 8]) for i in range(0, 18_000, 300)]
+    prints = fingerprints.add_fingerprints(frame(spark, passages).withColumn("book", F.lit(" ".join(book))), {"a": "text", "b": "book"})
+    shares = [r[0] for r in prints.select(fingerprints.containment(F.col("a"), F.col("b"))).collect()]
+    assert set(shares) == {1.0, None}
+
+
 def test_mixing_takes_any_number_of_languages(spark, tmp_path):
     texts = ["the cat and the dog"] * 40 + ["der hund und die katze"] * 20 + [prose(i, 20) for i in range(150)]
     lang = F.when(F.col("doc_id") < 40, "en").when(F.col("doc_id") < 60, "de").otherwise(F.concat(F.lit("x"), "doc_id"))
