@@ -39,7 +39,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document at least once, and documents of scarce languages more often."""
-    mix = fit_mix(docs, fit_domains(docs, domain="lang", targets=LANGUAGE_SHARES), LANGUAGE_SHARES, keep_all=True)
+    model = fit_domains(docs, domain="lang", targets=LANGUAGE_SHARES)
+    mix = fit_mix(docs, model, LANGUAGE_SHARES, keep_all=True, tokenizer=default_tokenizer())
     return apply_mix(docs, mix)
 
 
