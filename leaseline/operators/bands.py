@@ -149,7 +149,8 @@ def place_in_bands(
     )
 
 
-def _band_match(left: DataFrame, right: DataFrame) -> Column:
+def match_bands(left: DataFrame, right: DataFrame) -> Column:
+    """Whether two rows name the same band, missing values included."""
     cond = None
     for c in BAND_KEY:
         part = left[c].eqNullSafe(right[c])
@@ -172,7 +173,7 @@ def band_counts(
     )
     b = bands.alias("b")
     c = counts.alias("c")
-    joined = b.join(c, _band_match(b, c), "left")
+    joined = b.join(c, match_bands(b, c), "left")
     return joined.select(
         *[F.col(f"b.{k}").alias(k) for k in BAND_KEY],
         F.coalesce(F.col("c.stored_count"), F.lit(0)).cast("long").alias("stored_count"),
@@ -187,7 +188,7 @@ def reconcile_counts(stored: DataFrame, reported: DataFrame) -> DataFrame:
     """
     r = reported.select(*BAND_KEY, "reported_count").alias("r")
     s = stored.alias("s")
-    joined = s.join(r, _band_match(s, r), "left")
+    joined = s.join(r, match_bands(s, r), "left")
     reported_count = F.col("r.reported_count")
     stored_count = F.col("s.stored_count")
     return joined.select(
@@ -229,22 +230,34 @@ def adaptive_price_bands(
     lower: int = DEFAULT_LOWER,
     upper: int = DEFAULT_UPPER,
 ) -> DataFrame:
-    """Split each class's range by halving until no band holds more than ``cap``.
+    """Split each class's range by halving until no band holds more than ``cap`` available listings."""
+    histogram = classed_listings(store).groupBy("bed_class", "price").agg(F.count(F.lit(1)).alias("n"))
+    return _split_ranges(histogram, cap, lower, upper)
 
-    The tree of midpoints depends only on the starting range, so the job
-    counts listings per (class, price), expands each count to its at most
-    ``levels`` enclosing ranges, and sums per range: one aggregation whose
-    size is bounded by the price domain, not by the number of listings.  A
+
+def adaptive_bands_from_histogram(
+    histogram: DataFrame,
+    cap: int = DEFAULT_CAP,
+    lower: int = DEFAULT_LOWER,
+    upper: int = DEFAULT_UPPER,
+) -> DataFrame:
+    """As :func:`adaptive_price_bands`, from stored counts per ``beds`` and ``price``, without any listings."""
+    classed = histogram.where(F.col("beds") >= 0).groupBy(bed_class_of(F.col("beds")).alias("bed_class"), "price")
+    return _split_ranges(classed.agg(F.sum("listings").alias("n")), cap, lower, upper)
+
+
+def _split_ranges(histogram: DataFrame, cap: int, lower: int, upper: int) -> DataFrame:
+    """Adaptive bands from counts ``n`` per bed class and price.
+
+    The tree of midpoints depends only on the starting range, so each count is
+    expanded to its at most ``levels`` enclosing ranges and summed per range:
+    one aggregation whose size is bounded by the price domain, not by the number of listings.  A
     range splits when its count exceeds ``cap`` and its width exceeds 1;
     because counts only shrink down the tree, the final bands are the roots
     that do not split plus the children of split ranges that do not split
     themselves.  Empty children are kept so the bands tile the range.
     """
-    listings = classed_listings(store).where(
-        (F.col("price") >= lower) & (F.col("price") < upper)
-    )
-    histogram = listings.groupBy("bed_class", "price").agg(F.count(F.lit(1)).alias("n"))
-
+    histogram = histogram.where((F.col("price") >= lower) & (F.col("price") < upper))
     levels = _levels(lower, upper)
     root = F.struct(F.lit(lower).cast("long").alias("lo"), F.lit(upper).cast("long").alias("hi"))
 
@@ -281,7 +294,7 @@ def adaptive_price_bands(
             )
         ).alias("c"),
     ).select("bed_class", "c.lo", "c.hi")
-    spark = listings.sparkSession
+    spark = histogram.sparkSession
     roots = spark.createDataFrame(
         [(c, lower, upper) for c in BED_CLASSES], "bed_class string, lo long, hi long"
     )
@@ -325,7 +338,7 @@ def split_bands_by_reported_count(
     ranges = bands.select(*BAND_KEY)
     while True:
         r, c = ranges.distinct().alias("r"), reported.alias("c")
-        counted = r.join(c, _band_match(r, c), "left").select("r.*", "c.reported_count").checkpoint()
+        counted = r.join(c, match_bands(r, c), "left").select("r.*", "c.reported_count").checkpoint()
         kept = counted.where(~splits)
         final = kept if final is None else final.unionByName(kept)
         wide = counted.where(splits)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leaseline import schemas
 from leaseline.operators import bands as band_ops
-from leaseline.operators import comparables, extract, geocode, history, ingest, maintenance, market, paging, views
+from leaseline.operators import comparables, extract, geocode, history, ingest, maintenance, market, paging, price_histogram, views
 from leaseline.plans import cycle
 from leaseline.session import new_work_dir
 from leaseline.sources import bands_cache
@@ -438,6 +438,17 @@ def _refreshed_rows(spark: SparkSession, before: store_io.Store, version: str) -
     return written.join(live.select("listing_id"), "listing_id", "left_semi")
 
 
+def band_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How refreshing the listings changes every band's count, from a price histogram kept by differences."""
+    store, feed = _store(spark, data_dir), read_table(spark, data_dir, "observations")
+    _, updated = history.refresh_listings(store, feed)
+    refreshed = _store(spark, _write_version(spark, updated, "store-refreshed"))
+    changes = price_histogram.histogram_changes(store, refreshed, feed)
+    return price_histogram.band_count_changes(
+        price_histogram.price_histogram(store), changes, read_table(spark, data_dir, "bands")
+    )
+
+
 def refresh_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir)
     _, updated = cycle.refresh_from_snapshots(store, _captures(spark, data_dir))
