@@ -1,14 +1,14 @@
 """Each listing's rent against the nearest similar listings on the market.
 
-Neighbours are found through square cells of several sizes.  Around a place the
-smallest cell that surely holds enough listings is used, so a dense city centre
-is searched by the street and open country by the whole reach, and no task
-compares all listings of a busy cell with each other.
-
-Listings at one point share one search.  Since a listing's own address does not
-count, a search returns a few more neighbours than needed: with at most
-``NEAREST`` of one address, the first ``2 * NEAREST`` hold the nearest of every
-choice of own address.
+Neighbours are found through cells of several sizes.  The smallest cell around
+a place that surely holds enough listings gives a distance within which its
+nearest ones lie; only listings within that distance are then paired with the
+place.  So a dense city centre is searched by the street and open country by
+the whole reach, and the pairs that are sorted stay few for each listing.
+
+Listings of one address at one point share one search.  Others of that address
+are not comparables, so at most ``NEAREST`` of one address and ``2 * NEAREST``
+in all are kept of a point: they hold the nearest for every own address.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ CELL_HEIGHT = math.degrees(1.02 * REACH_KM / 2 / EARTH_KM)
 CELL_WIDTH = CELL_HEIGHT / math.cos(math.radians(max(map(abs, LATITUDE_RANGE))))
 
 POINT = ["bed_class", "latitude", "longitude"]
+PLACE = POINT + ["address"]
 CELL = ["bed_class", "size", "row", "column"]
 
 
@@ -66,19 +67,55 @@ def _first(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return rows.drop("_n")
 
 
+def _position() -> tuple[Column, Column]:
+    """Row and column of a point among the cells of ``size``, with fractions."""
+    scale = F.pow(F.lit(2.0), F.col("size"))
+    return F.col("latitude") * scale / CELL_HEIGHT, F.col("longitude") * scale / CELL_WIDTH
+
+
 def _in_cells(rows: DataFrame) -> DataFrame:
     """``rows`` once for every cell size, with the cell they lie in."""
-    scale = F.pow(F.lit(2.0), F.col("size"))
+    row, column = _position()
     return rows.withColumn("size", F.explode(F.sequence(F.lit(0), F.lit(SIZES - 1)))).withColumns(
-        {
-            "row": F.floor(F.col("latitude") * scale / CELL_HEIGHT),
-            "column": F.floor(F.col("longitude") * scale / CELL_WIDTH),
-        }
+        {"row": F.floor(row), "column": F.floor(column)}
     )
 
 
-def _neighbours(listings: DataFrame) -> DataFrame:
-    """For each class and point, its nearest listings within reach, nearest first, in an array ``near``."""
+def _pairs(searches: DataFrame, candidates: DataFrame, how: str = "inner") -> DataFrame:
+    """Each search with the listings of other addresses in its cell, within its ``reach``."""
+    km = _distance_km(F.struct("s.latitude", "s.longitude"), F.struct("c.latitude", "c.longitude"))
+    same_cell = [F.col(f"s.{c}") == F.col(f"c.{c}") for c in CELL]
+    near = same_cell + [F.col("s.address") != F.col("c.address"), km <= F.col("s.reach")]
+    return searches.alias("s").join(candidates.alias("c"), near, how).select("s.*", km.alias("km"), "c.listing_id", "c.price")
+
+
+def _with_reach(searches: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Places with a distance that surely holds their nearest listings: that of the last of them in the own cell.
+
+    A millimetre more allows for rounding.  If the cell holds too few, it is the whole reach.
+    """
+    place = CELL + ["latitude", "longitude", "address"]
+    nearest = F.row_number().over(Window.partitionBy(*place).orderBy(F.col("km").asc_nulls_last()))
+    last = F.min(F.when(F.col("_n") == NEAREST, F.col("km") + 1e-6))
+    ranked = _pairs(searches.withColumn("reach", F.lit(REACH_KM)), candidates, "left").withColumn("_n", nearest)
+    return ranked.groupBy(*place).agg(F.least(last, F.lit(REACH_KM)).alias("reach")).select(*PLACE, "reach")
+
+
+def _around(places: DataFrame) -> DataFrame:
+    """Places once for every cell that their ``reach`` touches, in cells at least four times as wide where there are such."""
+    size = F.floor(F.log2(REACH_KM / 4 / F.greatest("reach", F.lit(1e-6))))
+    margin = 2 * F.col("reach") / REACH_KM * F.pow(F.lit(2.0), F.col("size"))
+
+    def touched(position: Column) -> Column:
+        return F.explode(F.sequence(F.floor(position - margin), F.floor(position + margin)))
+
+    row, column = _position()
+    sized = places.withColumn("size", F.greatest(F.lit(0), F.least(F.lit(SIZES - 1), size)).cast("int"))
+    return sized.withColumn("row", touched(row)).withColumn("column", touched(column))
+
+
+def _nearby(listings: DataFrame) -> DataFrame:
+    """Each class, point and own address with its nearest listings of other addresses, and few more."""
     candidates = _in_cells(_first(listings, POINT, ["listing_id"]))
     full = (
         candidates.groupBy(*CELL, "address")
@@ -88,28 +125,24 @@ def _neighbours(listings: DataFrame) -> DataFrame:
         .where(F.col("n") >= 2 * NEAREST)
         .select(*CELL, F.lit(True).alias("full"))
     )
-    # The smallest full cell around each point; the largest size covers the whole reach, full or not.
+    # The smallest full cell that holds each point, or else the largest cell.
     size = F.max(F.when(F.col("full"), F.col("size")).otherwise(0))
-    sizes = _in_cells(listings.select(*POINT).distinct()).join(full, CELL, "left").groupBy(*POINT).agg(size.alias("_size"))
-    around = F.sequence(F.lit(-2), F.lit(2))
-    searches = (
-        _in_cells(sizes)
-        .where(F.col("size") == F.col("_size"))
-        .withColumn("_up", F.explode(around))
-        .withColumn("_right", F.explode(around))
-        .select(
-            "bed_class", "size", (F.col("row") + F.col("_up")).alias("row"), (F.col("column") + F.col("_right")).alias("column"),
-            F.struct("latitude", "longitude").alias("point"),
-        )
-    )
-    found = (
-        searches.join(candidates, CELL)
-        .withColumn("km", _distance_km(F.col("point"), F.struct("latitude", "longitude")))
-        .where(F.col("km") <= REACH_KM)
-        .select("bed_class", "point", "km", "listing_id", "address", "price")
+    sizes = _in_cells(listings.select(*POINT).distinct()).join(full, CELL, "left").groupBy(*POINT).agg(size.alias("size"))
+    row, column = _position()
+    searches = listings.select(*PLACE).distinct().join(sizes, POINT).withColumns({"row": F.floor(row), "column": F.floor(column)})
+    return _pairs(_around(_with_reach(searches, candidates)), candidates)
+
+
+def _comparables(listings: DataFrame) -> DataFrame:
+    """For each class, point and own address with comparables, their number and median price."""
+    nearest = F.row_number().over(Window.partitionBy(*PLACE).orderBy("km", "listing_id"))
+    return (
+        _nearby(listings)
+        .withColumn("_n", nearest)
+        .where(F.col("_n") <= NEAREST)
+        .groupBy(*PLACE)
+        .agg(F.count(F.lit(1)).alias("comparables"), F.median("price").alias("median_rent"))
     )
-    near = F.sort_array(F.collect_list(F.struct("km", "listing_id", "address", "price")))
-    return _first(found, ["bed_class", "point"], ["km", "listing_id"]).groupBy("bed_class", "point").agg(near.alias("near")).select("bed_class", "point.*", "near")
 
 
 def rents_against_comparables(store: Store) -> DataFrame:
@@ -121,14 +154,11 @@ def rents_against_comparables(store: Store) -> DataFrame:
     """
     checkpoint_root(store.listing.sparkSession)
     listings = _placed_listings(store).checkpoint()
-    others = F.slice(F.filter("near", lambda n: n["address"] != F.col("address")), 1, NEAREST)
-    prices = F.sort_array(F.transform("others", lambda n: n["price"].cast("double")))
-    n = F.size("prices")
-    middle = (F.try_element_at("prices", F.floor((n + 1) / 2).cast("int")) + F.try_element_at("prices", F.floor(n / 2).cast("int") + 1)) / 2
-    return (
-        listings.join(_neighbours(listings), POINT)
-        .withColumn("others", others)
-        .withColumn("prices", prices)
-        .withColumn("median_rent", F.when(n > 0, middle))
-        .select("listing_id", "bed_class", "price", n.cast("long").alias("comparables"), "median_rent", (F.col("price") - F.col("median_rent")).alias("difference"))
+    return listings.join(_comparables(listings), PLACE, "left").select(
+        "listing_id",
+        "bed_class",
+        "price",
+        F.coalesce("comparables", F.lit(0)).cast("long").alias("comparables"),
+        "median_rent",
+        (F.col("price") - F.col("median_rent")).alias("difference"),
     )

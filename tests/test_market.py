@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from leaseline.operators import bands, comparables, maintenance, market
 from leaseline.plans import cycle
@@ -216,3 +217,13 @@ def test_spellings_of_one_dwelling(spark):
         seen[1]: None, "12 1st Ave, Rater QLD 7725": 1, seen[2]: None, seen[3]: 1, "": None,
     }
     assert len(rows) == 8
+
+
+def test_comparables_of_a_dense_town_pair_few_listings(spark):
+    # A made-up town of 900 dwellings, 22 metres apart.
+    homes = [(f"l{i}", f"{i} Test St", "2", 500, -33.8 + i // 30 * 2e-4, 151.0 + i % 30 * 2e-4) for i in range(900)]
+    listings = spark.createDataFrame(
+        homes, "listing_id string, address string, bed_class string, price int, latitude double, longitude double"
+    )
+    found = comparables._nearby(listings).groupBy("address").count().agg(F.min("count"), F.max("count")).first()
+    assert comparables.NEAREST <= found[0] and found[1] <= 3 * comparables.NEAREST
