@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from leaseline import schemas
 from leaseline.functions import fields
-from leaseline.functions.html import parse_page
+from leaseline.functions.html import PAGES_AT_ONCE, parse_batches, parse_page
 from leaseline.operators import extract
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -322,3 +323,12 @@ def test_other_site_profile(spark):
     got = parse_page(page, other)
     assert got["price_text"] == "$410 weekly" and got["card_keys"] == ["item-77"]
     assert parse_page(page)["price_text"] is None
+
+
+def test_large_batches_are_parsed_in_small_parts():
+    n = 5 * PAGES_AT_ONCE + 1
+    pages = pa.record_batch({"url": [str(i) for i in range(n)], "body": [f"<title>Page {i}</title>" for i in range(n)]})
+    parts = list(parse_batches([pages], ["url"]))
+    assert max(part.num_rows for part in parts) <= PAGES_AT_ONCE
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [(row["url"], row["title"]) for row in rows] == [(str(i), f"Page {i}") for i in range(n)]
