Compute the input of each time scan once (splice_late_observations)

Symptom: splice_late_observations shuffled about ten times what it read, and scanned the feed and the stored history several times.
Evidence: Finding a row's neighbour in time joined the rows with a summary of themselves, so Spark computed everything below the join twice; three such scans follow each other here. The plan had 7 joins and 44 exchanges.
Fix: The one row of each time chunk that looks beyond it now brings along what the next chunk needs, and a second window takes the place of the summary and the join. A hot listing stays spread by time as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1115 -> 436 s, shuffle 4.80 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.48 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 3821 -> 1507 s, shuffle 29.12 -> 10.81 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 2.83 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 802 -> 468 s, shuffle 4.56 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.48 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -6,13 +6,14 @@ the history jobs use a two-level scan instead:
 
 1. rows are cut into (key, time chunk) groups and the neighbour is found
    inside each chunk with an ordinary window;
-2. for the first (or last) row of a chunk, the neighbour is the last (or
-   first) row of the nearest non-empty earlier (or later) chunk.  That comes
-   from a per-chunk summary (one row per key and chunk, built with partial
-   aggregation) scanned with a window per key, whose size is bounded by the
-   number of chunks in the time span rather than by the number of rows;
-3. the summary is joined back on (key, chunk), the same partitioning the
-   first window already produced.
+2. only the first (or last) row of a chunk looks beyond it, to the last (or
+   first) row of the nearest non-empty earlier (or later) chunk.  Each of these
+   rows brings along the value that the neighbouring chunk needs, and they meet
+   in a window per key, whose size is bounded by the number of chunks in the time
+   span rather than by the number of rows.  All other rows stay spread by chunk.
+
+Every row passes through both windows once, so the input is computed only once,
+however many of these scans follow each other.
 
 The chunk width is a parameter; an hour keeps the hottest key spread over as
 many tasks as there are hours in the feed.
@@ -21,6 +22,8 @@ many tasks as there are hours in the feed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,35 +59,26 @@ def with_neighbour(
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
     key = list(key)
-    order = list(order)
-    ts = order[0]
-    sort_key = F.struct(*[F.col(c) for c in order])
+    shift, far_end = (F.lag, F.last) if direction == "previous" else (F.lead, F.first)
+    wrapped = F.struct(value.alias("v"))
 
-    staged = df.withColumn(_CHUNK, _chunk_of(ts, chunk_seconds)).withColumn(
-        _VAL, F.struct(value.alias("v"))
-    )
     # Dealt out again in any case: a frame joined on the key alone would otherwise keep the hot key in one task.
-    staged = staged.repartition(*key, _CHUNK)
+    staged = df.withColumn(_CHUNK, _chunk_of(order[0], chunk_seconds)).repartition(*key, _CHUNK)
     local = Window.partitionBy(*key, _CHUNK).orderBy(*order)
-    if direction == "previous":
-        inside = F.lag(_VAL).over(local)
-        edge = F.max_by(F.col(_VAL), sort_key)
-    else:
-        inside = F.lead(_VAL).over(local)
-        edge = F.min_by(F.col(_VAL), sort_key)
-    staged = staged.withColumn("_inside", inside)
-
-    summary = staged.groupBy(*key, _CHUNK).agg(edge.alias("_edge"))
-    across = Window.partitionBy(*key).orderBy(_CHUNK)
-    shift = F.lag if direction == "previous" else F.lead
-    summary = summary.select(
-        *key, _CHUNK, shift("_edge").over(across).alias("_across")
-    )
+    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    staged = staged.select("*", shift(wrapped).over(local).alias("_inside"), far_end(wrapped).over(whole).alias("_edge"))
 
-    joined = staged.join(summary, [*key, _CHUNK], "left")
-    return joined.withColumn(out, F.coalesce("_inside", "_across")).drop(
-        _CHUNK, _VAL, "_inside", "_across"
+    # Rows that look beyond their chunk, one of each chunk, share the null group of their key.
+    outer = F.col("_inside").isNull()
+    staged = staged.withColumn("_edge", F.when(outer, F.col("_edge"))).withColumn(
+        "_group", F.when(~outer, F.coalesce(_CHUNK, F.lit(0)))
     )
+    across = shift("_edge").over(Window.partitionBy(*key, "_group").orderBy(_CHUNK))
+    # Without a key or a time, a row has neighbours only among its like.
+    placed = reduce(and_, [F.col(c).isNotNull() for c in [*key, _CHUNK]])
+    return staged.withColumn("_across", across).withColumn(
+        out, F.coalesce("_inside", F.when(placed, F.col("_across")))
+    ).drop(_CHUNK, "_inside", "_edge", "_group", "_across")
 
 
 def with_latest(

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from leaseline.functions.ordered import with_neighbour
 from leaseline.operators import history
 from leaseline.sources.tables import read_table
-from tests.builders import hours, observations, store
+from tests.builders import at, hours, observations, store
 from tests.compare import as_multiset
 
 TRACE = [
@@ -175,3 +176,17 @@ def test_splicing_keeps_what_came_before_the_feed(spark):
     late = observations(spark, [("L", 5, 1, True, 520), ("L", 12, 2, False, None), ("L", 20, 3, True, 510)])
     got = sorted((r.listing_id, r.price, hours(r.valid_from), hours(r.valid_until)) for r in history.splice_late_observations(st.listing_history, late).collect())
     assert got == [("L", 500, 0, 5), ("L", 510, 20, None), ("L", 520, 5, 10), ("M", 690, 0, 9)]
+
+
+def test_neighbours_of_rows_without_a_key_or_a_time(spark):
+    times = [("A", None), ("A", None), ("A", 1), ("A", 1.2), ("A", 1.3), ("A", 5), (None, 1), (None, 1.5), (None, 5), ("B", 2)]
+    rows = [(key, None if hour is None else at(hour), seq) for seq, (key, hour) in enumerate(times)]
+    df = spark.createDataFrame(rows, "listing_id string, observed_at timestamp, seq int")
+
+    def found(direction):
+        got = with_neighbour(df, ["listing_id"], ["observed_at", "seq"], F.col("seq"), "near", direction)
+        assert got.columns == [*df.columns, "near"]
+        return [r.near and r.near.v for r in sorted(got.collect(), key=lambda r: r.seq)]
+
+    assert found("previous") == [None, 0, 1, 2, 3, 4, None, 6, None, None]
+    assert found("next") == [1, None, 3, 4, 5, None, 7, None, None, None]

@@ -67,3 +67,10 @@ def test_hot_listing_is_split_by_time(spark, sf0001):
     obs = read_table(spark, sf0001, "observations")
     plan = plan_of(history.rebuild_listing_history(obs))
     assert re.search(r"hashpartitioning\(listing_id#\d+, _chunk#\d+", plan)
+
+
+def test_following_time_scans_compute_their_input_once(spark, sf0001):
+    stored, feed = read_table(spark, sf0001, "listing_history"), read_table(spark, sf0001, "observations")
+    plan = plan_of(history.splice_late_observations(stored, feed))
+    assert plan.count("FileScan") == 2
+    assert "Join" not in plan
