Group stored states together with observations (splice_late_observations)

Symptom: splice_late_observations still shuffled about five times what it read.
Evidence: Observations were grouped by listing and instant, then grouped again with the stored states. The time scans also moved the observation number and the time chunk, which nothing needed any more.
Fix: Stored states join the feed as observations without a number, and one grouping settles each instant. The time scans sort by time alone, because there is one row per listing and instant, so Spark drops the other columns early.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1115 -> 436 s, shuffle 4.80 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.48 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 3821 -> 1507 s, shuffle 29.12 -> 10.81 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 2.83 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 802 -> 468 s, shuffle 4.56 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.48 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -72,13 +72,13 @@ def with_neighbour(
     outer = F.col("_inside").isNull()
     staged = staged.withColumn("_edge", F.when(outer, F.col("_edge"))).withColumn(
         "_group", F.when(~outer, F.coalesce(_CHUNK, F.lit(0)))
-    )
-    across = shift("_edge").over(Window.partitionBy(*key, "_group").orderBy(_CHUNK))
+    ).drop(_CHUNK)
+    across = shift("_edge").over(Window.partitionBy(*key, "_group").orderBy(order[0]))
     # Without a key or a time, a row has neighbours only among its like.
-    placed = reduce(and_, [F.col(c).isNotNull() for c in [*key, _CHUNK]])
+    placed = reduce(and_, [F.col(c).isNotNull() for c in [*key, order[0]]])
     return staged.withColumn("_across", across).withColumn(
         out, F.coalesce("_inside", F.when(placed, F.col("_across")))
-    ).drop(_CHUNK, "_inside", "_edge", "_group", "_across")
+    ).drop("_inside", "_edge", "_group", "_across")
 
 
 def with_latest(

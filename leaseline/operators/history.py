@@ -112,7 +112,7 @@ def state_changes(
     staged = with_neighbour(
         cands,
         ["listing_id"],
-        ["observed_at", "seq"],
+        ["observed_at"],
         F.col("state"),
         "_prev",
         "previous",
@@ -133,7 +133,7 @@ def spells_from_changes(changes: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_S
     with_next = with_neighbour(
         changes,
         ["listing_id"],
-        ["observed_at", "seq"],
+        ["observed_at"],
         F.col("observed_at"),
         "_next",
         "next",
@@ -229,12 +229,12 @@ def splice_late_observations(
     keeps what happened before the feed begins.  An observation replaces the
     stored state of its instant.  Applying it again changes nothing.
     """
-    stored = stored_states(listing_history, chunk_seconds).withColumn("seq", F.lit(None).cast("long"))
-    points = stored.unionByName(listing_candidates(observations).select(*stored.columns))
-    # A null seq is the smallest, so an observation wins over a stored state.
-    states = points.groupBy("listing_id", "observed_at").agg(F.max(F.struct("seq", "state")).alias("_s"))
-    states = states.select("listing_id", "observed_at", "_s.*", F.lit(None).cast("int").alias("start_state"))
-    return spells_from_changes(state_changes(states, chunk_seconds), chunk_seconds)
+    stored = stored_states(listing_history, chunk_seconds).select(
+        "listing_id", "observed_at", F.col("state").isNotNull().alias("available"), F.col("state").alias("price")
+    )
+    # Without a seq, a stored state gives way to an observation of its instant.
+    points = observations.unionByName(stored, allowMissingColumns=True)
+    return rebuild_listing_history(points, chunk_seconds)
 
 
 def listing_change_events(

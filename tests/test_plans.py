@@ -74,3 +74,9 @@ def test_following_time_scans_compute_their_input_once(spark, sf0001):
     plan = plan_of(history.splice_late_observations(stored, feed))
     assert plan.count("FileScan") == 2
     assert "Join" not in plan
+
+
+def test_stored_states_and_observations_are_grouped_once(spark, sf0001):
+    stored, feed = read_table(spark, sf0001, "listing_history"), read_table(spark, sf0001, "observations")
+    plan = plan_of(history.splice_late_observations(stored, feed))
+    assert len(re.findall(r"Exchange hashpartitioning\(listing_id#\d+, observed_at#\d+", plan)) == 1
