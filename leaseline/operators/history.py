Find listing changes once (apply_listing_changes)

Symptom: apply_listing_changes shuffled about six times what it read, and read the feed twice.
Evidence: The changes were computed once for the new spells and again for the time at which the newest stored spell closes. The plan had 4 joins and 15 exchanges.
Fix: The newest open spell now takes part in the search for each spell's end, so one pass gives the new spells and the closing time. One join by listing and start puts them into the stored history.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 820 -> 491 s, shuffle 3.42 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.61 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 285 -> 169 MB; at 6 GB of input CPU 2979 -> 1456 s, shuffle 20.85 -> 10.14 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.65 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 775 -> 706 MB; with hot keys, at 1 GB of input CPU 741 -> 562 s, shuffle 3.24 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.61 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 269 -> 235 MB.

@@ -160,26 +160,23 @@ def apply_listing_changes(
     spell is closed at the first change.
     """
     changes = listing_changes(observations, listing_history, chunk_seconds)
-    new_spells = spells_from_changes(changes, chunk_seconds)
-    first_change = changes.groupBy("listing_id").agg(F.min("observed_at").alias("first_change"))
-    closing = (
+    # The newest open spell takes part as a change of its time, so it ends at the first new one.
+    # It only finds the stored rows that start then, which keep their own prices.
+    newest_open = (
         _history_summary(listing_history)
-        .where("newest_open")
-        .join(first_change, "listing_id", "inner")
-        .select("listing_id", "newest_from", "first_change")
+        .where(F.col("newest_open") & F.col("listing_id").isNotNull() & F.col("newest_from").isNotNull())
+        .select("listing_id", F.col("newest_from").alias("observed_at"), F.lit(0).alias("state"))
     )
-    existing = listing_history.join(closing, "listing_id", "left").select(
-        "listing_id",
-        "price",
-        "valid_from",
-        F.when(
-            F.col("valid_until").isNull() & (F.col("valid_from") == F.col("newest_from")),
-            F.col("first_change"),
-        )
-        .otherwise(F.col("valid_until"))
-        .alias("valid_until"),
+    spells = spells_from_changes(changes.select(*newest_open.columns).unionByName(newest_open), chunk_seconds)
+    # New spells start after all stored ones of their listing, so they match none.
+    stored = listing_history.withColumn("_stored", F.lit(True)).alias("h")
+    same_start = (F.col("h.listing_id") == F.col("s.listing_id")) & (F.col("h.valid_from") == F.col("s.valid_from"))
+    return stored.join(spells.alias("s"), same_start, "full").select(
+        F.coalesce("h.listing_id", "s.listing_id").alias("listing_id"),
+        F.when(F.col("_stored"), F.col("h.price")).otherwise(F.col("s.price")).alias("price"),
+        F.coalesce("h.valid_from", "s.valid_from").alias("valid_from"),
+        F.coalesce("h.valid_until", "s.valid_until").alias("valid_until"),
     )
-    return existing.unionByName(new_spells)
 
 
 def rebuild_listing_history(

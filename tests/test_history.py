@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -190,3 +191,15 @@ def test_neighbours_of_rows_without_a_key_or_a_time(spark):
 
     assert found("previous") == [None, 0, 1, 2, 3, 4, None, 6, None, None]
     assert found("next") == [1, None, 3, 4, 5, None, 7, None, None, None]
+
+
+def test_changes_close_every_stored_row_of_the_newest_open_spell(spark):
+    stored = [("L", 500, 1, None), ("L", 500, 1, None), ("L", 480, 1, None), ("L", 450, 1, 1), ("L", 470, 0, None)]
+    odd = [("M", None, 2, None), ("N", 700, 3, None), (None, 100, 1, None)]
+    feed = observations(spark, [("L", 5, 1, True, 520), ("L", 6, 2, False, None), ("M", 4, 3, True, 600), ("N", 6, 4, True, 700), (None, 5, 5, True, 110)])
+    merged = history.apply_listing_changes(store(spark, listing_history=stored + odd).listing_history, feed)
+    got = Counter((r.listing_id, r.price, hours(r.valid_from), hours(r.valid_until)) for r in merged.collect())
+    assert got == Counter([
+        ("L", 500, 1, 5), ("L", 500, 1, 5), ("L", 480, 1, 5), ("L", 450, 1, 1), ("L", 470, 0, None), ("L", 520, 5, 6),
+        ("M", None, 2, 4), ("M", 600, 4, None), ("N", 700, 3, None), (None, 100, 1, None), (None, 110, 5, None),
+    ])

@@ -80,3 +80,9 @@ def test_stored_states_and_observations_are_grouped_once(spark, sf0001):
     stored, feed = read_table(spark, sf0001, "listing_history"), read_table(spark, sf0001, "observations")
     plan = plan_of(history.splice_late_observations(stored, feed))
     assert len(re.findall(r"Exchange hashpartitioning\(listing_id#\d+, observed_at#\d+", plan)) == 1
+
+
+def test_listing_changes_read_the_feed_once(spark, sf0001):
+    stored, feed = read_table(spark, sf0001, "listing_history"), read_table(spark, sf0001, "observations")
+    plan = plan_of(history.apply_listing_changes(stored, feed))
+    assert len(re.findall(r"FileScan[^\n]*observations", plan)) == 1
