Compute new listings once (ingest_new_listings)

Symptom: ingest_new_listings read the feed again for every table it wrote.
Evidence: The result and each of the four store tables computed the new listings anew, and each time the feed was read a second time for its distinct address texts. The plans had 20 joins and 35 exchanges.
Fix: The new listings are written once, and the result, the quarantine and the store tables are read from them. Address ids are looked up for the new listings directly, without a separate list of texts.
Effect: at 1 GB of input CPU 678 -> 245 s, shuffle 1.73 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 0.47 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 319 -> 277 MB; at 6 GB of input CPU 2799 -> 722 s, shuffle 14.55 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 15.06 -> 2.79 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 617 -> 257 s, shuffle 1.48 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 0.45 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 319 -> 243 MB.

@@ -8,6 +8,8 @@ already stored (the lowest id when several share it).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,10 @@ def split_known_listings(cards: DataFrame, listing: DataFrame, listing_history:
 
 
 def resolve_address_texts(texts: DataFrame, address: DataFrame) -> DataFrame:
-    """address text -> (address_id, is_new); exact text match, lowest stored id."""
+    """Add address_id and is_new to rows with an address text; exact text match, lowest stored id."""
     stored = address.groupBy("address").agg(F.min("address_id").alias("_stored"))
     return texts.join(stored, "address", "left").select(
-        "address",
+        *texts.columns,
         F.coalesce(F.col("_stored"), md5_id(F.col("address"))).alias("address_id"),
         F.col("_stored").isNull().alias("is_new"),
     )
@@ -68,7 +70,9 @@ def diff_observations(observations: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def ingest_new_listings(observations: DataFrame, store: Store) -> tuple[DataFrame, Store]:
+def ingest_new_listings(
+    observations: DataFrame, store: Store, keep: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> tuple[DataFrame, Store]:
     """Create listings first seen in ``observations``: (created rows, new store).
 
     Rows with a price and no reject reason count, available or not.  A new
@@ -78,6 +82,9 @@ def ingest_new_listings(observations: DataFrame, store: Store) -> tuple[DataFram
     room-count version from the first row of its listings that knows all
     counts.  A listing that never shows an address is returned with a null one
     and not stored, because the store requires an address.
+
+    The created rows and all four tables come from one table of new listings.
+    ``keep`` may write it and return what it reads back, so that it is computed once.
     """
     at = ("observed_at", "seq")
     rooms = F.col("beds").isNotNull() & F.col("baths").isNotNull() & F.col("cars").isNotNull()
@@ -92,9 +99,8 @@ def ingest_new_listings(observations: DataFrame, store: Store) -> tuple[DataFram
         .join(store.listing.select("listing_id"), "listing_id", "left_anti")
         .select("listing_id", "f.observed_at", "f.price", F.col("a.address").alias("address"), "v")
     )
-    texts = first.where(F.col("address").isNotNull()).select("address").distinct()
-    resolved = resolve_address_texts(texts, store.address)
-    created = first.join(resolved, "address", "left")
+    has_address = F.col("address").isNotNull()
+    created = keep(resolve_address_texts(first, store.address).withColumn("is_new", F.when(has_address, F.col("is_new"))))
     result = created.select(
         "listing_id",
         "address_id",

@@ -457,9 +457,10 @@ def refresh_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     created, updated = ingest.ingest_new_listings(
-        read_table(spark, data_dir, "observations"), _store(spark, data_dir)
+        read_table(spark, data_dir, "observations"),
+        _store(spark, data_dir),
+        keep=lambda rows: cycle.materialize(spark, rows, "new-listings"),
     )
-    created = cycle.materialize(spark, created, "new-listings")
     without_address = created.where(F.col("address_id").isNull())
     without_address.write.parquet(new_work_dir(spark, "new-listings-quarantine"))
     _write_version(spark, updated, "store-ingested")

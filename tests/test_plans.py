@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from leaseline.operators import bands, extract, history
+from leaseline.operators import bands, extract, history, ingest
 from leaseline.plans import jobs
 from leaseline.sources.snapshots import load_snapshots
 from leaseline.sources.store import store_from_tables
@@ -86,3 +86,17 @@ def test_listing_changes_read_the_feed_once(spark, sf0001):
     stored, feed = read_table(spark, sf0001, "listing_history"), read_table(spark, sf0001, "observations")
     plan = plan_of(history.apply_listing_changes(stored, feed))
     assert len(re.findall(r"FileScan[^\n]*observations", plan)) == 1
+
+
+def test_new_listings_are_computed_once(spark, sf0001):
+    plans = []
+
+    def keep(rows):
+        plans.append(plan_of(rows))
+        return spark.createDataFrame(rows.collect(), rows.schema)
+
+    feed, stored = read_table(spark, sf0001, "observations"), store_from_tables(spark, sf0001)
+    created, updated = ingest.ingest_new_listings(feed, stored, keep)
+    assert len(plans) == 1 and len(re.findall(r"FileScan[^\n]*observations", plans[0])) == 1
+    for table in (created, *updated.tables().values()):
+        assert "observations" not in plan_of(table)

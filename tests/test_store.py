@@ -72,6 +72,13 @@ def test_new_listings_share_new_addresses(spark):
     assert pruned.listing_history.where(F.col("listing_id").isin("n1", "n2")).count() == 0
 
 
+def test_new_listing_without_an_address_is_not_stored(spark):
+    rows = [("n1", 1, 1, True, 500), ("n1", 2, 2, True, 510), ("n2", 1, 3, True, 600, None, None, None, None, "h1_count")]
+    created, updated = ingest.ingest_new_listings(observations(spark, rows), store(spark))
+    assert [(r.listing_id, r.price, r.address, r.address_id, r.new_address) for r in created.collect()] == [("n1", 500, None, None, None)]
+    assert all(table.count() == 0 for table in updated.tables().values())
+
+
 def test_dedupe_repoints_to_lowest_id(spark):
     st = store(
         spark,
